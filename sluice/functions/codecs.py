@@ -31,7 +31,7 @@ def decode_int(payload: Column | str) -> Column:
     n = F.octet_length(p)
     unsigned = F.conv(F.right(F.hex(p), F.lit(8)), 16, 10).cast("long")
     shift = F.lit(64) - F.lit(8) * F.least(n, F.lit(4))
-    signed = F.shiftright(F.shiftleft(unsigned, shift), shift)
+    signed = F.call_function("shiftright", F.call_function("shiftleft", unsigned, shift), shift)
     return F.when(n > 0, signed.cast("int"))
 
 
