@@ -1,0 +1,22 @@
+"""Joins against a per-key side table whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_side_table(big: DataFrame, side: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to a side table with one row per key.
+
+    The side table is broadcast only after counting it (one cheap aggregate):
+    a broadcast avoids shuffling ``big`` by a key that may be hot.  Above
+    ``max_rows`` it falls back to a shuffle join, where adaptive execution
+    splits skewed partitions.
+    """
+    n = side.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(side), on=on, how=how)
+    return big.join(side, on=on, how=how)

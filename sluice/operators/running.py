@@ -49,20 +49,31 @@ def running_total(
     value: Column | None = None,
     out: str = "running",
     out_type: str = "long",
+    how: str = "sum",
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` (default: 1 per row) over the key's rows
-    up to and including this one in ``order``.
+    """Add ``out``: the sum (``how="sum"``) or maximum (``how="max"``) of
+    ``value`` over the key's rows up to and including this one in ``order``.
 
-    ``bucket`` must not decrease along ``order`` within a key.  NULL values add
-    nothing; a running sum of no values is 0.
+    ``bucket`` must not decrease along ``order`` within a key.  For sums, NULL
+    values add nothing and a sum of no values is 0 (``value`` defaults to 1 per
+    row, a running count).  For maxima NULLs are skipped and the result is NULL
+    until a value is seen.
     """
     keys = list(keys)
+    agg = {"sum": F.sum, "max": F.max}[how]
     v = F.lit(1) if value is None else value
-    staged = df.withColumn(_BUCKET, bucket).withColumn(_VALUE, F.coalesce(v.cast(out_type), F.lit(0).cast(out_type)))
+    v = v.cast(out_type)
+    if how == "sum":
+        v = F.coalesce(v, F.lit(0).cast(out_type))
+    staged = df.withColumn(_BUCKET, bucket).withColumn(_VALUE, v)
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = staged.withColumn(_LOCAL, F.sum(_VALUE).over(inside))
-    totals = staged.groupBy(*keys, _BUCKET).agg(F.sum(_VALUE).alias("_run_total"))
+    local = staged.withColumn(_LOCAL, agg(_VALUE).over(inside))
+    totals = staged.groupBy(*keys, _BUCKET).agg(agg(_VALUE).alias("_run_total"))
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("_run_total").over(earlier), F.lit(0).cast(out_type)).alias(_OFFSET))
+    offsets = totals.select(*keys, _BUCKET, agg("_run_total").over(earlier).alias(_OFFSET))
     joined = local.join(offsets, on=[*keys, _BUCKET], how="inner")
-    return joined.select(*df.columns, (F.col(_OFFSET) + F.col(_LOCAL)).cast(out_type).alias(out))
+    if how == "sum":
+        combined = F.coalesce(F.col(_OFFSET), F.lit(0).cast(out_type)) + F.col(_LOCAL)
+    else:
+        combined = F.greatest(F.col(_OFFSET), F.col(_LOCAL))
+    return joined.select(*df.columns, combined.cast(out_type).alias(out))
