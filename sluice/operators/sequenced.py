@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.joins import join_side_table
 from sluice.operators.running import range_bucket, running_total
+from sluice.session import ship_package
 
 OK = "ok"
 OUT_OF_ORDER = "out_of_order"
@@ -195,6 +196,7 @@ def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame) -> DataFrame:
     Each verdict depends on all earlier cuts of its log, so the cuts of a log
     are scanned in order in one task; only the requests travel, never records.
     """
+    ship_package(cuts.sparkSession)
     logs = cuts.select("log_id").distinct()
     start = bounds_of(logs, record_bounds)
     staged = cuts.select("cut_id", "log_id", "side", "at_idx").join(start.select("log_id", "first_idx", "last_idx"), "log_id")
@@ -256,6 +258,7 @@ def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame,
         "log_id", F.lit("cut").alias("kind"), F.col("cut_id").alias("id"), F.col("requested_at").alias("t"),
         F.lit(1).alias("kind_rank"), F.lit(None).cast("boolean").alias("consistent"), F.lit(None).cast("long").alias("base"),
         F.lit(None).cast("long").alias("n_rows"), "side", "at_idx")
+    ship_package(cuts.sparkSession)
     events = b.unionByName(c)
     start = bounds_of(events.select("log_id").distinct(), record_bounds)
     staged = events.join(start.select("log_id", "first_idx", "last_idx"), "log_id")

@@ -19,6 +19,7 @@ from sluice.functions import text as tx
 from sluice.operators import messages as msg
 from sluice.operators import sequenced as seqops
 from sluice.operators import text as textops
+from sluice.session import ship_package
 from sluice.sources.destinations import conform
 from sluice.streaming.sinks import KeyedUpdateTable, print_sample, write_batch
 from sluice.streaming.state import BUCKET, STATE_SCHEMA, bucket_of, running_totals_fn
@@ -69,6 +70,7 @@ def routed_running_count(lines: DataFrame, out: str, checkpoint: str, threshold:
     is fixed by its length), so the source is read once.  Outputs:
     ``running`` (main route with running counts), ``overFive`` and ``equalFive``.
     """
+    ship_package(lines.sparkSession)
     stamped = lines.withColumn("ingest_ts", F.current_timestamp())
     toks = (stamped.select("line_id", "ingest_ts", F.posexplode(tx.lower_raw_tokens("text")).alias("p0", "word"))
             .select("line_id", (F.col("p0") + 1).cast("long").alias("pos"), "word", "ingest_ts"))
@@ -101,6 +103,7 @@ RUNNING_SUM_SCHEMA = T.StructType([
 def running_value_sum(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                       buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Emit every reading with its key's running sum; totals live in the state store."""
+    ship_package(rows.sparkSession)
     summed = rows.withColumn(BUCKET, bucket_of("key", buckets)).groupBy(BUCKET).applyInPandasWithState(
         running_totals_fn("key", ["seq"], "value", "running_sum", RUNNING_SUM_SCHEMA.fieldNames(), as_decimal=True),
         RUNNING_SUM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
