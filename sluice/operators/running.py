@@ -38,7 +38,7 @@ def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 200_000)
         return F.lit(0).cast("long")
     buckets = max(1, -(-n // rows_per_bucket))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width)).cast("long")
 
 
 def running_total(

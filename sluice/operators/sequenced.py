@@ -102,13 +102,28 @@ def _checkpointed(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str) -> DataFrame:
+def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
+                     batches_per_range: int = 100_000) -> DataFrame:
     """Batch ids accepted when each log's batches are applied in batch_id order.
 
     ``last_by_log`` gives ``log_id, last_idx`` before the first batch (logs
-    absent from it start at 0).  Intermediate pointer tables are written under
-    ``scratch``, which cuts the lineage of every doubling step.
+    absent from it start at 0).
+
+    1. Every consistent batch gets ``next``: the first later batch of its log
+       that starts where it ends (a window over ``(log_id, index)``, which no
+       hot log can overload).  The accepted batches are the path that starts
+       at the first batch continuing the log's last index.
+    2. Batch ids are cut into ranges of at most ``batches_per_range`` batches
+       (all logs together; pointers never cross logs).  A pandas pass per
+       range finds where each batch's path leaves its range (``exit``).
+    3. Pointer doubling over the exits finds the batch where the path enters
+       each range: one join per doubling step, about log2(ranges on the path)
+       steps.
+    4. A second pandas pass per range follows each log's path from its entry.
+
+    Intermediate tables are written under ``scratch``, cutting the lineage.
     """
+    ship_package(summaries.sparkSession)
     nodes = summaries.where("consistent").select("batch_id", "log_id", "base", (F.col("base") + F.col("n_rows")).alias("end"))
     starts = nodes.select("log_id").distinct().join(last_by_log.select("log_id", "last_idx"), "log_id", "left")
     events = (
@@ -121,24 +136,83 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str)
                                   F.lit(None).cast("long").alias("src"), F.col("batch_id").alias("cand")))
     )
     later = Window.partitionBy("log_id", "key").orderBy("t", "kind").rowsBetween(1, Window.unboundedFollowing)
-    links = (events.withColumn("next", F.first("cand", ignorenulls=True).over(later))
-             .where((F.col("kind") == 0) & F.col("next").isNotNull()))
+    links = events.withColumn("next", F.first("cand", ignorenulls=True).over(later)).where(F.col("kind") == 0)
     run = f"{scratch}/chain-{uuid.uuid4().hex[:8]}"
-    jump = _checkpointed(links.where(F.col("src").isNotNull()).select(F.col("src").alias("x"), F.col("next").alias("y")), f"{run}/jump0")
-    marked = _checkpointed(links.where(F.col("src").isNull()).select(F.col("next").alias("m")), f"{run}/marked0")
+    links = _checkpointed(links.select("log_id", "src", "next"), f"{run}/links")
+    bucket = range_bucket(nodes.select("batch_id"), "batch_id", batches_per_range)
+    staged = _checkpointed(
+        nodes.select("batch_id", "log_id", bucket.alias("range"))
+        .join(links.where(F.col("src").isNotNull()).select(F.col("src").alias("batch_id"), "next"), "batch_id", "left"),
+        f"{run}/staged")
+    exits = _checkpointed(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
+                          f"{run}/exits")
+    heads = links.where(F.col("src").isNull() & F.col("next").isNotNull()).select(F.col("next").alias("m"))
+    jump = exits.where(F.col("exit").isNotNull()).select(F.col("batch_id").alias("x"), F.col("exit").alias("y"))
+    entries = _path_nodes(heads, jump, run)
+    flagged = staged.join(entries.select(F.col("m").alias("batch_id"), F.lit(True).alias("entry")), "batch_id", "left")
+    return _checkpointed(flagged.groupBy("range").applyInPandas(_range_path, "batch_id long"), f"{run}/accepted")
+
+
+def _range_exits(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each batch of one range: the first batch outside the range on its path, or none."""
+    pdf = pdf.sort_values("batch_id", ascending=False)
+    inside = set(pdf["batch_id"].tolist())
+    exit_of: dict[int, int | None] = {}
+    for bid, nxt in zip(pdf["batch_id"].tolist(), pdf["next"].tolist()):
+        if nxt is None or pd.isna(nxt):
+            exit_of[bid] = None
+        else:
+            nxt = int(nxt)
+            exit_of[bid] = exit_of[nxt] if nxt in inside else nxt
+    return pd.DataFrame({"batch_id": list(exit_of), "exit": pd.array(list(exit_of.values()), dtype="Int64")})
+
+
+def _range_path(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Batches of one range on the paths from the range's entry batches (one per log at most)."""
+    nxt = {int(b): (None if n is None or pd.isna(n) else int(n)) for b, n in zip(pdf["batch_id"], pdf["next"])}
+    entries = pdf.loc[pdf["entry"].fillna(False).astype(bool), "batch_id"].tolist()
+    out = []
+    for cur in entries:
+        cur = int(cur)
+        while cur is not None and cur in nxt:
+            out.append(cur)
+            cur = nxt[cur]
+    return pd.DataFrame({"batch_id": pd.array(out, dtype="Int64")})
+
+
+def _path_nodes(starts: DataFrame, jump: DataFrame, run: str) -> DataFrame:
+    """All nodes reachable from ``starts`` (column ``m``) along ``jump`` (``x -> y``), by doubling.
+
+    After step k the marked set holds every node fewer than 2^k hops from a
+    start, and ``jump`` maps each node to the node 2^k hops on.  Paths have no
+    cycles, so the nodes reached in a step are always new; the loop stops when
+    a step reaches none.
+    """
+    marked = [starts]
+    frontier = starts
     step = 0
     while True:
-        reached = marked.join(jump, marked.m == jump.x).select(F.col("y").alias("m"))
-        reached = _checkpointed(reached, f"{run}/reached{step}")
-        if reached.isEmpty():
-            return marked.select(F.col("m").alias("batch_id"))
+        reached, n = _written_with_count(
+            frontier.join(jump, frontier.m == jump.x).select(F.col("y").alias("m")), f"{run}/reached{step}")
+        if n == 0:
+            return union_all(marked)
+        marked.append(reached)
+        frontier = union_all(marked)
         step += 1
-        marked = _checkpointed(marked.unionByName(reached), f"{run}/marked{step}")
         a, b = jump.alias("a"), jump.alias("b")
         jump = _checkpointed(a.join(b, F.col("a.y") == F.col("b.x")).select(F.col("a.x").alias("x"), F.col("b.y").alias("y")),
                              f"{run}/jump{step}")
 
 
+def _written_with_count(df: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Write ``df`` and learn its row count from the same job."""
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder), seen.get["n"]
+
+
 def append_verdicts(summaries: DataFrame, accepted: DataFrame, last_by_log: DataFrame, rows_per_bucket: int = 200_000) -> DataFrame:
     """Per batch: status and the log's last index before and after it."""
     flagged = summaries.join(accepted.select("batch_id", F.lit(True).alias("_acc")), "batch_id", "left")

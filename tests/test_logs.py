@@ -42,7 +42,8 @@ def _model_appends(last, batches):
     return out
 
 
-def test_append_rules_long_chain(spark, tmp_path):
+@pytest.mark.parametrize("per_range", [3, 7, 100_000])
+def test_append_rules_long_chain(spark, tmp_path, per_range):
     batches = []
     bid = 0
     last = 9
@@ -63,7 +64,7 @@ def test_append_rules_long_chain(spark, tmp_path):
     df = spark.createDataFrame(rows, "batch_id long, log_id string, batch_pos int, idx long, data binary")
     start = spark.createDataFrame([("L", 9)], "log_id string, last_idx long")
     summaries = ops.batch_summaries(df)
-    accepted = ops.accepted_batches(summaries, start, str(tmp_path))
+    accepted = ops.accepted_batches(summaries, start, str(tmp_path), batches_per_range=per_range)
     got = {r.batch_id: (r.status, r.last_before, r.last_after)
            for r in ops.append_verdicts(summaries, accepted, start, rows_per_bucket=7).collect()}
     want = _model_appends(9, batches) + [(b, s, x, y) for b, s, x, y in _model_appends(0, [(900, [(1, 2)]), (901, [(1, 1)]), (902, [(1, 0)])])]
