@@ -240,41 +240,48 @@ def appended_rows(batches: DataFrame, accepted: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- truncation and replay
 
 CUT_VERDICT_SCHEMA = "cut_id long, log_id string, side string, status string, first_after long, last_after long"
+_LOG_BUCKET = "_log_bucket"
+
+
+def log_buckets(df: DataFrame, rows_per_bucket: int = 200_000):
+    """A hash bucket of ``log_id`` so that one pandas call scans many small logs.
+
+    The bucket count grows with the rows, so a bucket holds about
+    ``rows_per_bucket`` rows plus at most one log's own rows.
+    """
+    n = max(1, -(-df.count() // rows_per_bucket))
+    return F.pmod(F.xxhash64("log_id"), F.lit(n))
 
 
 def _scan_cuts(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("cut_id", kind="stable")
-    first = int(pdf["first_idx"].iloc[0])
-    last = int(pdf["last_idx"].iloc[0])
-    has = last > 0
-    status, fa, la = [], [], []
-    for side, at in zip(pdf["side"], pdf["at_idx"]):
-        ok = has and not pd.isna(at) and first <= int(at) <= last
-        if ok:
-            if side == "front":
+    out = []
+    for _, log in pdf.sort_values(["log_id", "cut_id"], kind="stable").groupby("log_id", sort=False):
+        first = int(log["first_idx"].iloc[0])
+        last = int(log["last_idx"].iloc[0])
+        has = last > 0
+        for cut_id, log_id, side, at in zip(log["cut_id"], log["log_id"], log["side"], log["at_idx"]):
+            ok = has and not pd.isna(at) and first <= int(at) <= last and side in ("front", "back")
+            if ok and side == "front":
                 first = int(at)
-            elif side == "back":
+            elif ok:
                 last = int(at)
-            else:
-                ok = False
-        status.append(OK if ok else OUT_OF_RANGE)
-        fa.append(first)
-        la.append(last)
-    return pd.DataFrame({"cut_id": pdf["cut_id"].to_numpy(), "log_id": pdf["log_id"].to_numpy(), "side": pdf["side"].to_numpy(),
-                         "status": status, "first_after": fa, "last_after": la})
+            out.append((int(cut_id), log_id, side, OK if ok else OUT_OF_RANGE, first, last))
+    return pd.DataFrame(out, columns=["cut_id", "log_id", "side", "status", "first_after", "last_after"])
 
 
 def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame) -> DataFrame:
     """Verdict and bounds after every cut, cuts of a log applied in cut_id order.
 
-    Each verdict depends on all earlier cuts of its log, so the cuts of a log
-    are scanned in order in one task; only the requests travel, never records.
+    Each verdict depends on all earlier cuts of its log, so a log's cuts are
+    scanned in order inside one pandas call (many small logs share a call).
+    Only the requests travel, never records.
     """
     ship_package(cuts.sparkSession)
     logs = cuts.select("log_id").distinct()
     start = bounds_of(logs, record_bounds)
     staged = cuts.select("cut_id", "log_id", "side", "at_idx").join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    return staged.groupBy("log_id").applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA)
+    staged = staged.withColumn(_LOG_BUCKET, log_buckets(cuts))
+    return staged.groupBy(_LOG_BUCKET).applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA)
 
 
 def final_bounds(verdicts: DataFrame) -> DataFrame:
@@ -293,28 +300,27 @@ def keep_within(records: DataFrame, kept: DataFrame) -> DataFrame:
 REPLAY_SCHEMA = "log_id string, kind string, id long, ord long, status string, first_after long, last_after long"
 
 
-def _replay_log(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["t", "kind_rank", "id"], kind="stable")
-    first = int(pdf["first_idx"].iloc[0])
-    last = int(pdf["last_idx"].iloc[0])
+def _replay_logs(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
-    for ord_, row in enumerate(pdf.itertuples(index=False)):
-        if row.kind == "batch":
-            ok = bool(row.consistent) and int(row.base) == last
-            if ok:
-                if last == 0:
-                    first = int(row.base) + 1
-                last = int(row.base) + int(row.n_rows)
-        else:
-            ok = last > 0 and not pd.isna(row.at_idx) and first <= int(row.at_idx) <= last
-            if ok and row.side == "front":
-                first = int(row.at_idx)
-            elif ok and row.side == "back":
-                last = int(row.at_idx)
-            elif ok:
-                ok = False
-        status = OK if ok else (OUT_OF_ORDER if row.kind == "batch" else OUT_OF_RANGE)
-        out.append((row.log_id, row.kind, int(row.id), ord_, status, first, last))
+    ordered = pdf.sort_values(["log_id", "t", "kind_rank", "id"], kind="stable")
+    for _, log in ordered.groupby("log_id", sort=False):
+        first = int(log["first_idx"].iloc[0])
+        last = int(log["last_idx"].iloc[0])
+        for ord_, row in enumerate(log.itertuples(index=False)):
+            if row.kind == "batch":
+                ok = bool(row.consistent) and int(row.base) == last
+                if ok:
+                    if last == 0:
+                        first = int(row.base) + 1
+                    last = int(row.base) + int(row.n_rows)
+            else:
+                ok = last > 0 and not pd.isna(row.at_idx) and first <= int(row.at_idx) <= last and row.side in ("front", "back")
+                if ok and row.side == "front":
+                    first = int(row.at_idx)
+                elif ok:
+                    last = int(row.at_idx)
+            status = OK if ok else (OUT_OF_ORDER if row.kind == "batch" else OUT_OF_RANGE)
+            out.append((row.log_id, row.kind, int(row.id), ord_, status, first, last))
     return pd.DataFrame(out, columns=["log_id", "kind", "id", "ord", "status", "first_after", "last_after"])
 
 
@@ -322,8 +328,10 @@ def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame,
     """Apply appends and cuts of each log together in time order (batches first on ties).
 
     Returns one row per event with its order within the log, its verdict and
-    the bounds after it.  The scan carries only per-batch and per-cut summaries.
+    the bounds after it.  The scan carries only per-batch and per-cut
+    summaries; many small logs share one pandas call.
     """
+    ship_package(cuts.sparkSession)
     b = summaries.join(batch_times, "batch_id").select(
         "log_id", F.lit("batch").alias("kind"), F.col("batch_id").alias("id"), F.col("submitted_at").alias("t"),
         F.lit(0).alias("kind_rank"), "consistent", "base", "n_rows",
@@ -332,11 +340,11 @@ def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame,
         "log_id", F.lit("cut").alias("kind"), F.col("cut_id").alias("id"), F.col("requested_at").alias("t"),
         F.lit(1).alias("kind_rank"), F.lit(None).cast("boolean").alias("consistent"), F.lit(None).cast("long").alias("base"),
         F.lit(None).cast("long").alias("n_rows"), "side", "at_idx")
-    ship_package(cuts.sparkSession)
     events = b.unionByName(c)
     start = bounds_of(events.select("log_id").distinct(), record_bounds)
     staged = events.join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    return staged.groupBy("log_id").applyInPandas(_replay_log, REPLAY_SCHEMA)
+    staged = staged.withColumn(_LOG_BUCKET, log_buckets(events))
+    return staged.groupBy(_LOG_BUCKET).applyInPandas(_replay_logs, REPLAY_SCHEMA)
 
 
 def replay_records(records: DataFrame, batches: DataFrame, replayed: DataFrame) -> DataFrame:

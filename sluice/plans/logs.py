@@ -87,13 +87,19 @@ def log_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.gap_audit(_t(spark, tables_dir, "log_entries"))
 
 
-def log_op_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final records after replaying appends and cuts together in time order."""
+def log_op_replay(spark: SparkSession, tables_dir: str, scratch: str | None = None) -> DataFrame:
+    """Final records after replaying appends and cuts together in time order.
+
+    The per-event verdicts are written once under ``scratch`` and read by both
+    the record selection and the final bounds.
+    """
+    scratch = scratch or fresh_dir(spark, "log_op_replay")
     records = _records(spark, tables_dir)
     batches = _t(spark, tables_dir, "log_batches")
     summaries = ops.batch_summaries(batches)
     times = batches.groupBy("batch_id").agg(F.min("submitted_at").alias("submitted_at"))
-    replayed = ops.replay_events(summaries, times, _t(spark, tables_dir, "log_cuts"), ops.bounds(records))
+    replayed = _write(ops.replay_events(summaries, times, _t(spark, tables_dir, "log_cuts"), ops.bounds(records)),
+                      f"{scratch}/events")
     return ops.replay_records(records, batches, replayed)
 
 
