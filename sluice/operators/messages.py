@@ -126,3 +126,19 @@ def latest_int_per_origin(messages: DataFrame) -> DataFrame:
     order = F.struct("publish_time", "msg_id", (-F.col("delivery_attempt")).alias("neg_attempt"))
     agg = rows.groupBy("origin").agg(F.max_by(F.struct("msg_id", "publish_time", "value"), order).alias("_l"))
     return agg.select("origin", "_l.msg_id", "_l.publish_time", "_l.value")
+
+
+def delivery_latency(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC hour of publishing: deliveries, redeliveries, and the delay from
+    publish to receipt in seconds (min, approximate median and 99th percentile, max).
+
+    Every aggregate merges map-side, so a busy topic-hour costs one partial row per task.
+    """
+    delay = (F.unix_micros("received_at") - F.unix_micros("publish_time")) / F.lit(1_000_000.0)
+    return (messages.groupBy("topic", F.window("publish_time", "1 hour").start.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count(F.when(F.col("delivery_attempt") > 1, F.lit(1))).alias("redelivered"),
+                 F.min(delay).alias("min_delay_s"),
+                 F.percentile_approx(delay, 0.5, 10000).alias("p50_delay_s"),
+                 F.percentile_approx(delay, 0.99, 10000).alias("p99_delay_s"),
+                 F.max(delay).alias("max_delay_s")))

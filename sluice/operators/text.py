@@ -89,6 +89,12 @@ def word_counts_per_document(lines: DataFrame) -> DataFrame:
     return toks.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_counts_per_source(lines: DataFrame) -> DataFrame:
+    """Word counts per ``source`` (upload, crawl, manual, feed, ...)."""
+    toks = lines.select("source", F.explode(tx.lower_words("text")).alias("word"))
+    return toks.groupBy("source", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
 def word_document_frequency(lines: DataFrame) -> DataFrame:
     """Per word: distinct documents using it and total occurrences.
 

@@ -83,6 +83,11 @@ def origin_latest_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.latest_int_per_origin(_messages(spark, tables_dir, ops.INT_TOPIC))
 
 
+def message_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and hour of publishing: deliveries, redeliveries and publish-to-receipt delays."""
+    return ops.delivery_latency(_messages(spark, tables_dir))
+
+
 def publish_records_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loaded records (ok or fallback) published again as compact JSON messages."""
     fields = destination_fields(spark, tables_dir, RECORD_TABLE)

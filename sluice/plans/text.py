@@ -109,6 +109,11 @@ def word_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_counts_per_document(_lines(spark, tables_dir))
 
 
+def word_count_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per source of the lines, to compare crawled, fed, uploaded and manual text."""
+    return ops.word_counts_per_source(_lines(spark, tables_dir))
+
+
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: documents using it and total count."""
     return ops.word_document_frequency(_lines(spark, tables_dir))
@@ -218,6 +223,12 @@ WITH t AS ({_LOWER_TOKENS_SQL}), w AS (SELECT doc_id, unnest(toks) AS word FROM
 SELECT doc_id, word, count(*)::BIGINT AS count FROM w GROUP BY doc_id, word
 """
 
+WORD_COUNT_PER_SOURCE_SQL = f"""
+WITH t AS (SELECT source, regexp_extract_all({_LOWER_TEXT}, '[A-Za-z0-9_]+') AS toks FROM text_lines),
+     w AS (SELECT source, unnest(toks) AS word FROM t)
+SELECT source, word, count(*)::BIGINT AS count FROM w GROUP BY source, word
+"""
+
 WORD_DOCUMENT_FREQUENCY_SQL = f"""
 WITH t AS ({_LOWER_TOKENS_SQL}), w AS (SELECT doc_id, unnest(toks) AS word FROM t)
 SELECT word, count(DISTINCT doc_id)::BIGINT AS documents, count(*)::BIGINT AS count FROM w GROUP BY word

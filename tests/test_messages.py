@@ -133,3 +133,21 @@ def test_publish_records_json(spark, sf001):
                    for r in recs.collect())
     got = Counter((r.msg_id, r.delivery_attempt, bytes(r.payload).decode()) for r in out.collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latency_profile(spark, folder):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck(d)
+    exact = {(t, h.replace(tzinfo=None)): (n, r, lo, hi, med) for t, h, n, r, lo, hi, med in con.sql("""
+        SELECT topic, date_trunc('hour', publish_time), count(*), count(*) FILTER (WHERE delivery_attempt > 1),
+               min(epoch_us(received_at) - epoch_us(publish_time)) / 1e6, max(epoch_us(received_at) - epoch_us(publish_time)) / 1e6,
+               quantile_disc((epoch_us(received_at) - epoch_us(publish_time)) / 1e6, 0.5)
+        FROM messages GROUP BY 1, 2""").fetchall()}
+    got = plans.message_latency_profile(spark, d).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, red, lo, hi, med = exact[(r.topic, r.hour_start.replace(tzinfo=None))]
+        assert (r.deliveries, r.redelivered) == (n, red)
+        assert abs(r.min_delay_s - lo) < 1e-6 and abs(r.max_delay_s - hi) < 1e-6
+        assert lo <= r.p50_delay_s <= hi and lo <= r.p99_delay_s <= hi

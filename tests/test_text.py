@@ -22,6 +22,7 @@ SQL_CHECKED = [
     ("hourly_word_count", plans.hourly_word_count, plans.HOURLY_WORD_COUNT_SQL),
     ("word_count_per_document", plans.word_count_per_document, plans.WORD_COUNT_PER_DOCUMENT_SQL),
     ("word_document_frequency", plans.word_document_frequency, plans.WORD_DOCUMENT_FREQUENCY_SQL),
+    ("word_count_per_source", plans.word_count_per_source, plans.WORD_COUNT_PER_SOURCE_SQL),
     ("top_words", plans.top_words, plans.TOP_WORDS_SQL),
     ("tokens_per_line", plans.tokens_per_line, plans.TOKENS_PER_LINE_SQL),
 ]
