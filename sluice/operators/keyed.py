@@ -16,11 +16,11 @@ SUM_TYPE = "decimal(38,0)"
 def latest_value_per_key(rows: DataFrame) -> DataFrame:
     """Per key, the seq and value of its row with the greatest seq.
 
-    ``max_by`` is a declarative aggregate, so it combines map-side and a key
-    holding a large share of the rows costs one partial row per task.
+    ``max`` and ``max_by`` over fixed-width columns run as a hash aggregate
+    that combines map-side, so a key holding a large share of the rows costs
+    one partial row per task.  Rows sharing a seq are identical copies.
     """
-    agg = rows.groupBy("key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("_l"))
-    return agg.select("key", "_l.seq", "_l.value")
+    return rows.groupBy("key").agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
 
 
 def running_value_sum(rows: DataFrame, rows_per_bucket: int = 200_000) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import codecs as cx
+from sluice.operators.joins import join_side_table
 
 INT_TOPIC = "meter-ints"
 TEXT_TOPIC = "note-texts"
@@ -120,12 +121,20 @@ def dedup(messages: DataFrame) -> DataFrame:
 
 def latest_int_per_origin(messages: DataFrame) -> DataFrame:
     """Per origin, the decoded value of the latest message (publish_time, then msg_id,
-    then the earliest attempt).  A partial max_by absorbs a hot origin map-side."""
-    rows = (messages.where(F.col("origin").isNotNull() & (F.octet_length("payload") > 0))
-            .withColumn("value", cx.decode_int("payload")))
-    order = F.struct("publish_time", "msg_id", (-F.col("delivery_attempt")).alias("neg_attempt"))
-    agg = rows.groupBy("origin").agg(F.max_by(F.struct("msg_id", "publish_time", "value"), order).alias("_l"))
-    return agg.select("origin", "_l.msg_id", "_l.publish_time", "_l.value")
+    then the earliest attempt).
+
+    The latest publish time per origin is a hash aggregate that combines
+    map-side, so a hot origin costs one partial row per task.  Only rows at
+    that time survive a join to this one-row-per-origin table (broadcast after
+    a size check), and ties among the few survivors are broken last.
+    """
+    rows = messages.where(F.col("origin").isNotNull() & (F.octet_length("payload") > 0))
+    latest = rows.groupBy("origin").agg(F.max("publish_time").alias("_t"))
+    top = (join_side_table(rows.select("origin", "publish_time", "msg_id", "delivery_attempt", "payload"), latest, on="origin", how="inner")
+           .where(F.col("publish_time") == F.col("_t")))
+    order = F.struct("msg_id", (-F.col("delivery_attempt")).alias("neg_attempt"))
+    agg = top.groupBy("origin").agg(F.max_by(F.struct("msg_id", "publish_time", "payload"), order).alias("_l"))
+    return agg.select("origin", "_l.msg_id", "_l.publish_time", cx.decode_int("_l.payload").alias("value"))
 
 
 def delivery_latency(messages: DataFrame) -> DataFrame:

@@ -33,8 +33,12 @@ _MIN_LONG = -(2 ** 63)
 
 
 def log_records(entries: DataFrame) -> DataFrame:
-    """Distinct records; rows equal in (log_id, idx) are exported copies of one record."""
-    return entries.select("log_id", "idx", "data").dropDuplicates(["log_id", "idx"])
+    """Distinct ``(log_id, idx, data)`` rows: exported copies count once.
+
+    All three columns are grouping keys, so this stays a hash aggregate even
+    though ``data`` is binary.
+    """
+    return entries.select("log_id", "idx", "data").distinct()
 
 
 def bounds(records: DataFrame) -> DataFrame:

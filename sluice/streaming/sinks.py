@@ -60,7 +60,7 @@ class KeyedUpdateTable:
         log = spark.read.schema(full).parquet(self.folder)
         if before is not None:
             log = log.where(F.col(BATCH) < before)
-        order = F.struct(F.col(self.order), F.col(BATCH))
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values, self.order), order).alias("_l"))
-        cols = [F.col(f"_l.{c}").alias(c) for c in [*self.values, self.order] if c not in self.keys]
-        return latest.select(*self.keys, *cols).select(*self.schema.fieldNames())
+        # Fixed-width max / max_by keep this a map-side-combining hash aggregate.
+        # Rows tying on the order column are copies of one update.
+        aggs = [F.max(self.order).alias(self.order)] + [F.max_by(v, self.order).alias(v) for v in self.values]
+        return log.groupBy(*self.keys).agg(*aggs).select(*self.schema.fieldNames())
