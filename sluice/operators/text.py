@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import text as tx
 from sluice.operators.running import range_bucket, running_total
+from sluice.session import ensure_scratch_root
 
 ROUTES = ("main", "equalFive", "overFive")
 
@@ -134,6 +135,7 @@ def heavy_words(counts: DataFrame, share: float = 0.005) -> DataFrame:
     are exact.  The counts (one row per distinct word) are checkpointed to the
     shared scratch folder so the total and the filter read them once.
     """
+    ensure_scratch_root(counts.sparkSession)
     counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(share * total)).select("word", F.col("count").alias("est_count"))

@@ -52,18 +52,19 @@ def ensure_scratch_root(spark: SparkSession) -> str:
     Meant for single-machine use (tests, local runs); clusters set
     ``spark.checkpoint.dir`` themselves.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="sluice-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the scratch root for one run of a job."""
-    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
