@@ -50,30 +50,35 @@ def running_total(
     out: str = "running",
     out_type: str = "long",
     how: str = "sum",
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the sum (``how="sum"``) or maximum (``how="max"``) of
-    ``value`` over the key's rows up to and including this one in ``order``.
+    """Add ``out``: the sum (``how="sum"``), maximum (``"max"``) or minimum
+    (``"min"``) of ``value`` over the key's rows up to and including this one
+    in ``order`` (strictly before it with ``inclusive=False``).
 
     ``bucket`` must not decrease along ``order`` within a key.  For sums, NULL
     values add nothing and a sum of no values is 0 (``value`` defaults to 1 per
     row, a running count).  For maxima NULLs are skipped and the result is NULL
-    until a value is seen.
+    until a value is seen.  Rows tying in ``order`` must be interchangeable.
     """
     keys = list(keys)
-    agg = {"sum": F.sum, "max": F.max}[how]
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     v = F.lit(1) if value is None else value
     v = v.cast(out_type)
     if how == "sum":
         v = F.coalesce(v, F.lit(0).cast(out_type))
     staged = df.withColumn(_BUCKET, bucket).withColumn(_VALUE, v)
-    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     local = staged.withColumn(_LOCAL, agg(_VALUE).over(inside))
     totals = staged.groupBy(*keys, _BUCKET).agg(agg(_VALUE).alias("_run_total"))
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _BUCKET, agg("_run_total").over(earlier).alias(_OFFSET))
     joined = local.join(offsets, on=[*keys, _BUCKET], how="inner")
     if how == "sum":
-        combined = F.coalesce(F.col(_OFFSET), F.lit(0).cast(out_type)) + F.col(_LOCAL)
-    else:
+        combined = F.coalesce(F.col(_OFFSET), F.lit(0).cast(out_type)) + F.coalesce(F.col(_LOCAL), F.lit(0).cast(out_type))
+    elif how == "max":
         combined = F.greatest(F.col(_OFFSET), F.col(_LOCAL))
+    else:
+        combined = F.least(F.col(_OFFSET), F.col(_LOCAL))
     return joined.select(*df.columns, combined.cast(out_type).alias(out))

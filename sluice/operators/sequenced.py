@@ -273,19 +273,84 @@ def _scan_cuts(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["cut_id", "log_id", "side", "status", "first_after", "last_after"])
 
 
-def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame) -> DataFrame:
+SCAN_MAX_CUTS = 100_000
+
+
+def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame, scratch: str | None = None,
+                 scan_max: int = SCAN_MAX_CUTS) -> DataFrame:
     """Verdict and bounds after every cut, cuts of a log applied in cut_id order.
 
-    Each verdict depends on all earlier cuts of its log, so a log's cuts are
-    scanned in order inside one pandas call (many small logs share a call).
-    Only the requests travel, never records.
+    Each verdict depends on all earlier cuts of its log.  Logs with at most
+    ``scan_max`` cuts are scanned in order inside pandas calls (many small logs
+    share a call, so every group is bounded).  Logs with more cuts are solved
+    in parallel by :func:`_cut_fixpoint`, which never gathers a log.  Only the
+    requests travel, never records.
     """
-    ship_package(cuts.sparkSession)
+    from sluice.session import fresh_dir
+
+    spark = cuts.sparkSession
+    ship_package(spark)
     logs = cuts.select("log_id").distinct()
     start = bounds_of(logs, record_bounds)
     staged = cuts.select("cut_id", "log_id", "side", "at_idx").join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    staged = staged.withColumn(_LOG_BUCKET, log_buckets(cuts))
-    return staged.groupBy(_LOG_BUCKET).applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA)
+    hot = cuts.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
+    hot = _checkpointed(hot, f"{scratch or fresh_dir(spark, 'cut_verdicts')}/hot-{uuid.uuid4().hex[:8]}")
+    if hot.isEmpty():
+        small, big = staged, None
+    else:
+        small = join_side_table(staged, hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
+            F.col("_hot").isNull()).drop("_hot")
+        big = join_side_table(staged, hot, on="log_id", how="left_semi")
+    scanned = small.withColumn(_LOG_BUCKET, log_buckets(small)).groupBy(_LOG_BUCKET).applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA)
+    if big is None:
+        return scanned
+    return scanned.unionByName(_cut_fixpoint(big, scratch or fresh_dir(spark, "cut_fixpoint")))
+
+
+def _cut_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_000) -> DataFrame:
+    """Cut verdicts of long logs without gathering a log into one task.
+
+    Guess every cut's validity, then recompute each cut's bounds from the
+    cuts before it that the guess calls valid: the first index is the
+    greatest valid front cut so far (or the log's own first), the last the
+    smallest valid back cut (or its own last), both bucketed running extrema.
+    Repeat until no verdict changes.  After round k the first k cuts of every
+    log are final, so the loop ends, and it ends at the sequential answer.
+    """
+    bucket = range_bucket(staged.select("cut_id"), "cut_id", rows_per_bucket)
+    has = F.col("last_idx") > 0
+    usable = has & F.col("at_idx").isNotNull() & F.col("side").isin("front", "back")
+    cur = staged.withColumn("_b", bucket).withColumn(
+        "valid", usable & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx")))
+    run = f"{scratch}/fixpoint-{uuid.uuid4().hex[:8]}"
+    cur = _checkpointed(cur, f"{run}/round0")
+    step = 0
+
+    def extrema(df: DataFrame, inclusive: bool) -> DataFrame:
+        front = F.when(F.col("valid") & (F.col("side") == "front"), F.col("at_idx"))
+        back = F.when(F.col("valid") & (F.col("side") == "back"), F.col("at_idx"))
+        df = running_total(df, ["log_id"], ["cut_id"], F.col("_b"), value=front, out="_f", how="max", inclusive=inclusive)
+        df = running_total(df, ["log_id"], ["cut_id"], F.col("_b"), value=back, out="_l", how="min", inclusive=inclusive)
+        return (df.withColumn("_f", F.greatest("first_idx", F.coalesce("_f", "first_idx")))
+                .withColumn("_l", F.least("last_idx", F.coalesce("_l", "last_idx"))))
+
+    while True:
+        ext = extrema(cur, inclusive=False)
+        again = usable & F.col("at_idx").between(F.col("_f"), F.col("_l"))
+        nxt = ext.select(*staged.columns, "_b", again.alias("valid"), (again != F.col("valid")).alias("_changed"))
+        step += 1
+        from pyspark.sql import Observation
+
+        seen = Observation()
+        nxt.observe(seen, F.count(F.when(F.col("_changed"), F.lit(1))).alias("n")).drop("_changed").write.parquet(f"{run}/round{step}")
+        cur = cur.sparkSession.read.parquet(f"{run}/round{step}")
+        if seen.get["n"] == 0:
+            break
+    final = extrema(cur, inclusive=True)
+    return final.select(
+        "cut_id", "log_id", "side",
+        F.when(F.col("valid"), F.lit(OK)).otherwise(F.lit(OUT_OF_RANGE)).alias("status"),
+        F.col("_f").cast("long").alias("first_after"), F.col("_l").cast("long").alias("last_after"))
 
 
 def final_bounds(verdicts: DataFrame) -> DataFrame:

@@ -83,3 +83,26 @@ def test_cut_rules(spark):
                    9: ("ok", 90, 90), 10: ("ok", 90, 90), 11: ("out_of_range", 0, 0)}
     kept = ops.keep_within(records, ops.final_bounds(ops.cut_verdicts(cdf, ops.bounds(records))))
     assert sorted(r.idx for r in kept.collect()) == [90]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cut_fixpoint_equals_scan(spark, folder, tmp_path):
+    """Forcing every log onto the parallel fixed-point path gives the sequential verdicts."""
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    from sluice.sources.tables import read_table
+    records = ops.log_records(read_table(spark, d, "log_entries"))
+    cuts = read_table(spark, d, "log_cuts")
+    got = ops.cut_verdicts(cuts, ops.bounds(records), scratch=str(tmp_path), scan_max=0)
+    assert_same_rows(got, duck(d), plans.LOG_CUT_CHECK_SQL)
+
+
+def test_cut_fixpoint_dependency_chain(spark, tmp_path):
+    """Each cut's verdict flips the next one's: the loop must run to the end of the chain."""
+    records = spark.createDataFrame([("L", i, b"d") for i in range(1, 41)], "log_id string, idx long, data binary")
+    cuts, at = [], 1
+    for c in range(1, 16):
+        cuts.append((c, "L", "front" if c % 2 else "back", 40 - c if c % 2 == 0 else c))
+    cdf = spark.createDataFrame(cuts, "cut_id long, log_id string, side string, at_idx long")
+    scan = {r.cut_id: tuple(r[3:]) for r in ops.cut_verdicts(cdf, ops.bounds(records), scratch=str(tmp_path)).collect()}
+    fix = {r.cut_id: tuple(r[3:]) for r in ops.cut_verdicts(cdf, ops.bounds(records), scratch=str(tmp_path), scan_max=0).collect()}
+    assert scan == fix
