@@ -52,9 +52,10 @@ def running_total(
     how: str = "sum",
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the sum (``how="sum"``), maximum (``"max"``) or minimum
-    (``"min"``) of ``value`` over the key's rows up to and including this one
-    in ``order`` (strictly before it with ``inclusive=False``).
+    """Add ``out``: the sum (``how="sum"``), maximum (``"max"``), minimum
+    (``"min"``) or last non-NULL value (``"last"``) of ``value`` over the key's
+    rows up to and including this one in ``order`` (strictly before it with
+    ``inclusive=False``).
 
     ``bucket`` must not decrease along ``order`` within a key.  For sums, NULL
     values add nothing and a sum of no values is 0 (``value`` defaults to 1 per
@@ -62,6 +63,8 @@ def running_total(
     until a value is seen.  Rows tying in ``order`` must be interchangeable.
     """
     keys = list(keys)
+    if how == "last":
+        return _running_last(df, keys, order, bucket, value, out, out_type, inclusive)
     agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     v = F.lit(1) if value is None else value
     v = v.cast(out_type)
@@ -82,3 +85,18 @@ def running_total(
     else:
         combined = F.least(F.col(_OFFSET), F.col(_LOCAL))
     return joined.select(*df.columns, combined.cast(out_type).alias(out))
+
+
+def _running_last(df: DataFrame, keys: list[str], order: Sequence[str], bucket: Column, value: Column,
+                  out: str, out_type: str, inclusive: bool) -> DataFrame:
+    """Last non-NULL ``value`` so far, stitched across buckets like the other totals."""
+    staged = df.withColumn(_BUCKET, bucket).withColumn(_VALUE, value.cast(out_type))
+    upto = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    local = staged.withColumn(_LOCAL, F.last(_VALUE, ignorenulls=True).over(inside))
+    totals = (staged.where(F.col(_VALUE).isNotNull()).groupBy(*keys, _BUCKET)
+              .agg(F.max_by(_VALUE, F.struct(*order)).alias("_run_total")))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, _BUCKET, F.last("_run_total", ignorenulls=True).over(earlier).alias(_OFFSET))
+    joined = local.join(offsets, on=[*keys, _BUCKET], how="left")
+    return joined.select(*df.columns, F.coalesce(F.col(_LOCAL), F.col(_OFFSET)).cast(out_type).alias(out))

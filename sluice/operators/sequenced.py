@@ -393,12 +393,18 @@ def _replay_logs(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["log_id", "kind", "id", "ord", "status", "first_after", "last_after"])
 
 
-def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame, record_bounds: DataFrame) -> DataFrame:
+SCAN_MAX_EVENTS = 100_000
+
+
+def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame, record_bounds: DataFrame,
+                  scratch: str | None = None, scan_max: int = SCAN_MAX_EVENTS) -> DataFrame:
     """Apply appends and cuts of each log together in time order (batches first on ties).
 
     Returns one row per event with its order within the log, its verdict and
-    the bounds after it.  The scan carries only per-batch and per-cut
-    summaries; many small logs share one pandas call.
+    the bounds after it.  Logs with at most ``scan_max`` events are scanned in
+    order in pandas (many small logs share a call); longer logs are solved in
+    parallel by :func:`_replay_fixpoint`.  Only per-batch and per-cut summaries
+    travel, never records.
     """
     ship_package(cuts.sparkSession)
     b = summaries.join(batch_times, "batch_id").select(
@@ -412,8 +418,79 @@ def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame,
     events = b.unionByName(c)
     start = bounds_of(events.select("log_id").distinct(), record_bounds)
     staged = events.join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    staged = staged.withColumn(_LOG_BUCKET, log_buckets(events))
-    return staged.groupBy(_LOG_BUCKET).applyInPandas(_replay_logs, REPLAY_SCHEMA)
+    from sluice.session import fresh_dir
+
+    spark = cuts.sparkSession
+    work = scratch or fresh_dir(spark, "replay")
+    hot = events.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
+    hot = _checkpointed(hot, f"{work}/hot-{uuid.uuid4().hex[:8]}")
+    if hot.isEmpty():
+        small, big = staged, None
+    else:
+        small = join_side_table(staged, hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
+            F.col("_hot").isNull()).drop("_hot")
+        big = join_side_table(staged, hot, on="log_id", how="left_semi")
+    scanned = small.withColumn(_LOG_BUCKET, log_buckets(small)).groupBy(_LOG_BUCKET).applyInPandas(_replay_logs, REPLAY_SCHEMA)
+    if big is None:
+        return scanned
+    return scanned.unionByName(_replay_fixpoint(big, work))
+
+
+def _replay_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_000) -> DataFrame:
+    """Replay verdicts of very long logs without gathering a log into one task.
+
+    Given a guess of which events are valid, a log's last index before an
+    event is the new last index of the latest valid event that sets one (an
+    accepted batch's end, a valid back cut), else the log's own last; the
+    first index likewise (a valid front cut, or 1 after the first append to an
+    empty log).  Both are bucketed running "last value" columns.  Each round
+    re-checks every event against those bounds; after round k the first k
+    events of every log are final, so the loop ends at the sequential answer.
+    """
+    spark = staged.sparkSession
+    staged = staged.withColumn("_tm", F.unix_micros("t"))
+    bucket = range_bucket(staged.select("_tm"), "_tm", rows_per_bucket)
+    order = ["_tm", "kind_rank", "id"]
+    is_batch = F.col("kind") == "batch"
+    usable_cut = F.col("at_idx").isNotNull() & F.col("side").isin("front", "back")
+    cur = staged.withColumn("_b", bucket).withColumn(
+        "valid", F.when(is_batch, F.coalesce(F.col("consistent"), F.lit(False))).otherwise(
+            (F.col("last_idx") > 0) & usable_cut & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx"))))
+    run = f"{scratch}/replay-fixpoint-{uuid.uuid4().hex[:8]}"
+    cur = _checkpointed(cur, f"{run}/round0")
+
+    def bounds_before(df: DataFrame, inclusive: bool) -> DataFrame:
+        new_last = (F.when(F.col("valid") & is_batch, F.col("base") + F.col("n_rows"))
+                    .when(F.col("valid") & (F.col("side") == "back"), F.col("at_idx")))
+        new_first = (F.when(F.col("valid") & is_batch & (F.col("base") == 0), F.lit(1))
+                     .when(F.col("valid") & (F.col("side") == "front"), F.col("at_idx")))
+        df = running_total(df, ["log_id"], order, F.col("_b"), value=new_last, out="_l", how="last", inclusive=inclusive)
+        df = running_total(df, ["log_id"], order, F.col("_b"), value=new_first, out="_f", how="last", inclusive=inclusive)
+        return (df.withColumn("_l", F.coalesce("_l", "last_idx"))
+                .withColumn("_f", F.coalesce("_f", "first_idx")))
+
+    step = 0
+    while True:
+        ext = bounds_before(cur, inclusive=False)
+        again = F.when(is_batch, F.coalesce(F.col("consistent"), F.lit(False)) & (F.col("base") == F.col("_l"))).otherwise(
+            (F.col("_l") > 0) & usable_cut & F.col("at_idx").between(F.col("_f"), F.col("_l")))
+        nxt = ext.select(*[c for c in cur.columns if c != "valid"], again.alias("valid"),
+                         (again != F.col("valid")).alias("_changed"))
+        step += 1
+        from pyspark.sql import Observation
+
+        seen = Observation()
+        nxt.observe(seen, F.count(F.when(F.col("_changed"), F.lit(1))).alias("n")).drop("_changed").write.parquet(f"{run}/round{step}")
+        cur = spark.read.parquet(f"{run}/round{step}")
+        if seen.get["n"] == 0:
+            break
+    final = bounds_before(cur, inclusive=True)
+    ordinal = running_total(final.withColumn("_one", F.lit(1)), ["log_id"], order, F.col("_b"), value=F.col("_one"),
+                            out="_ord", how="sum")
+    return ordinal.select(
+        "log_id", "kind", "id", (F.col("_ord") - 1).cast("long").alias("ord"),
+        F.when(F.col("valid"), F.lit(OK)).when(is_batch, F.lit(OUT_OF_ORDER)).otherwise(F.lit(OUT_OF_RANGE)).alias("status"),
+        F.col("_f").cast("long").alias("first_after"), F.col("_l").cast("long").alias("last_after"))
 
 
 def replay_records(records: DataFrame, batches: DataFrame, replayed: DataFrame) -> DataFrame:

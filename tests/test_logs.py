@@ -8,7 +8,7 @@ import pytest
 
 from sluice.operators import sequenced as ops
 from sluice.plans import logs as plans
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, rows_of_spark
 
 SQL_CHECKED = [
     ("log_bounds", plans.log_bounds, plans.LOG_BOUNDS_SQL),
@@ -106,3 +106,20 @@ def test_cut_fixpoint_dependency_chain(spark, tmp_path):
     scan = {r.cut_id: tuple(r[3:]) for r in ops.cut_verdicts(cdf, ops.bounds(records), scratch=str(tmp_path)).collect()}
     fix = {r.cut_id: tuple(r[3:]) for r in ops.cut_verdicts(cdf, ops.bounds(records), scratch=str(tmp_path), scan_max=0).collect()}
     assert scan == fix
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replay_fixpoint_equals_scan(spark, folder, tmp_path):
+    """Forcing every log onto the parallel fixed-point replay gives the sequential result."""
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    from pyspark.sql import functions as F
+    from sluice.sources.tables import read_table
+    records = ops.log_records(read_table(spark, d, "log_entries"))
+    batches = read_table(spark, d, "log_batches")
+    summaries = ops.batch_summaries(batches)
+    times = batches.groupBy("batch_id").agg(F.min("submitted_at").alias("submitted_at"))
+    cuts = read_table(spark, d, "log_cuts")
+    scanned = ops.replay_events(summaries, times, cuts, ops.bounds(records), scratch=str(tmp_path))
+    forced = ops.replay_events(summaries, times, cuts, ops.bounds(records), scratch=str(tmp_path), scan_max=0)
+    assert rows_of_spark(forced) == rows_of_spark(scanned)
+    assert_same_rows(ops.replay_records(records, batches, forced), duck(d), plans.LOG_OP_REPLAY_SQL)

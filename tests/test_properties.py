@@ -91,7 +91,7 @@ _CUT = st.tuples(st.sampled_from(["front", "back"]), st.one_of(st.none(), st.int
 @settings(max_examples=3, deadline=None)
 @given(st.integers(0, 6), st.lists(st.one_of(_BATCH.map(lambda b: ("b",) + b), _CUT.map(lambda c: ("c",) + c)),
                                    min_size=1, max_size=14))
-def test_replay_matches_list_model(spark, initial_last, plan):
+def test_replay_matches_list_model(spark, tmp_path_factory, initial_last, plan):
     events, batch_rows, cut_rows = [], [], []
     last = initial_last
     for n, step in enumerate(plan, start=1):
@@ -129,6 +129,9 @@ def test_replay_matches_list_model(spark, initial_last, plan):
     replayed = ops.replay_events(summaries, times, cuts, ops.bounds(spark_recs))
     got = {(r.kind, r.id): r.status == "ok" for r in replayed.where(F.col("log_id") == "L").collect()}
     assert got == verdicts
+    forced = ops.replay_events(summaries, times, cuts, ops.bounds(spark_recs),
+                               scratch=str(tmp_path_factory.mktemp("replay")), scan_max=0)
+    assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, replayed.collect()))
     final = {r.idx: bytes(r.data) for r in ops.replay_records(spark_recs, batches, replayed).where(F.col("log_id") == "L").collect()}
     assert final == recs
 
