@@ -19,12 +19,12 @@ import uuid
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import join_side_table
 from sluice.operators.running import range_bucket, running_total
-from sluice.session import ship_package
+from sluice.session import fresh_dir, ship_package
 
 OK = "ok"
 OUT_OF_ORDER = "out_of_order"
@@ -210,8 +210,6 @@ def _path_nodes(starts: DataFrame, jump: DataFrame, run: str) -> DataFrame:
 
 def _written_with_count(df: DataFrame, folder: str) -> tuple[DataFrame, int]:
     """Write ``df`` and learn its row count from the same job."""
-    from pyspark.sql import Observation
-
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder), seen.get["n"]
@@ -247,16 +245,34 @@ CUT_VERDICT_SCHEMA = "cut_id long, log_id string, side string, status string, fi
 _LOG_BUCKET = "_log_bucket"
 
 
-def log_buckets(df: DataFrame, rows_per_bucket: int = 200_000):
+def log_buckets(df: DataFrame, rows_per_bucket: int = 200_000, rows: int | None = None):
     """A hash bucket of ``log_id`` so that one pandas call scans many small logs.
 
-    The bucket count grows with the rows, so a bucket holds about
-    ``rows_per_bucket`` rows plus at most one log's own rows.
+    The bucket count grows with the rows (counted unless ``rows`` is given),
+    so a bucket holds about ``rows_per_bucket`` rows plus at most one log's
+    own rows.
     """
-    n = max(1, -(-df.count() // rows_per_bucket))
+    n = max(1, -(-(df.count() if rows is None else rows) // rows_per_bucket))
     return F.pmod(F.xxhash64("log_id"), F.lit(n))
 
 
+def _split_hot_logs(events: DataFrame, staged: DataFrame, scan_max: int):
+    """(logs with at most ``scan_max`` events, longer logs or None, event count of the first part or None).
+
+    When all events together are at most ``scan_max``, no log can be long and
+    one count decides.
+    """
+    total = events.count()
+    if total <= scan_max:
+        return staged, None, total
+    hot = events.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
+    if hot.isEmpty():
+        return staged, None, total
+    small = join_side_table(staged, hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
+        F.col("_hot").isNull()).drop("_hot")
+    return small, join_side_table(staged, hot, on="log_id", how="left_semi"), None
+
+
 def _scan_cuts(pdf: pd.DataFrame) -> pd.DataFrame:
     out = []
     for _, log in pdf.sort_values(["log_id", "cut_id"], kind="stable").groupby("log_id", sort=False):
@@ -286,25 +302,17 @@ def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame, scratch: str | None
     in parallel by :func:`_cut_fixpoint`, which never gathers a log.  Only the
     requests travel, never records.
     """
-    from sluice.session import fresh_dir
-
     spark = cuts.sparkSession
     ship_package(spark)
     logs = cuts.select("log_id").distinct()
     start = bounds_of(logs, record_bounds)
     staged = cuts.select("cut_id", "log_id", "side", "at_idx").join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    hot = cuts.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
-    hot = _checkpointed(hot, f"{scratch or fresh_dir(spark, 'cut_verdicts')}/hot-{uuid.uuid4().hex[:8]}")
-    if hot.isEmpty():
-        small, big = staged, None
-    else:
-        small = join_side_table(staged, hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
-            F.col("_hot").isNull()).drop("_hot")
-        big = join_side_table(staged, hot, on="log_id", how="left_semi")
-    scanned = small.withColumn(_LOG_BUCKET, log_buckets(small)).groupBy(_LOG_BUCKET).applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA)
+    small, big, n_small = _split_hot_logs(cuts, staged, scan_max)
+    scanned = (small.withColumn(_LOG_BUCKET, log_buckets(small, rows=n_small)).groupBy(_LOG_BUCKET)
+               .applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA))
     if big is None:
         return scanned
-    return scanned.unionByName(_cut_fixpoint(big, scratch or fresh_dir(spark, "cut_fixpoint")))
+    return scanned.unionByName(_cut_fixpoint(big, scratch or fresh_dir(spark, "cut_verdicts")))
 
 
 def _cut_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_000) -> DataFrame:
@@ -339,8 +347,6 @@ def _cut_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_00
         again = usable & F.col("at_idx").between(F.col("_f"), F.col("_l"))
         nxt = ext.select(*staged.columns, "_b", again.alias("valid"), (again != F.col("valid")).alias("_changed"))
         step += 1
-        from pyspark.sql import Observation
-
         seen = Observation()
         nxt.observe(seen, F.count(F.when(F.col("_changed"), F.lit(1))).alias("n")).drop("_changed").write.parquet(f"{run}/round{step}")
         cur = cur.sparkSession.read.parquet(f"{run}/round{step}")
@@ -418,22 +424,12 @@ def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame,
     events = b.unionByName(c)
     start = bounds_of(events.select("log_id").distinct(), record_bounds)
     staged = events.join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    from sluice.session import fresh_dir
-
-    spark = cuts.sparkSession
-    work = scratch or fresh_dir(spark, "replay")
-    hot = events.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
-    hot = _checkpointed(hot, f"{work}/hot-{uuid.uuid4().hex[:8]}")
-    if hot.isEmpty():
-        small, big = staged, None
-    else:
-        small = join_side_table(staged, hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
-            F.col("_hot").isNull()).drop("_hot")
-        big = join_side_table(staged, hot, on="log_id", how="left_semi")
-    scanned = small.withColumn(_LOG_BUCKET, log_buckets(small)).groupBy(_LOG_BUCKET).applyInPandas(_replay_logs, REPLAY_SCHEMA)
+    small, big, n_small = _split_hot_logs(events, staged, scan_max)
+    scanned = (small.withColumn(_LOG_BUCKET, log_buckets(small, rows=n_small)).groupBy(_LOG_BUCKET)
+               .applyInPandas(_replay_logs, REPLAY_SCHEMA))
     if big is None:
         return scanned
-    return scanned.unionByName(_replay_fixpoint(big, work))
+    return scanned.unionByName(_replay_fixpoint(big, scratch or fresh_dir(cuts.sparkSession, "replay")))
 
 
 def _replay_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_000) -> DataFrame:
@@ -477,8 +473,6 @@ def _replay_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200
         nxt = ext.select(*[c for c in cur.columns if c != "valid"], again.alias("valid"),
                          (again != F.col("valid")).alias("_changed"))
         step += 1
-        from pyspark.sql import Observation
-
         seen = Observation()
         nxt.observe(seen, F.count(F.when(F.col("_changed"), F.lit(1))).alias("n")).drop("_changed").write.parquet(f"{run}/round{step}")
         cur = spark.read.parquet(f"{run}/round{step}")
