@@ -26,8 +26,8 @@ _LOCAL = "_run_local"
 _OFFSET = "_run_offset"
 
 
-def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 200_000) -> Column:
-    """A bucket number that never decreases along ``order_col``.
+def range_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = 200_000) -> tuple[Column, int]:
+    """A bucket number that never decreases along ``order_col``, and how many buckets there are.
 
     Cuts the value range of ``order_col`` into about ``count / rows_per_bucket``
     equal-width ranges.  Needs one small aggregate (min, max, count) over that
@@ -35,10 +35,15 @@ def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 200_000)
     """
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n:
-        return F.lit(0).cast("long")
+        return F.lit(0).cast("long"), 1
     buckets = max(1, -(-n // rows_per_bucket))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    return F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width)).cast("long")
+    return F.call_function("div", F.col(order_col) - F.lit(lo), F.lit(width)).cast("long"), buckets
+
+
+def range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = 200_000) -> Column:
+    """The bucket column of :func:`range_buckets`."""
+    return range_buckets(df, order_col, rows_per_bucket)[0]
 
 
 def running_total(

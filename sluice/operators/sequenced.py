@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.joins import join_side_table
-from sluice.operators.running import range_bucket, running_total
+from sluice.operators.running import range_bucket, range_buckets, running_total
 from sluice.session import fresh_dir, ship_package
 
 OK = "ok"
@@ -143,16 +143,19 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
     links = events.withColumn("next", F.first("cand", ignorenulls=True).over(later)).where(F.col("kind") == 0)
     run = f"{scratch}/chain-{uuid.uuid4().hex[:8]}"
     links = _checkpointed(links.select("log_id", "src", "next"), f"{run}/links")
-    bucket = range_bucket(nodes.select("batch_id"), "batch_id", batches_per_range)
+    bucket, n_ranges = range_buckets(nodes.select("batch_id"), "batch_id", batches_per_range)
     staged = _checkpointed(
         nodes.select("batch_id", "log_id", bucket.alias("range"))
         .join(links.where(F.col("src").isNotNull()).select(F.col("src").alias("batch_id"), "next"), "batch_id", "left"),
         f"{run}/staged")
-    exits = _checkpointed(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
-                          f"{run}/exits")
     heads = links.where(F.col("src").isNull() & F.col("next").isNotNull()).select(F.col("next").alias("m"))
-    jump = exits.where(F.col("exit").isNotNull()).select(F.col("batch_id").alias("x"), F.col("exit").alias("y"))
-    entries = _path_nodes(heads, jump, run)
+    if n_ranges == 1:
+        entries = heads  # one range: every path starts and ends inside it
+    else:
+        exits = _checkpointed(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
+                              f"{run}/exits")
+        jump = exits.where(F.col("exit").isNotNull()).select(F.col("batch_id").alias("x"), F.col("exit").alias("y"))
+        entries = _path_nodes(heads, jump, run)
     flagged = staged.join(entries.select(F.col("m").alias("batch_id"), F.lit(True).alias("entry")), "batch_id", "left")
     return _checkpointed(flagged.groupBy("range").applyInPandas(_range_path, "batch_id long"), f"{run}/accepted")
 
