@@ -44,6 +44,7 @@ def _model_appends(last, batches):
 
 @pytest.mark.parametrize("per_range", [3, 7, 100_000])
 def test_append_rules_long_chain(spark, tmp_path, per_range):
+    # Made-up batches for the test, with gaps, swaps and repeats on purpose.
     batches = []
     bid = 0
     last = 9

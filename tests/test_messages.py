@@ -89,6 +89,7 @@ def test_json_queries_match_python(spark, folder):
     assert filled == Counter({(m, a, v, v, v): n for (m, a, f, v, st), n in want_pairs.items() if st == "ok"})
 
 
+# Made-up payloads for the test, including deliberately malformed JSON.
 JSON_CASES = [
     ('{"string":"a","k":7,"x":1,"tag":"t"}', "ok", ("a", "7", "t")),
     ('{"string":"a","k":null,"tag":1.50}', "ok", ("a", "null", "1.5")),
