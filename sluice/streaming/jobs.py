@@ -25,6 +25,7 @@ from sluice.streaming.sinks import KeyedUpdateTable, print_sample, write_batch
 from sluice.streaming.state import BUCKET, STATE_SCHEMA, bucket_of, running_totals_fn
 
 CHECKPOINT_EVERY = {"processingTime": "10 seconds"}
+COMPACT_EVERY = 50  # micro-batches between snapshots of a key table
 STATE_BUCKETS = 256
 
 
@@ -45,10 +46,16 @@ def word_count(lines: DataFrame, table: KeyedUpdateTable, checkpoint: str, trigg
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
+        _maybe_compact(table, batch, batch_id)
 
     return _start(counts, sink, checkpoint, trigger, mode="update")
 
 
+def _maybe_compact(table: KeyedUpdateTable, batch: DataFrame, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    if batch_id % every == every - 1:
+        table.compact(batch.sparkSession, batch_id)
+
+
 def stamp_ingestion(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stamp each line with the micro-batch's time; a replayed batch keeps its time."""
     stamped = lines.select("line_id", F.current_timestamp().alias("ingest_ts"))
@@ -131,7 +138,11 @@ def _batch_latest(batch: DataFrame) -> DataFrame:
 
 def latest_value_merge(rows: DataFrame, table: KeyedUpdateTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each micro-batch's latest value per key; an older seq never wins."""
-    return _start(rows, lambda b, i: table.upsert(_batch_latest(b), i), checkpoint, trigger)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_batch_latest(batch), batch_id)
+        _maybe_compact(table, batch, batch_id)
+
+    return _start(rows, sink, checkpoint, trigger)
 
 
 def keyed_latest_value(rows: DataFrame, out: str, table: KeyedUpdateTable, checkpoint: str,
@@ -141,6 +152,7 @@ def keyed_latest_value(rows: DataFrame, out: str, table: KeyedUpdateTable, check
         batch.persist()
         path = write_batch(batch.select("seq", "key", "value", "event_ms"), out, batch_id)
         table.upsert(_batch_latest(batch), batch_id)
+        _maybe_compact(table, batch, batch_id)
         print_sample(batch.sparkSession.read.parquet(path), f"readings, batch {batch_id}")
         batch.unpersist()
 
@@ -288,5 +300,6 @@ def log_append(batches: DataFrame, log_dir: str, report_dir: str, bounds: KeyedU
         write_batch(seqops.appended_rows(rows, accepted), log_dir, batch_id)
         moved = spark.read.parquet(f"{report_dir}/batch_id={batch_id}").groupBy("log_id").agg(F.max("last_after").alias("last_idx"))
         bounds.upsert(moved, batch_id)
+        _maybe_compact(bounds, batch, batch_id)
 
     return _start(batches, sink, checkpoint, trigger)

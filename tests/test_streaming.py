@@ -171,3 +171,21 @@ def test_stamp_ingestion_time(spark, sf001):
     for r in rows:
         ts = r.ingest_ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.ingest_ts.tzinfo else r.ingest_ts
         assert start - dt.timedelta(seconds=1) <= ts <= end + dt.timedelta(seconds=1)
+
+
+def test_key_table_snapshots_keep_the_view(spark, tmp_path):
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()),
+                           T.StructField("value", T.LongType())])
+    table = jobs.latest_table(str(tmp_path / "t"))
+    table.create(spark)
+    updates = [[("a", 1, 10), ("b", 2, 20)], [("a", 3, None)], [("c", 4, 40), ("b", 1, 99)], [("a", 5, 50)]]
+    views = []
+    for i, rows in enumerate(updates):
+        table.upsert(spark.createDataFrame(rows, schema), i)
+        views.append(rows_of_spark(table.current(spark)))
+    table.compact(spark, 1)
+    table.compact(spark, 1)  # a replayed compaction rewrites the same snapshot
+    table.compact(spark, 2)
+    for i in range(len(updates)):
+        assert rows_of_spark(table.current(spark, before=i + 1)) == views[i]
+    assert rows_of_spark(table.current(spark)) == Counter({("a", 5, 50): 1, ("b", 2, 20): 1, ("c", 4, 40): 1})
