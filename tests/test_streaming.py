@@ -131,7 +131,9 @@ def test_throttled_ingest_caps_batches(spark, sf001, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_message_jobs_match_batch_decoding(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_message_jobs_match_batch_decoding(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     ints = msgplans.decode_int_messages(spark, sf001)
     relay = streams.int_topic_relay_job(spark, sf001)
     want = ints.where("status = 'ok'").select("msg_id", "delivery_attempt", "value")
@@ -148,7 +150,9 @@ def test_message_jobs_match_batch_decoding(spark, sf001):
     assert rows_of_spark(streams.json_messages_to_table_job(spark, sf001)) == rows_of_spark(recs.select("string", "k", "tag"))
 
 
-def test_json_pairs_to_one_column_table(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_json_pairs_to_one_column_table(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     from tests import jsonref
     import duckdb
     msgs = duckdb.connect().sql(f"SELECT payload FROM read_parquet('{sf001}/messages.parquet') WHERE topic = 'record-json'").fetchall()
