@@ -214,7 +214,9 @@ FROM ({LOWERCASE_TOKENS_SQL})
 """
 
 HOURLY_WORD_COUNT_SQL = f"""
-WITH t AS ({_LOWER_TOKENS_SQL}), w AS (SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS window_start, unnest(toks) AS word FROM t)
+WITH t AS ({_LOWER_TOKENS_SQL}),
+     w AS (SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', received_at))) AS window_start,
+                  unnest(toks) AS word FROM t)
 SELECT window_start, word, count(*)::BIGINT AS count FROM w GROUP BY window_start, word
 """
 
