@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -162,3 +163,54 @@ def test_append_chain_matches_list_model(spark, tmp_path_factory, initial_last,
     accepted = ops.accepted_batches(summaries, start, str(tmp_path_factory.mktemp("chain")), batches_per_range=per_range)
     got = {r.batch_id for r in accepted.collect()}
     assert got == {bid for (_, bid), ok in verdicts.items() if ok}
+
+
+# ---------------------------------------------------------------- tokenizers and JSON fields
+
+_WORD = re.compile(r"[A-Za-z0-9_]+")
+_LEADING = re.compile(r"^[^A-Za-z0-9_]+[A-Za-z0-9_]")
+_TEXT = st.text(alphabet=st.sampled_from(list("aZ09_ -.,'\t\n\u00e9\u00fc\u00df") + ["\u0130", "\u212a", "\uff21", "\ufb01", "\U0001F600", "\u0307", "\u00a0"]), max_size=30)
+
+
+def _raw(t: str) -> list[str]:
+    words = _WORD.findall(t)
+    return [""] + words if t == "" or _LEADING.match(t) else words
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.one_of(st.none(), _TEXT), min_size=1, max_size=80))
+def test_tokenizers_match_python(spark, texts):
+    from sluice.functions import text as tx
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = df.select("i", tx.lower_words("t").alias("w"), tx.raw_tokens("t").alias("r"),
+                    tx.lower_raw_tokens("t").alias("lr")).orderBy("i").collect()
+    for r, t in zip(got, texts):
+        if t is None:
+            assert r.w is None and r.r is None
+            continue
+        assert r.w == _WORD.findall(t.lower())
+        assert r.r == _raw(t)
+        assert r.lr == _raw(t.lower())
+
+
+_JSON_SCALAR = st.one_of(st.none(), st.booleans(), st.integers(-(10 ** 20), 10 ** 20), st.text(max_size=6),
+                         st.sampled_from([1.5, -0.25, 1000.0, 0.001, 12.75, -3.0]))
+_JSON_VALUE = st.recursive(_JSON_SCALAR, lambda c: st.one_of(st.lists(c, max_size=3),
+                                                             st.dictionaries(st.text(max_size=3), c, max_size=3)),
+                           max_leaves=5)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["string", "k", "tag", "x", "String"]), _JSON_VALUE, max_size=5),
+                min_size=1, max_size=40))
+def test_json_fields_match_python(spark, objects):
+    from tests import jsonref
+    fields = ["string", "k", "tag"]
+    payloads = [json.dumps(o, ensure_ascii=False) for o in objects]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i long, p string")
+    got = df.select("i", cx.json_fields("p", fields).alias("r")).orderBy("i").collect()
+    for r, p in zip(got, payloads):
+        status, texts = jsonref.parse(p.encode(), fields)
+        assert r.r.status == status, p
+        if status == "ok":
+            assert (r.r.string, r.r.k, r.r.tag) == (texts["string"], texts["k"], texts["tag"]), p

@@ -44,7 +44,9 @@ def _run_in_two_parts(spark, staged, feed, schema, start_job):
     return len(first) + len(q.recentProgress)
 
 
-def test_word_count_streaming_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_word_count_streaming_restart(spark, folder, tmp_path):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lines = read_table(spark, sf001, "text_lines")
     staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
     table = jobs.KeyedUpdateTable(str(tmp_path / "counts"), ["word"], [], "count",
@@ -56,7 +58,9 @@ def test_word_count_streaming_restart(spark, sf001, tmp_path):
     assert rows_of_spark(table.current(spark)) == rows_of_spark(textplans.word_count_job(spark, sf001))
 
 
-def test_routed_running_count_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_routed_running_count_restart(spark, folder, tmp_path):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lines = read_table(spark, sf001, "text_lines")
     staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
     out = str(tmp_path / "out")
