@@ -122,6 +122,28 @@ def tokens_per_line(lines: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lateness(lines: DataFrame, rows_per_bucket: int = 200_000) -> DataFrame:
+    """Per UTC hour of arrival: lines, late lines and the largest lateness in seconds.
+
+    A line is late when a line with a higher ``line_id`` arrived before it; its
+    lateness is the gap to the earliest such arrival.  That earliest arrival is
+    a running minimum over descending ``line_id``: the whole table is one key,
+    so it runs as a bucketed running minimum (no window over all rows in one
+    task).
+    """
+    micros = F.unix_micros("received_at")
+    staged = lines.select("line_id", "received_at", (-F.col("line_id")).alias("_neg_id"), micros.alias("_us"),
+                          F.lit(0).alias("_all"))
+    bucket = range_bucket(staged.select("_neg_id"), "_neg_id", rows_per_bucket)
+    ahead = running_total(staged, keys=["_all"], order=["_neg_id"], bucket=bucket, value=F.col("_us"),
+                          out="_first_later", how="min", inclusive=False)
+    late_us = F.col("_us") - F.col("_first_later")
+    return (ahead.groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(late_us > 0, F.lit(1))).alias("late_lines"),
+                 F.coalesce(F.max(F.when(late_us > 0, late_us)) / F.lit(1_000_000.0), F.lit(0.0)).alias("max_late_s")))
+
+
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct lower-case words; sketches merge map-side."""
     toks = lines.select(F.explode(tx.lower_words("text")).alias("word"))

@@ -136,6 +136,11 @@ def text_message_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_counts(ops.lowercase_tokens(texts))
 
 
+def arrival_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of arrival: lines, lines that arrived after a later line, and the worst delay."""
+    return ops.arrival_lateness(_lines(spark, tables_dir))
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words."""
     return ops.approx_distinct_words(_lines(spark, tables_dir))
@@ -247,3 +252,14 @@ SELECT l.line_id, coalesce(len(regexp_extract_all(lower(replace(l.text, '\u0130'
        coalesce(len(r.toks), 0)::BIGINT AS n_raw
 FROM text_lines l JOIN ({_RAW_TOKENS_SQL}) r USING (line_id)
 """
+
+ARRIVAL_LATENESS_SQL = """
+WITH l AS (SELECT line_id, received_at, epoch_us(received_at) AS us,
+                  min(epoch_us(received_at)) OVER (ORDER BY line_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS first_later
+           FROM text_lines)
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', received_at))) AS hour_start,
+       count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE us - first_later > 0)::BIGINT AS late_lines,
+       coalesce(max(us - first_later) FILTER (WHERE us - first_later > 0) / 1000000.0, 0.0)::DOUBLE AS max_late_s
+FROM l GROUP BY 1
+"""

@@ -23,6 +23,7 @@ SQL_CHECKED = [
     ("word_count_per_document", plans.word_count_per_document, plans.WORD_COUNT_PER_DOCUMENT_SQL),
     ("word_document_frequency", plans.word_document_frequency, plans.WORD_DOCUMENT_FREQUENCY_SQL),
     ("word_count_per_source", plans.word_count_per_source, plans.WORD_COUNT_PER_SOURCE_SQL),
+    ("arrival_lateness", plans.arrival_lateness, plans.ARRIVAL_LATENESS_SQL),
     ("top_words", plans.top_words, plans.TOP_WORDS_SQL),
     ("tokens_per_line", plans.tokens_per_line, plans.TOKENS_PER_LINE_SQL),
 ]
@@ -120,3 +121,22 @@ def test_text_message_word_count(spark, sf001):
         want.update(re.findall(r"[A-Za-z0-9_]+", bytes(p).decode("utf-8", "replace").lower()))
     got = {r.word: r["count"] for r in plans.text_message_word_count(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_arrival_lateness_many_buckets(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up arrivals for the test: every fifth line arrives two hours behind.
+    rows = [(i, base + dt.timedelta(minutes=i) + (dt.timedelta(hours=2) if i % 5 == 0 else dt.timedelta(0)))
+            for i in range(1, 300)]
+    df = spark.createDataFrame(rows, "line_id long, received_at timestamp")
+    got = {r.hour_start.astimezone(dt.timezone.utc): (r.lines, r.late_lines, r.max_late_s)
+           for r in ops.arrival_lateness(df, rows_per_bucket=7).collect()}
+    want = {}
+    for i, t in rows:
+        later = [u for j, u in rows if j > i]
+        late = (t - min(later)).total_seconds() if later and min(later) < t else 0.0
+        h = t.replace(minute=0, second=0, microsecond=0)
+        n, k, m = want.get(h, (0, 0, 0.0))
+        want[h] = (n + 1, k + (late > 0), max(m, late))
+    assert got == want
