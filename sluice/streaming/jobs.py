@@ -264,7 +264,7 @@ def throttled_ingest(messages: DataFrame, out: str, sizes: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = write_batch(batch, out, batch_id)
         written = batch.sparkSession.read.parquet(path)
-        written.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{sizes}/batch_id={batch_id}")
+        write_batch(written.agg(F.count(F.lit(1)).alias("rows")), sizes, batch_id)
 
     return _start(cols, sink, checkpoint, trigger)
 

@@ -1,9 +1,10 @@
-"""Idempotent micro-batch sinks and a merge-on-read keyed table."""
+"""Exactly-once micro-batch sinks and a merge-on-read keyed table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,10 +13,30 @@ BATCH = "batch_id"
 SNAPSHOT = "upto"
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into ``folder`` completed: the job commit leaves a ``_SUCCESS`` marker."""
+    try:
+        spark.read.format("binaryFile").load(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` into ``folder`` unless an earlier attempt already committed it.
+
+    Nothing is deleted: the file committer makes files visible only when a
+    write commits, so a failed attempt leaves nothing readers see, and a
+    committed one is kept as it is.
+    """
+    if not is_committed(df.sparkSession, folder):
+        df.write.mode("append").parquet(folder)
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
-    """Write one micro-batch's rows to ``folder/batch_id=<n>``, replacing a previous attempt."""
+    """Write one micro-batch's rows to ``folder/batch_id=<n>`` exactly once, also on a replay."""
     path = f"{folder}/{BATCH}={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    write_once(df, path)
     return path
 
 
@@ -36,8 +57,8 @@ class KeyedUpdateTable:
     Each micro-batch appends its rows (one per key it touched) under its own
     ``batch_id`` folder.  The current table holds, per key, the row with the
     greatest ``order`` column (for example ``seq``, or a count that only
-    grows), so an older row never overwrites a newer one and a replayed
-    micro-batch rewrites only its own folder.  Reading is one partial
+    grows), so an older row never wins over a newer one, and a replayed
+    micro-batch finds its folder already written.  Reading is one partial
     aggregate over the newest snapshot and the updates after it;
     :meth:`compact` writes such a snapshot, so reads stop growing with the
     number of micro-batches.
@@ -66,11 +87,11 @@ class KeyedUpdateTable:
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the table as of micro-batch ``upto`` (inclusive) as a snapshot.
 
-        Rewriting the same snapshot on a replay is harmless; older snapshots
-        and updates stay where they are.
+        A replay finds the snapshot already written and keeps it; older
+        snapshots and updates stay where they are.
         """
         view = self._view(spark, snapshots_before=upto, updates_before=upto + 1)
-        view.write.mode("overwrite").parquet(f"{self.snapshots}/{SNAPSHOT}={upto}")
+        write_once(view, f"{self.snapshots}/{SNAPSHOT}={upto}")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows.select(*self.schema.fieldNames()), self.folder, batch_id)

@@ -197,3 +197,16 @@ def test_key_table_snapshots_keep_the_view(spark, tmp_path):
     for i in range(len(updates)):
         assert rows_of_spark(table.current(spark, before=i + 1)) == views[i]
     assert rows_of_spark(table.current(spark)) == Counter({("a", 5, 50): 1, ("b", 2, 20): 1, ("c", 4, 40): 1})
+
+
+def test_replayed_micro_batch_is_written_once(spark, tmp_path):
+    from sluice.streaming.sinks import is_committed, write_batch
+    folder = str(tmp_path / "sink")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    assert not is_committed(spark, f"{folder}/batch_id=7")
+    write_batch(rows, folder, 7)
+    assert is_committed(spark, f"{folder}/batch_id=7")
+    write_batch(rows, folder, 7)  # the same micro-batch again, as after a restart
+    write_batch(rows.limit(1), folder, 8)
+    got = read_batches(spark, folder, T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())]))
+    assert rows_of_spark(got) == Counter({(1, "a"): 2, (2, "b"): 1})
