@@ -59,6 +59,15 @@ def word_count_streaming(spark: SparkSession, tables_dir: str, work: str | None
     return table.current(spark)
 
 
+def hourly_word_count_streaming(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Word counts per hour of arrival, kept current while lines stream in (late lines included)."""
+    work = work or fresh_dir(spark, "hourly_word_count_streaming")
+    table = jobs.hourly_table(f"{work}/counts")
+    table.create(spark)
+    _wait(jobs.hourly_word_count(_lines(spark, tables_dir), table, f"{work}/checkpoint", trigger=DRAIN))
+    return table.current(spark)
+
+
 def stamp_ingestion_time(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Every line with the time the job took it in."""
     work = work or fresh_dir(spark, "stamp_ingestion_time")

@@ -56,6 +56,36 @@ def _maybe_compact(table: KeyedUpdateTable, batch: DataFrame, batch_id: int, eve
         table.compact(batch.sparkSession, batch_id)
 
 
+HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
+                              T.StructField("count", T.LongType())])
+
+
+def hourly_table(folder: str) -> KeyedUpdateTable:
+    """Counts per (hour, word); a count only grows, so the largest is the newest."""
+    return KeyedUpdateTable(folder, ["window_start", "word"], [], "count", HOURLY_SCHEMA)
+
+
+def hourly_word_count(lines: DataFrame, table: KeyedUpdateTable, checkpoint: str, lateness: str = "1 day",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Word counts per UTC hour of arrival, kept current as lines stream in.
+
+    A tumbling one-hour window on ``received_at`` with a watermark of
+    ``lateness``: lines arriving out of order within it still count in their own
+    hour, and hours older than the watermark leave the state store.  Each
+    micro-batch upserts the (hour, word) counts it changed.
+    """
+    toks = (lines.withWatermark("received_at", lateness)
+            .select(F.window("received_at", "1 hour").alias("w"), F.explode(tx.lower_words("text")).alias("word")))
+    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
+        F.col("w.start").alias("window_start"), "word", "count")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
+        _maybe_compact(table, batch, batch_id)
+
+    return _start(counts, sink, checkpoint, trigger, mode="update")
+
+
 def stamp_ingestion(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stamp each line with the micro-batch's time; a replayed batch keeps its time."""
     stamped = lines.select("line_id", F.current_timestamp().alias("ingest_ts"))

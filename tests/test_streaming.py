@@ -210,3 +210,16 @@ def test_replayed_micro_batch_is_written_once(spark, tmp_path):
     write_batch(rows.limit(1), folder, 8)
     got = read_batches(spark, folder, T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())]))
     assert rows_of_spark(got) == Counter({(1, "a"): 2, (2, "b"): 1})
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_word_count_streaming_restart(spark, folder, tmp_path):
+    """Lines streamed in line_id order (arrival times out of order) give the batch hourly counts."""
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    lines = read_table(spark, d, "text_lines")
+    staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
+    table = jobs.hourly_table(str(tmp_path / "counts"))
+    table.create(spark)
+    _run_in_two_parts(spark, staged, str(tmp_path / "feed"), TEXT_LINES,
+                      lambda s: jobs.hourly_word_count(s, table, str(tmp_path / "ck"), trigger=DRAIN))
+    assert rows_of_spark(table.current(spark)) == rows_of_duck(duck(d), textplans.HOURLY_WORD_COUNT_SQL)
