@@ -114,11 +114,15 @@ def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def tokens_per_line(lines: DataFrame) -> DataFrame:
-    """Token counts per line without exploding: sizes of the two token arrays."""
+    """Token counts per line without exploding: sizes of the two token arrays.
+
+    NULL text counts 0 whatever the session's setting for the size of NULL.
+    """
+    absent = F.col("text").isNull()
     return lines.select(
         "line_id",
-        F.coalesce(F.size(tx.lower_words("text")), F.lit(0)).cast("long").alias("n_tokens"),
-        F.coalesce(F.size(tx.raw_tokens("text")), F.lit(0)).cast("long").alias("n_raw"),
+        F.when(absent, F.lit(0)).otherwise(F.size(tx.lower_words("text"))).cast("long").alias("n_tokens"),
+        F.when(absent, F.lit(0)).otherwise(F.size(tx.raw_tokens("text"))).cast("long").alias("n_raw"),
     )
 
 

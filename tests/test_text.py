@@ -140,3 +140,15 @@ def test_arrival_lateness_many_buckets(spark):
         n, k, m = want.get(h, (0, 0, 0.0))
         want[h] = (n + 1, k + (late > 0), max(m, late))
     assert got == want
+
+
+def test_queries_hold_without_ansi_mode(spark, odd):
+    """The same answers when the session runs with ANSI mode off (legacy size of NULL is -1)."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for query, sql in [(plans.tokens_per_line, plans.TOKENS_PER_LINE_SQL), (plans.raw_tokens, plans.RAW_TOKENS_SQL),
+                           (plans.route_summary, plans.ROUTE_SUMMARY_SQL)]:
+            assert_same_rows(query(spark, odd), duck(odd), sql)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
