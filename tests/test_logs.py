@@ -124,3 +124,63 @@ def test_replay_fixpoint_equals_scan(spark, folder, tmp_path):
     forced = ops.replay_events(summaries, times, cuts, ops.bounds(records), scratch=str(tmp_path), scan_max=0)
     assert rows_of_spark(forced) == rows_of_spark(scanned)
     assert_same_rows(ops.replay_records(records, batches, forced), duck(d), plans.LOG_OP_REPLAY_SQL)
+
+
+def test_log_lifecycle(spark):
+    """The life of one log: appends with out-of-order tries, retention, rollback and re-appends."""
+    from pyspark.sql import functions as F
+    events, batches, cuts = [], [], []
+    t = 0
+
+    def append(indexes, ok):
+        nonlocal t
+        t += 1
+        batches.extend((t, "L", p, i, f"data-{i}".encode(), t) for p, i in enumerate(indexes, start=1))
+        events.append(("batch", t, ok))
+
+    def cut(side, at, ok, bounds):
+        nonlocal t
+        t += 1
+        cuts.append((t, "L", side, at, t))
+        events.append(("cut", t, ok, bounds))
+
+    for i in range(1, 101):
+        if i > 1:
+            append([i - 1], False)          # the previous index again: out of order
+        append([i], True)
+    append(list(range(101, 151)), True)
+    append([1, 2, 3], False)
+    for start in range(151, 251, 10):
+        append(list(range(start, start + 10)), True)
+    append([251], True)
+    cut("front", 0, False, (1, 251))
+    cut("front", 252, False, (1, 251))
+    cut("front", 1, True, (1, 251))
+    cut("front", 81, True, (81, 251))
+    append([252], True)
+    cut("back", 0, False, (81, 252))
+    cut("back", 80, False, (81, 252))
+    cut("back", 252, True, (81, 252))
+    cut("back", 172, True, (81, 172))
+    cut("front", 172, True, (172, 172))
+    append([173], True)
+    cut("back", 172, True, (172, 172))
+    append([173], True)
+
+    bdf = spark.createDataFrame(batches, "batch_id long, log_id string, batch_pos int, idx long, data binary, t long")
+    bdf = bdf.withColumn("submitted_at", F.timestamp_seconds("t")).drop("t")
+    cdf = spark.createDataFrame(cuts, "cut_id long, log_id string, side string, at_idx long, t long")
+    cdf = cdf.withColumn("requested_at", F.timestamp_seconds("t")).drop("t")
+    empty = spark.createDataFrame([], "log_id string, idx long, data binary")
+    summaries = ops.batch_summaries(bdf)
+    times = bdf.groupBy("batch_id").agg(F.min("submitted_at").alias("submitted_at"))
+    replayed = {(r.kind, r.id): r for r in ops.replay_events(summaries, times, cdf, ops.bounds(empty)).collect()}
+    for ev in events:
+        row = replayed[(ev[0], ev[1])]
+        assert (row.status == "ok") == ev[2], ev
+        if ev[0] == "cut":
+            assert (row.first_after, row.last_after) == ev[3], ev
+    final = ops.replay_records(empty, bdf, ops.replay_events(summaries, times, cdf, ops.bounds(empty)))
+    assert sorted((r.idx, bytes(r.data)) for r in final.collect()) == [(172, b"data-172"), (173, b"data-173")]
+    lookups = spark.createDataFrame([(1, "L", 0), (2, "L", 173), (3, "L", 174), (4, "M", 1)], "lookup_id long, log_id string, idx long")
+    assert {r.lookup_id: r.found for r in ops.bulk_read(lookups, final).collect()} == {1: False, 2: True, 3: False, 4: False}

@@ -152,3 +152,21 @@ def test_latency_profile(spark, folder):
         assert (r.deliveries, r.redelivered) == (n, red)
         assert abs(r.min_delay_s - lo) < 1e-6 and abs(r.max_delay_s - hi) < 1e-6
         assert lo <= r.p50_delay_s <= hi and lo <= r.p99_delay_s <= hi
+
+
+def test_pairs_for_a_two_field_destination(spark):
+    # Made-up payloads for the test, one of them malformed on purpose.
+    payloads = ['{"string":"a","k":7,"x":1}', '{"string":"a","k":null}', '{"string":"a","k":[1]}',
+                '{"string":"a","k":"[1]"}', '{bad', '{"k":7}', '5', '']
+    df = spark.createDataFrame([(i, 1, p.encode()) for i, p in enumerate(payloads)], "msg_id long, delivery_attempt int, payload binary")
+    from sluice.operators import messages as ops
+    records = {r.msg_id: (r.string, r.k, r.status) for r in ops.json_records(df, ["string", "k"]).collect()}
+    assert records == {0: ("a", "7", "ok"), 1: ("a", "null", "ok"), 2: ("a", "", "ok"), 3: ("a", "[1]", "ok"),
+                       4: ("test", None, "fallback"), 5: (None, None, "rejected"), 6: (None, None, "rejected"),
+                       7: (None, None, "rejected")}
+    pairs = ops.json_pairs(df, ["string", "k"])
+    got = {r.msg_id: (r.field, r.value, r.status) for r in pairs.collect()}
+    assert got == {0: ("k", "7", "ok"), 1: ("k", "null", "ok"), 2: ("k", "", "ok"), 3: ("k", "[1]", "ok"),
+                   4: (None, None, "error"), 5: (None, None, "error"), 6: (None, None, "error"), 7: (None, None, "error")}
+    filled = {r.msg_id: (r.string, r.k) for r in ops.fill_from_pair(pairs.where("status = 'ok'"), ["string", "k"], keep=["msg_id"]).collect()}
+    assert filled == {0: ("7", "7"), 1: ("null", "null"), 2: ("", ""), 3: ("[1]", "[1]")}

@@ -223,3 +223,18 @@ def test_hourly_word_count_streaming_restart(spark, folder, tmp_path):
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), TEXT_LINES,
                       lambda s: jobs.hourly_word_count(s, table, str(tmp_path / "ck"), trigger=DRAIN))
     assert rows_of_spark(table.current(spark)) == rows_of_duck(duck(d), textplans.HOURLY_WORD_COUNT_SQL)
+
+
+def test_latest_value_state_survives_a_restart(spark, tmp_path):
+    rows = [(1, "a", 30, 0), (2, "b", 20, 0), (3, "a", 10, 0)]
+    df = spark.createDataFrame(rows, KEY_UPDATES)
+    staged = stage_in_order(df, "seq", str(tmp_path / "staged"), 3)
+    table = jobs.latest_table(str(tmp_path / "latest"))
+    table.create(spark)
+    out = str(tmp_path / "out")
+    release(staged, str(tmp_path / "feed"), 2)
+    jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN).awaitTermination()
+    release(staged, str(tmp_path / "feed"), 3)
+    jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN).awaitTermination()
+    assert sorted((r.key, r.value) for r in table.current(spark).collect()) == [("a", 10), ("b", 20)]
+    assert sorted(tuple(r) for r in read_batches(spark, out, KEY_UPDATES).collect()) == rows
