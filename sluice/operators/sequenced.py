@@ -10,7 +10,14 @@ Append verdicts depend on every earlier verdict of the same log.  They are
 computed without gathering a log into one task: every consistent batch is a
 node pointing at the first later batch of its log that starts where it ends,
 and the accepted batches are exactly the path from the log's head.  That path
-is found by pointer doubling, one join per doubling step.
+is walked inside bounded batch-id ranges and stitched across ranges by
+pointer doubling, one join per doubling step.
+
+Truncation verdicts, and replays that mix appends with cuts, likewise depend
+on every earlier event of the log.  Logs of ordinary length are scanned in
+order in pandas, many logs to a call; logs with more events than a limit are
+solved by a parallel fixed-point iteration over bucketed running extrema.
+Only per-batch and per-cut summaries take part; records are filtered by joins.
 """
 
 from __future__ import annotations
@@ -81,6 +88,37 @@ def bulk_read(lookups: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("lookup_id", "log_id", "idx", F.coalesce("_hit", F.lit(False)).alias("found"), "data")
 
 
+def range_read(ranges: DataFrame, records: DataFrame, block: int = 4096) -> tuple[DataFrame, DataFrame]:
+    """Records inside requested ranges, and a per-range report.
+
+    ``ranges`` holds ``range_id, log_id, from_idx, to_idx`` (inclusive).  The
+    join is an equi-join on ``(log_id, block)``, where a block is ``block``
+    consecutive indexes; each range is expanded into the blocks it spans, so a
+    long range or a large log becomes many small join keys instead of one hot
+    one.  Returns ``(rows, report)``: ``range_id, log_id, idx, data`` for every
+    record found, and ``range_id, log_id, from_idx, to_idx, found, missing`` per
+    range (an empty or reversed range, or one with a NULL bound, asks for
+    nothing; index 0 and below are never records).
+    """
+    blk = F.lit(block)
+    lo = F.greatest(F.col("from_idx"), F.lit(1))
+    asks = F.col("from_idx").isNotNull() & F.col("to_idx").isNotNull() & (F.col("to_idx") >= lo)
+    wanted = ranges.where(asks)
+    spans = wanted.select("range_id", "log_id", "from_idx", "to_idx",
+                          F.explode(F.sequence(F.call_function("div", lo, blk), F.call_function("div", F.col("to_idx"), blk)))
+                          .alias("_blk"))
+    keyed = records.select("log_id", "idx", "data", F.call_function("div", F.col("idx"), blk).alias("_blk"))
+    rows = (spans.join(keyed, ["log_id", "_blk"])
+            .where(F.col("idx").between(F.col("from_idx"), F.col("to_idx")))
+            .select("range_id", "log_id", "idx", "data"))
+    found = rows.groupBy("range_id").agg(F.count(F.lit(1)).alias("found"))
+    size = F.when(asks, F.col("to_idx") - lo + 1).otherwise(F.lit(0))
+    report = (ranges.join(found, "range_id", "left")
+              .select("range_id", "log_id", "from_idx", "to_idx", F.coalesce("found", F.lit(0)).alias("found"),
+                      (F.coalesce(size, F.lit(0)) - F.coalesce("found", F.lit(0))).alias("missing")))
+    return rows, report
+
+
 # ---------------------------------------------------------------- appends
 
 def batch_summaries(batches: DataFrame) -> DataFrame:

@@ -184,3 +184,25 @@ def test_log_lifecycle(spark):
     assert sorted((r.idx, bytes(r.data)) for r in final.collect()) == [(172, b"data-172"), (173, b"data-173")]
     lookups = spark.createDataFrame([(1, "L", 0), (2, "L", 173), (3, "L", 174), (4, "M", 1)], "lookup_id long, log_id string, idx long")
     assert {r.lookup_id: r.found for r in ops.bulk_read(lookups, final).collect()} == {1: False, 2: True, 3: False, 4: False}
+
+
+def test_range_read_against_brute_force(spark):
+    records = [("L", i, f"d{i}".encode()) for i in list(range(5, 60)) + list(range(70, 90))] + [("M", 1, b"m1")]
+    rdf = spark.createDataFrame(records, "log_id string, idx long, data binary")
+    ranges = [(1, "L", 1, 10), (2, "L", 50, 75), (3, "L", 80, 200), (4, "L", 30, 20), (5, "M", 1, 1),
+              (6, "X", 1, 5), (7, "L", None, 9), (8, "L", 0, 6), (9, "L", 10, 10)]
+    qdf = spark.createDataFrame(ranges, "range_id long, log_id string, from_idx long, to_idx long")
+    rows, report = ops.range_read(qdf, rdf, block=7)
+    have = {(l, i): d for l, i, d in records}
+    want_rows, want_report = set(), {}
+    for rid, log, a, b in ranges:
+        n_found = 0
+        if a is not None and b is not None:
+            for i in range(max(a, 1), b + 1):
+                if (log, i) in have:
+                    want_rows.add((rid, log, i, have[(log, i)]))
+                    n_found += 1
+        size = max(0, b - max(a, 1) + 1) if a is not None and b is not None else 0
+        want_report[rid] = (n_found, size - n_found)
+    assert {(r.range_id, r.log_id, r.idx, bytes(r.data)) for r in rows.collect()} == want_rows
+    assert {r.range_id: (r.found, r.missing) for r in report.collect()} == want_report
