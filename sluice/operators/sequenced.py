@@ -182,14 +182,13 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
     run = f"{scratch}/chain-{uuid.uuid4().hex[:8]}"
     links = _checkpointed(links.select("log_id", "src", "next"), f"{run}/links")
     bucket, n_ranges = range_buckets(nodes.select("batch_id"), "batch_id", batches_per_range)
-    staged = _checkpointed(
-        nodes.select("batch_id", "log_id", bucket.alias("range"))
-        .join(links.where(F.col("src").isNotNull()).select(F.col("src").alias("batch_id"), "next"), "batch_id", "left"),
-        f"{run}/staged")
+    staged = (nodes.select("batch_id", "log_id", bucket.alias("range"))
+              .join(links.where(F.col("src").isNotNull()).select(F.col("src").alias("batch_id"), "next"), "batch_id", "left"))
     heads = links.where(F.col("src").isNull() & F.col("next").isNotNull()).select(F.col("next").alias("m"))
     if n_ranges == 1:
         entries = heads  # one range: every path starts and ends inside it
     else:
+        staged = _checkpointed(staged, f"{run}/staged")  # read twice below
         exits = _checkpointed(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
                               f"{run}/exits")
         jump = exits.where(F.col("exit").isNotNull()).select(F.col("batch_id").alias("x"), F.col("exit").alias("y"))
