@@ -82,6 +82,20 @@ def log_bulk_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.bulk_read(_t(spark, tables_dir, "log_lookups"), _records(spark, tables_dir))
 
 
+def log_context_read(spark: SparkSession, tables_dir: str, radius: int = 5) -> DataFrame:
+    """For every point read, the records within ``radius`` indexes of it (a read with context).
+
+    Each lookup becomes the range ``[idx - radius, idx + radius]`` of its log,
+    answered by the block-keyed range join; lookups without an index ask for
+    nothing.
+    """
+    lookups = _t(spark, tables_dir, "log_lookups")
+    ranges = lookups.select(F.col("lookup_id").alias("range_id"), "log_id",
+                            (F.col("idx") - radius).alias("from_idx"), (F.col("idx") + radius).alias("to_idx"))
+    rows, _ = ops.range_read(ranges, _records(spark, tables_dir))
+    return rows.select(F.col("range_id").alias("lookup_id"), "log_id", "idx", "data")
+
+
 def log_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, records, bounds, missing indexes and repeated rows per log."""
     return ops.gap_audit(_t(spark, tables_dir, "log_entries"))
@@ -223,3 +237,8 @@ WITH RECURSIVE b AS (SELECT batch_id, min(log_id) AS log_id, count(*) AS n_rows,
 SELECT latest.log_id, latest.idx, latest.data FROM latest LEFT JOIN fin USING (log_id)
 WHERE fin.f IS NULL OR latest.idx BETWEEN fin.f AND fin.l
 """
+
+LOG_CONTEXT_READ_SQL = f"""
+SELECT q.lookup_id, q.log_id, r.idx, r.data
+FROM log_lookups q JOIN ({_RECORDS_SQL}) r ON r.log_id = q.log_id AND r.idx BETWEEN q.idx - 5 AND q.idx + 5
+"""

@@ -20,6 +20,7 @@ SQL_CHECKED = [
     ("log_bulk_read_job", plans.log_bulk_read_job, plans.LOG_BULK_READ_SQL),
     ("log_gap_audit", plans.log_gap_audit, plans.LOG_GAP_AUDIT_SQL),
     ("log_op_replay", plans.log_op_replay, plans.LOG_OP_REPLAY_SQL),
+    ("log_context_read", plans.log_context_read, plans.LOG_CONTEXT_READ_SQL),
 ]
 
 
