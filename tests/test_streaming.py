@@ -238,3 +238,31 @@ def test_latest_value_state_survives_a_restart(spark, tmp_path):
     jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN).awaitTermination()
     assert sorted((r.key, r.value) for r in table.current(spark).collect()) == [("a", 10), ("b", 20)]
     assert sorted(tuple(r) for r in read_batches(spark, out, KEY_UPDATES).collect()) == rows
+
+
+def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path, monkeypatch):
+    """A micro-batch that dies after writing is replayed on restart without doubling anything."""
+    rows = read_table(spark, odd, "key_updates")
+    staged = stage_in_order(rows, "seq", str(tmp_path / "staged"), 3)
+    release(staged, str(tmp_path / "feed"), 3)
+    table = jobs.latest_table(str(tmp_path / "latest"))
+    table.create(spark)
+    out = str(tmp_path / "out")
+    calls = {"n": 0}
+    real_print = jobs.print_sample
+
+    def failing_once(df, label, rows=20):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("executor lost after the writes of this micro-batch (made up for the test)")
+        real_print(df, label, rows)
+
+    monkeypatch.setattr(jobs, "print_sample", failing_once)
+    q = jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q = jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN)
+    q.awaitTermination()
+    assert calls["n"] >= 3
+    assert rows_of_spark(read_batches(spark, out, KEY_UPDATES)) == rows_of_spark(rows)
+    assert rows_of_spark(table.current(spark)) == rows_of_duck(duck(odd), keyedplans.LATEST_VALUE_PER_KEY_SQL)
