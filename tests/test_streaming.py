@@ -266,3 +266,12 @@ def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path,
     assert calls["n"] >= 3
     assert rows_of_spark(read_batches(spark, out, KEY_UPDATES)) == rows_of_spark(rows)
     assert rows_of_spark(table.current(spark)) == rows_of_duck(duck(odd), keyedplans.LATEST_VALUE_PER_KEY_SQL)
+
+
+def test_creating_an_existing_key_table_keeps_it(spark, tmp_path):
+    table = jobs.latest_table(str(tmp_path / "latest"))
+    table.create(spark)
+    table.upsert(spark.createDataFrame([("a", 1, 5)], jobs.LATEST_SCHEMA), 0)
+    table.compact(spark, 0)
+    table.create(spark)  # a restarted job creates its table again
+    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 1, 5)]
