@@ -275,3 +275,26 @@ def test_creating_an_existing_key_table_keeps_it(spark, tmp_path):
     table.compact(spark, 0)
     table.create(spark)  # a restarted job creates its table again
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 1, 5)]
+
+
+def test_publish_then_ingest_round_trips(spark, odd, tmp_path):
+    """Lines published as UTF-8 messages and integers published in shortest form come back exactly."""
+    from sluice.functions import codecs as cx
+    published = msgplans.publish_lines_as_messages(spark, odd, out_dir=str(tmp_path / "texts"))
+    back = topics.stream_topic(spark, str(tmp_path / "texts"), published.schema, files_per_trigger=1)
+    back.select("line_id", cx.decode_utf8("payload").alias("text")).writeStream.format("parquet") \
+        .option("checkpointLocation", str(tmp_path / "ck1")).trigger(availableNow=True) \
+        .start(str(tmp_path / "decoded")).awaitTermination()
+    lines = read_table(spark, odd, "text_lines").where(F.col("text").isNotNull()).select("line_id", "text")
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / "decoded"))) == rows_of_spark(lines)
+
+    ints = spark.createDataFrame([(i, v) for i, v in enumerate([0, 1, -1, 127, 128, -129, 2 ** 31 - 1, -(2 ** 31), 8388608])],
+                                 "id long, v int")
+    topics.publish(ints.select("id", cx.encode_int("v").alias("payload")), str(tmp_path / "ints"), rows_per_file=3)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("payload", T.BinaryType())])
+    stream = topics.stream_topic(spark, str(tmp_path / "ints"), schema, files_per_trigger=1)
+    q = (stream.select("id", cx.decode_int("payload").alias("v")).writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "ck2")).trigger(availableNow=True).start(str(tmp_path / "ints_back")))
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 3
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / "ints_back"))) == rows_of_spark(ints)
