@@ -139,7 +139,8 @@ def batch_summaries(batches: DataFrame) -> DataFrame:
     return agg.select("batch_id", "log_id", "n_rows", "base", consistent.alias("consistent"))
 
 
-def _checkpointed(df: DataFrame, folder: str) -> DataFrame:
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared scratch area and read it back, cutting its lineage."""
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
@@ -180,7 +181,7 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
     later = Window.partitionBy("log_id", "key").orderBy("t", "kind").rowsBetween(1, Window.unboundedFollowing)
     links = events.withColumn("next", F.first("cand", ignorenulls=True).over(later)).where(F.col("kind") == 0)
     run = f"{scratch}/chain-{uuid.uuid4().hex[:8]}"
-    links = _checkpointed(links.select("log_id", "src", "next"), f"{run}/links")
+    links = materialize(links.select("log_id", "src", "next"), f"{run}/links")
     bucket, n_ranges = range_buckets(nodes.select("batch_id"), "batch_id", batches_per_range)
     staged = (nodes.select("batch_id", "log_id", bucket.alias("range"))
               .join(links.where(F.col("src").isNotNull()).select(F.col("src").alias("batch_id"), "next"), "batch_id", "left"))
@@ -188,13 +189,13 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
     if n_ranges == 1:
         entries = heads  # one range: every path starts and ends inside it
     else:
-        staged = _checkpointed(staged, f"{run}/staged")  # read twice below
-        exits = _checkpointed(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
+        staged = materialize(staged, f"{run}/staged")  # read twice below
+        exits = materialize(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
                               f"{run}/exits")
         jump = exits.where(F.col("exit").isNotNull()).select(F.col("batch_id").alias("x"), F.col("exit").alias("y"))
         entries = _path_nodes(heads, jump, run)
     flagged = staged.join(entries.select(F.col("m").alias("batch_id"), F.lit(True).alias("entry")), "batch_id", "left")
-    return _checkpointed(flagged.groupBy("range").applyInPandas(_range_path, "batch_id long"), f"{run}/accepted")
+    return materialize(flagged.groupBy("range").applyInPandas(_range_path, "batch_id long"), f"{run}/accepted")
 
 
 def _range_exits(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -244,7 +245,7 @@ def _path_nodes(starts: DataFrame, jump: DataFrame, run: str) -> DataFrame:
         frontier = union_all(marked)
         step += 1
         a, b = jump.alias("a"), jump.alias("b")
-        jump = _checkpointed(a.join(b, F.col("a.y") == F.col("b.x")).select(F.col("a.x").alias("x"), F.col("b.y").alias("y")),
+        jump = materialize(a.join(b, F.col("a.y") == F.col("b.x")).select(F.col("a.x").alias("x"), F.col("b.y").alias("y")),
                              f"{run}/jump{step}")
 
 
@@ -371,7 +372,7 @@ def _cut_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_00
     cur = staged.withColumn("_b", bucket).withColumn(
         "valid", usable & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx")))
     run = f"{scratch}/fixpoint-{uuid.uuid4().hex[:8]}"
-    cur = _checkpointed(cur, f"{run}/round0")
+    cur = materialize(cur, f"{run}/round0")
     step = 0
 
     def extrema(df: DataFrame, inclusive: bool) -> DataFrame:
@@ -493,7 +494,7 @@ def _replay_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200
         "valid", F.when(is_batch, F.coalesce(F.col("consistent"), F.lit(False))).otherwise(
             (F.col("last_idx") > 0) & usable_cut & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx"))))
     run = f"{scratch}/replay-fixpoint-{uuid.uuid4().hex[:8]}"
-    cur = _checkpointed(cur, f"{run}/round0")
+    cur = materialize(cur, f"{run}/round0")
 
     def bounds_before(df: DataFrame, inclusive: bool) -> DataFrame:
         new_last = (F.when(F.col("valid") & is_batch, F.col("base") + F.col("n_rows"))

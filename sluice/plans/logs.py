@@ -32,7 +32,7 @@ def log_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _append_run(spark: SparkSession, tables_dir: str, scratch: str):
     records = _records(spark, tables_dir)
     batches = _t(spark, tables_dir, "log_batches")
-    summaries = ops._checkpointed(ops.batch_summaries(batches), f"{scratch}/summaries")
+    summaries = ops.materialize(ops.batch_summaries(batches), f"{scratch}/summaries")
     last = ops.bounds(records).select("log_id", "last_idx")
     accepted = ops.accepted_batches(summaries, last, scratch)
     verdicts = ops.append_verdicts(summaries, accepted, last)

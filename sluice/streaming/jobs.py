@@ -322,7 +322,7 @@ def log_append(batches: DataFrame, log_dir: str, report_dir: str, bounds: KeyedU
         work = f"{scratch}/{batch_id}-{uuid.uuid4().hex[:8]}"
         batch.write.parquet(f"{work}/rows")
         rows = spark.read.parquet(f"{work}/rows")
-        summaries = seqops._checkpointed(seqops.batch_summaries(rows), f"{work}/summaries")
+        summaries = seqops.materialize(seqops.batch_summaries(rows), f"{work}/summaries")
         last = bounds.current(spark, before=batch_id)
         accepted = seqops.accepted_batches(summaries, last, work)
         verdicts = seqops.append_verdicts(summaries, accepted, last)
