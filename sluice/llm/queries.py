@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, exact_dedup, mixing, secret_scan
+from sluice.llm import decontamination, exact_dedup, mixing, secret_scan, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,14 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in an order that mixes their sources by the square roots of their sizes."""
     docs = _table(spark, tables_dir, "documents")
     return mixing.interleave(docs, mixing.weights_by_size(docs))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its WARC record tells it, after writing all pages to archives and reading them back."""
+    pages = _table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("id"), F.col("url").alias("target_uri"), F.col("html").cast("binary").alias("payload"))
+    files = warc.write_archives(warc.with_revisits(pages), warc.archive_folder(spark), "urn:page:")
+    number = lambda name: F.expr(f"try_cast(substring({name}, {len('urn:page:') + 1}) AS BIGINT)")
+    return warc.read_archives(files, payloads=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"))
