@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, exact_dedup, mixing, secret_scan, warc
+from sluice.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, secret_scan, toxicity, warc
+from sluice.llm.shared import fold
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,24 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(files, payloads=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of similar documents of every document, by pairs of neighbouring words."""
+    found = near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents is held out from training."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
+    model = language_id.fit_labelled(docs.where("NOT held_out"))
+    return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document; a fifth of the documents is held out from training."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
+    model = toxicity.fit_labelled(docs.where("NOT held_out"), _table(spark, tables_dir, "labels"))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
