@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, secret_scan, toxicity, warc
+from sluice.llm import decontamination, exact_dedup, language_id, lm_scoring, mixing, near_dedup, secret_scan, toxicity, warc
 from sluice.llm.shared import fold
 
 
@@ -71,3 +71,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_labelled(docs.where("NOT held_out"), _table(spark, tables_dir, "labels"))
     return toxicity.score_documents(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likelihood of every document under the spelling model and under word counts; a fifth is held out."""
+    docs = _table(spark, tables_dir, "documents").withColumn("fitted", fold("doc_id", 5) != 1)
+    return lm_scoring.score_texts(docs, "fitted").select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
