@@ -113,7 +113,8 @@ def json_fields(text: Column | str, fields: Sequence[str]) -> Column:
         kind = F.schema_of_variant(kinds[f])
         value = (F.when(kind == "VOID", F.lit("null"))
                  .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(""))
-                 .otherwise(texts[f]))
+                 .when(kind == "STRING", texts[f])
+                 .otherwise(F.replace(texts[f], F.lit('"'), F.lit(""))))  # "Infinity" comes quoted
         members.append(F.when(is_object & kinds[f].isNotNull(), value).alias(f))
     return F.struct(status.alias("status"), *members)
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions import codecs as cx
-from sluice.operators.joins import join_side_table
 
 INT_TOPIC = "meter-ints"
 TEXT_TOPIC = "note-texts"
@@ -130,7 +129,7 @@ def latest_int_per_origin(messages: DataFrame) -> DataFrame:
     """
     rows = messages.where(F.col("origin").isNotNull() & (F.octet_length("payload") > 0))
     latest = rows.groupBy("origin").agg(F.max("publish_time").alias("_t"))
-    top = (join_side_table(rows.select("origin", "publish_time", "msg_id", "delivery_attempt", "payload"), latest, on="origin", how="inner")
+    top = (rows.select("origin", "publish_time", "msg_id", "delivery_attempt", "payload").join(latest, on="origin", how="inner")
            .where(F.col("publish_time") == F.col("_t")))
     order = F.struct("msg_id", (-F.col("delivery_attempt")).alias("neg_attempt"))
     agg = top.groupBy("origin").agg(F.max_by(F.struct("msg_id", "publish_time", "payload"), order).alias("_l"))

@@ -29,7 +29,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.joins import join_side_table
 from sluice.operators.running import range_bucket, range_buckets, running_total
 from sluice.session import fresh_dir, ship_package
 
@@ -119,6 +118,33 @@ def range_read(ranges: DataFrame, records: DataFrame, block: int = 4096) -> tupl
     return rows, report
 
 
+def read_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
+    """Cover each range with one row per record found and one per run of absent indexes.
+
+    A NULL end stands for the log's own first or last index.  Ranges are cut to the
+    log's bounds before records are looked up, so one that reaches far past the end
+    costs no more than the log itself.
+    """
+    index = records.select("log_id", "idx").distinct()
+    ends = materialize(bounds(index), fresh_dir(records.sparkSession, "log-bounds"))
+    asked = ranges.join(ends, "log_id", "left").select(
+        "range_id", "log_id", F.coalesce("from_idx", "first_idx").alias("from_idx"),
+        F.coalesce("to_idx", "last_idx").alias("to_idx"), "first_idx", "last_idx").where("from_idx <= to_idx")
+    inside = asked.select("range_id", "log_id", F.greatest("from_idx", "first_idx").alias("from_idx"),
+                          F.least("to_idx", "last_idx").alias("to_idx")).where("first_idx IS NOT NULL AND from_idx <= to_idx")
+    found = range_read(inside, records)[0].select(
+        "range_id", "log_id", "idx", F.col("idx").alias("end_idx"), F.lit(True).alias("found"), "data")
+    before = running_total(index, ["log_id"], ["idx"], range_bucket(index, "idx"), F.col("idx"), "before", how="max", inclusive=False)
+    gaps = (before.where("idx > before + 1").selectExpr("log_id", "before + 1 AS low", "idx - 1 AS high")
+            .unionByName(ends.selectExpr("log_id", "CAST(NULL AS BIGINT) AS low", "first_idx - 1 AS high"))
+            .unionByName(ends.selectExpr("log_id", "last_idx + 1 AS low", "CAST(NULL AS BIGINT) AS high")))
+    # greatest and least pass over NULL: an open side of a gap, or a log without records.
+    absent = asked.join(gaps, "log_id", "left").select(
+        "range_id", "log_id", F.greatest("from_idx", "low").alias("idx"), F.least("to_idx", "high").alias("end_idx"),
+        F.lit(False).alias("found"), F.lit(None).cast("binary").alias("data")).where("idx <= end_idx")
+    return found.unionByName(absent)
+
+
 # ---------------------------------------------------------------- appends
 
 def batch_summaries(batches: DataFrame) -> DataFrame:
@@ -264,7 +290,7 @@ def append_verdicts(summaries: DataFrame, accepted: DataFrame, last_by_log: Data
     bucket = range_bucket(summaries.select("batch_id"), "batch_id", rows_per_bucket)
     ran = running_total(flagged.withColumn("_end", end), keys=["log_id"], order=["batch_id"], bucket=bucket,
                         value=F.col("_end"), out="_top", how="max")
-    with_start = join_side_table(ran, last_by_log.select("log_id", F.col("last_idx").alias("_start")), on="log_id", how="left")
+    with_start = ran.join(last_by_log.select("log_id", F.col("last_idx").alias("_start")), on="log_id", how="left")
     start = F.coalesce(F.col("_start"), F.lit(0))
     last_after = F.greatest(start, F.coalesce(F.col("_top"), start))
     return with_start.select(
@@ -309,9 +335,9 @@ def _split_hot_logs(events: DataFrame, staged: DataFrame, scan_max: int):
     hot = events.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
     if hot.isEmpty():
         return staged, None, total
-    small = join_side_table(staged, hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
+    small = staged.join(hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
         F.col("_hot").isNull()).drop("_hot")
-    return small, join_side_table(staged, hot, on="log_id", how="left_semi"), None
+    return small, staged.join(hot, on="log_id", how="left_semi"), None
 
 
 def _scan_cuts(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -408,7 +434,7 @@ def final_bounds(verdicts: DataFrame) -> DataFrame:
 
 def keep_within(records: DataFrame, kept: DataFrame) -> DataFrame:
     """Records inside each log's kept bounds; logs without bounds stay whole."""
-    j = join_side_table(records, kept, on="log_id", how="left")
+    j = records.join(kept, on="log_id", how="left")
     inside = F.col("keep_from").isNull() | F.col("idx").between(F.col("keep_from"), F.col("keep_to"))
     return j.where(inside).select("log_id", "idx", "data")
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import keyed as ops
 from sluice.sources.tables import read_table
-
-PRINT_ROWS = 20
+from sluice.streaming.sinks import print_rows
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +24,9 @@ def running_value_sum_per_key(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def clock_seconds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Epoch-millisecond readings as epoch seconds, truncated toward zero; prints a sample."""
+    """Epoch-millisecond readings as epoch seconds, truncated toward zero; prints them."""
     out = ops.clock_seconds(_rows(spark, tables_dir))
-    out.show(PRINT_ROWS, truncate=False)
+    print_rows(out, "seconds")
     return out
 
 

@@ -26,7 +26,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def log_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last index of every log any log table names; 0 and 0 without records."""
     logs = ops.named_logs(*[_t(spark, tables_dir, n) for n in ("log_entries", "log_batches", "log_cuts", "log_lookups")])
-    return ops.bounds_of(logs, ops.bounds(_records(spark, tables_dir)))
+    index = _t(spark, tables_dir, "log_entries").select("log_id", "idx").distinct()  # payloads stay unread
+    return ops.bounds_of(logs, ops.bounds(index))
 
 
 def _append_run(spark: SparkSession, tables_dir: str, scratch: str):
@@ -82,6 +83,11 @@ def log_bulk_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.bulk_read(_t(spark, tables_dir, "log_lookups"), _records(spark, tables_dir))
 
 
+def log_read_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every requested index range, and the runs of indexes that have none."""
+    return ops.read_ranges(_t(spark, tables_dir, "log_ranges"), _records(spark, tables_dir))
+
+
 def log_context_read(spark: SparkSession, tables_dir: str, radius: int = 5) -> DataFrame:
     """For every point read, the records within ``radius`` indexes of it (a read with context).
 

@@ -9,8 +9,7 @@ from sluice.functions.codecs import decode_utf8
 from sluice.operators import text as ops
 from sluice.session import fresh_dir
 from sluice.sources.tables import read_table
-
-PRINT_ROWS = 20
+from sluice.streaming.sinks import print_rows
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,31 +26,27 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch word count: lower-case tokens of every line, counted over all lines.
 
-    Writes ``word_counts`` under ``out_dir`` and prints a sample of it.
+    Writes ``word_counts`` under ``out_dir`` and prints it.
     """
     out = out_dir or fresh_dir(spark, "word_count_job")
     counts = ops.word_counts(ops.lowercase_tokens(_lines(spark, tables_dir)))
     result = _write_and_read(counts, f"{out}/word_counts")
-    result.show(PRINT_ROWS, truncate=False)
+    print_rows(result, "word counts")
     return result
 
 
 def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Case-sensitive counts of raw tokens, plus the number of input lines.
 
-    The line count is observed on the same scan that feeds the token counts, so
-    the input is read once.  Both results are written and printed.
+    Both results are written and printed.
     """
-    from pyspark.sql import Observation
-
     out = out_dir or fresh_dir(spark, "raw_word_count_job")
-    seen = Observation("lines")
-    lines = _lines(spark, tables_dir).observe(seen, F.count(F.lit(1)).alias("n_lines"))
+    lines = _lines(spark, tables_dir)
     counts = _write_and_read(ops.word_counts(ops.raw_tokens(lines)), f"{out}/word_counts")
-    n_lines = seen.get["n_lines"]
+    n_lines = lines.count()
     line_total = spark.createDataFrame([(n_lines,)], "n_lines bigint")
     line_total.write.mode("errorifexists").parquet(f"{out}/line_count")
-    counts.show(PRINT_ROWS, truncate=False)
+    print_rows(counts, "raw word counts")
     print(f"lines: {n_lines}")
     return counts
 
@@ -59,7 +54,7 @@ def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def token_increment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lower-case token paired with 2: each (word, 1) incremented once, ungrouped."""
     rows = ops.increment_count(ops.lowercase_tokens(_lines(spark, tables_dir)))
-    rows.show(PRINT_ROWS, truncate=False)
+    print_rows(rows, "incremented")
     return rows
 
 

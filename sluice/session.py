@@ -7,6 +7,7 @@ all executors, so a lost executor never takes intermediate state with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "sluice", **conf: s
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
+        # A JSON value with repeated names inside is still a value.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -50,14 +53,16 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def ensure_scratch_root(spark: SparkSession) -> str:
-    """Return the scratch root, creating a local one only when none is set.
+    """Return the scratch root, creating a local one only when none is set and all of Spark runs in one process.
 
-    Meant for single-machine use (tests, local runs); clusters set
-    ``spark.checkpoint.dir`` themselves.
+    On a cluster a missing ``spark.checkpoint.dir`` is an error, as executors would
+    each write to their own disk.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            return scratch_root(spark)
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-"))
         root = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():

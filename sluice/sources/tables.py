@@ -66,6 +66,13 @@ LOG_LOOKUPS = T.StructType([
     T.StructField("idx", T.LongType()),
 ])
 
+LOG_RANGES = T.StructType([
+    T.StructField("range_id", T.LongType()),
+    T.StructField("log_id", T.StringType()),
+    T.StructField("from_idx", T.LongType()),
+    T.StructField("to_idx", T.LongType()),
+])
+
 SEGMENT_FILES = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("modified_at", T.TimestampType()),
@@ -89,6 +96,7 @@ SCHEMAS = {
     "log_batches": LOG_BATCHES,
     "log_cuts": LOG_CUTS,
     "log_lookups": LOG_LOOKUPS,
+    "log_ranges": LOG_RANGES,
     "segment_files": SEGMENT_FILES,
     "target_columns": TARGET_COLUMNS,
 }
@@ -104,9 +112,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of ``folder`` as a file stream with its declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read one table of ``folder`` as a file stream with its declared schema.
+
+    The table may be one file or a folder of part files; a file stream takes only a
+    pattern for the former, so the path is written as one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name)[:-1] + "[t]")

@@ -21,7 +21,7 @@ from sluice.operators import sequenced as seqops
 from sluice.operators import text as textops
 from sluice.session import ship_package
 from sluice.sources.destinations import conform
-from sluice.streaming.sinks import KeyedUpdateTable, print_sample, write_batch
+from sluice.streaming.sinks import KeyedUpdateTable, print_rows, write_batch
 from sluice.streaming.state import BUCKET, STATE_SCHEMA, bucket_of, running_totals_fn
 
 CHECKPOINT_EVERY = {"processingTime": "10 seconds"}
@@ -65,17 +65,14 @@ def hourly_table(folder: str) -> KeyedUpdateTable:
     return KeyedUpdateTable(folder, ["window_start", "word"], [], "count", HOURLY_SCHEMA)
 
 
-def hourly_word_count(lines: DataFrame, table: KeyedUpdateTable, checkpoint: str, lateness: str = "1 day",
-                      trigger: dict | None = None) -> StreamingQuery:
+def hourly_word_count(lines: DataFrame, table: KeyedUpdateTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Word counts per UTC hour of arrival, kept current as lines stream in.
 
-    A tumbling one-hour window on ``received_at`` with a watermark of
-    ``lateness``: lines arriving out of order within it still count in their own
-    hour, and hours older than the watermark leave the state store.  Each
-    micro-batch upserts the (hour, word) counts it changed.
+    A tumbling one-hour window on ``received_at`` without a watermark: a line counts
+    in its own hour however late it arrives.  Each micro-batch upserts the (hour,
+    word) counts it changed.
     """
-    toks = (lines.withWatermark("received_at", lateness)
-            .select(F.window("received_at", "1 hour").alias("w"), F.explode(tx.lower_words("text")).alias("word")))
+    toks = (lines.select(F.window("received_at", "1 hour").alias("w"), F.explode(tx.lower_words("text")).alias("word")))
     counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
         F.col("w.start").alias("window_start"), "word", "count")
 
@@ -123,7 +120,7 @@ def routed_running_count(lines: DataFrame, out: str, checkpoint: str, threshold:
         write_batch(main, f"{out}/running", batch_id)
         for side in ("overFive", "equalFive"):
             write_batch(batch.where(F.col("route") == side).select("line_id", "pos", "word", "ingest_ts"), f"{out}/{side}", batch_id)
-        print_sample(main, f"running counts, batch {batch_id}")
+        print_rows(main, f"running counts, batch {batch_id}")
         batch.unpersist()
 
     return _start(counted, sink, checkpoint, trigger)
@@ -147,7 +144,7 @@ def running_value_sum(rows: DataFrame, out: str, checkpoint: str, trigger: dict
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = write_batch(batch.select("seq", "key", "running_sum"), out, batch_id)
-        print_sample(batch.sparkSession.read.parquet(path), f"running sums, batch {batch_id}")
+        print_rows(batch.sparkSession.read.parquet(path), f"running sums, batch {batch_id}")
 
     return _start(summed, sink, checkpoint, trigger)
 
@@ -183,7 +180,7 @@ def keyed_latest_value(rows: DataFrame, out: str, table: KeyedUpdateTable, check
         path = write_batch(batch.select("seq", "key", "value", "event_ms"), out, batch_id)
         table.upsert(_batch_latest(batch), batch_id)
         _maybe_compact(table, batch, batch_id)
-        print_sample(batch.sparkSession.read.parquet(path), f"readings, batch {batch_id}")
+        print_rows(batch.sparkSession.read.parquet(path), f"readings, batch {batch_id}")
         batch.unpersist()
 
     return _start(rows, sink, checkpoint, trigger)
@@ -202,7 +199,7 @@ def int_relay(messages: DataFrame, out_topic: str, quarantine: str, checkpoint:
                                                             cx.encode_int("value").alias("payload"))
         write_batch(good, out_topic, batch_id)
         write_batch(batch.where(F.col("status") == "empty").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
-        print_sample(good.select("msg_id", "value"), f"decoded integers, batch {batch_id}")
+        print_rows(good.select("msg_id", "value"), f"decoded integers, batch {batch_id}")
         batch.unpersist()
 
     return _start(decoded, sink, checkpoint, trigger)
@@ -215,7 +212,7 @@ def text_relay(messages: DataFrame, out_topic: str, checkpoint: str, trigger: di
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         path = write_batch(batch, out_topic, batch_id)
-        print_sample(batch.sparkSession.read.parquet(path).select("msg_id", "text"), f"texts, batch {batch_id}")
+        print_rows(batch.sparkSession.read.parquet(path).select("msg_id", "text"), f"texts, batch {batch_id}")
 
     return _start(decoded, sink, checkpoint, trigger)
 
@@ -234,7 +231,7 @@ def ints_to_table(messages: DataFrame, dest: str, dest_schema: T.StructType, qua
         batch.persist()
         good = conform(batch.where(F.col("status") == "ok").select(F.col("value").alias(value_col)), dest_schema)
         if console:
-            print_sample(good, f"decoded integers, batch {batch_id}")
+            print_rows(good, f"decoded integers, batch {batch_id}")
         write_batch(good, dest, batch_id)
         write_batch(batch.where(F.col("status") == "empty").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
         batch.unpersist()
@@ -259,7 +256,7 @@ def json_records_to_table(messages: DataFrame, dest: str, dest_schema: T.StructT
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         rows = conform(batch.where(F.col("status").isin("ok", "fallback")), dest_schema)
-        print_sample(rows, f"records, batch {batch_id}")
+        print_rows(rows, f"records, batch {batch_id}")
         write_batch(rows, dest, batch_id)
         write_batch(batch.where(F.col("status") == "rejected").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
         batch.unpersist()
@@ -277,9 +274,9 @@ def json_pairs_to_table(messages: DataFrame, dest: str, dest_schema: T.StructTyp
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         ok = batch.where(F.col("status") == "ok")
-        print_sample(ok.select("msg_id", "field", "value"), f"pairs, batch {batch_id}")
+        print_rows(ok.select("msg_id", "field", "value"), f"pairs, batch {batch_id}")
         rows = conform(msg.fill_from_pair(ok, fields), dest_schema)
-        print_sample(rows, f"rows, batch {batch_id}")
+        print_rows(rows, f"rows, batch {batch_id}")
         write_batch(rows, dest, batch_id)
         write_batch(batch.where(F.col("status") == "error").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
         batch.unpersist()

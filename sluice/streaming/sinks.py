@@ -25,12 +25,11 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 def write_once(df: DataFrame, folder: str) -> None:
     """Write ``df`` into ``folder`` unless an earlier attempt already committed it.
 
-    Nothing is deleted: the file committer makes files visible only when a
-    write commits, so a failed attempt leaves nothing readers see, and a
-    committed one is kept as it is.
+    ``folder`` belongs to this one write.  An attempt that was cut short may have left
+    data files without the commit marker; the next one replaces them.
     """
     if not is_committed(df.sparkSession, folder):
-        df.write.mode("append").parquet(folder)
+        df.write.mode("overwrite").parquet(folder)
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
@@ -45,10 +44,13 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
 
-def print_sample(df: DataFrame, label: str, rows: int = 20) -> None:
-    """Console tap: a bounded sample of a micro-batch, never the whole batch."""
-    print(f"-- {label}")
-    df.show(rows, truncate=False)
+def print_rows(df: DataFrame, label: str) -> None:
+    """Print every row as JSON where it is processed: the output is in the executors' logs."""
+    def show(rows) -> None:
+        for row in rows:
+            print(label, row[0], flush=False)
+
+    df.select(F.to_json(F.struct(*df.columns))).foreachPartition(show)
 
 
 class KeyedUpdateTable:

@@ -145,28 +145,18 @@ def test_log_lifecycle(spark):
         cuts.append((t, "L", side, at, t))
         events.append(("cut", t, ok, bounds))
 
-    for i in range(1, 101):
-        if i > 1:
-            append([i - 1], False)          # the previous index again: out of order
-        append([i], True)
-    append(list(range(101, 151)), True)
-    append([1, 2, 3], False)
-    for start in range(151, 251, 10):
-        append(list(range(start, start + 10)), True)
-    append([251], True)
-    cut("front", 0, False, (1, 251))
-    cut("front", 252, False, (1, 251))
-    cut("front", 1, True, (1, 251))
-    cut("front", 81, True, (81, 251))
-    append([252], True)
-    cut("back", 0, False, (81, 252))
-    cut("back", 80, False, (81, 252))
-    cut("back", 252, True, (81, 252))
-    cut("back", 172, True, (81, 172))
-    cut("front", 172, True, (172, 172))
-    append([173], True)
-    cut("back", 172, True, (172, 172))
-    append([173], True)
+    append([2], False)                       # a new log starts at 1
+    append([1, 2, 3, 4, 5, 6, 7], True)
+    append([9, 10], False)                   # a gap
+    cut("back", 5, True, (1, 5))
+    append([8], False)                       # where the log ended before the cut
+    append([6, 7, 8], True)
+    cut("front", 3, True, (3, 8))
+    cut("front", 2, False, (3, 8))
+    cut("back", 9, False, (3, 8))
+    append([9, 11], False)                   # a gap inside the batch
+    append([9], True)
+    cut("front", 8, True, (8, 9))
 
     bdf = spark.createDataFrame(batches, "batch_id long, log_id string, batch_pos int, idx long, data binary, t long")
     bdf = bdf.withColumn("submitted_at", F.timestamp_seconds("t")).drop("t")
@@ -182,8 +172,8 @@ def test_log_lifecycle(spark):
         if ev[0] == "cut":
             assert (row.first_after, row.last_after) == ev[3], ev
     final = ops.replay_records(empty, bdf, ops.replay_events(summaries, times, cdf, ops.bounds(empty)))
-    assert sorted((r.idx, bytes(r.data)) for r in final.collect()) == [(172, b"data-172"), (173, b"data-173")]
-    lookups = spark.createDataFrame([(1, "L", 0), (2, "L", 173), (3, "L", 174), (4, "M", 1)], "lookup_id long, log_id string, idx long")
+    assert sorted((r.idx, bytes(r.data)) for r in final.collect()) == [(8, b"data-8"), (9, b"data-9")]
+    lookups = spark.createDataFrame([(1, "L", 0), (2, "L", 9), (3, "L", 10), (4, "M", 1)], "lookup_id long, log_id string, idx long")
     assert {r.lookup_id: r.found for r in ops.bulk_read(lookups, final).collect()} == {1: False, 2: True, 3: False, 4: False}
 
 
@@ -207,3 +197,26 @@ def test_range_read_against_brute_force(spark):
         want_report[rid] = (n_found, size - n_found)
     assert {(r.range_id, r.log_id, r.idx, bytes(r.data)) for r in rows.collect()} == want_rows
     assert {r.range_id: (r.found, r.missing) for r in report.collect()} == want_report
+
+
+def test_ranges_are_covered_by_records_and_absent_runs(spark):
+    have = {"L": [5, 6, 7, 10, 11, 20], "M": [1]}
+    records = spark.createDataFrame([(k, i, b"%d" % i) for k, v in have.items() for i in v * 2], "log_id string, idx long, data binary")
+    asks = [(1, "L", 6, 12), (2, "L", None, 7), (3, "L", 11, None), (4, "L", 0, 10**12), (5, "L", 9, 8), (6, "X", 3, 4),
+            (7, "X", None, 4), (8, "M", None, None), (9, "L", 30, 40), (10, None, 1, 2), (11, "L", 8, 8)]
+    ranges = spark.createDataFrame(asks, "range_id long, log_id string, from_idx long, to_idx long")
+    want = set()
+    for n, log, low, high in asks:
+        own = have.get(log, [])
+        low, high = own[0] if low is None and own else low, own[-1] if high is None and own else high
+        if low is None or high is None:
+            continue
+        at = low
+        for i in [i for i in own if low <= i <= high] + [high + 1]:
+            if at < i:
+                want.add((n, log, at, i - 1, False, None))
+            if i <= high:
+                want.add((n, log, i, i, True, b"%d" % i))
+            at = i + 1
+    got = [(*r[:5], r.data and bytes(r.data)) for r in ops.read_ranges(ranges, ops.log_records(records)).collect()]
+    assert len(got) == len(want) and set(got) == want

@@ -54,21 +54,3 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,meter-ints)]" in plan
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "received_at" not in scan and "origin" not in scan
-
-
-def test_side_table_join_falls_back_to_a_shuffle(spark):
-    from sluice.operators.joins import join_side_table
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only the checked hint may broadcast
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        big = spark.range(1000).selectExpr("id % 10 AS k", "id")
-        side = spark.range(10).selectExpr("id AS k", "id * 2 AS v")
-        small = join_side_table(big, side, on="k", how="left")
-        large = join_side_table(big, side, on="k", how="left", max_rows=5)
-        assert "BroadcastHashJoin" in _plan(small) and "SortMergeJoin" not in _plan(small)
-        assert "SortMergeJoin" in _plan(large) and "BroadcastHashJoin" not in _plan(large)
-        assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)

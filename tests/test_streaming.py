@@ -20,8 +20,8 @@ from sluice.sources import topics
 from sluice.sources.destinations import create_destination, destination_schema, read_destination
 from sluice.sources.tables import KEY_UPDATES, LOG_BATCHES, MESSAGES, TEXT_LINES, read_table
 from sluice.streaming import jobs
-from sluice.streaming.sinks import read_batches
-from tests.conftest import duck, rows_of_duck, rows_of_spark
+from sluice.streaming.sinks import read_batches, write_batch
+from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
 from tests.streamkit import release, stage_in_order
 
 DRAIN = {"availableNow": True}
@@ -249,7 +249,7 @@ def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path,
     table.create(spark)
     out = str(tmp_path / "out")
     calls = {"n": 0}
-    real_print = jobs.print_sample
+    real_print = jobs.print_rows
 
     def failing_once(df, label, rows=20):
         calls["n"] += 1
@@ -257,7 +257,7 @@ def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path,
             raise RuntimeError("executor lost after the writes of this micro-batch (made up for the test)")
         real_print(df, label, rows)
 
-    monkeypatch.setattr(jobs, "print_sample", failing_once)
+    monkeypatch.setattr(jobs, "print_rows", failing_once)
     q = jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN)
     with pytest.raises(Exception):
         q.awaitTermination()
@@ -298,3 +298,21 @@ def test_publish_then_ingest_round_trips(spark, odd, tmp_path):
     q.awaitTermination()
     assert len(q.recentProgress) >= 3
     assert rows_of_spark(spark.read.parquet(str(tmp_path / "ints_back"))) == rows_of_spark(ints)
+
+
+@pytest.mark.parametrize("name", ["word_count_streaming", "latest_value_merge_job", "stamp_ingestion_time"])
+def test_a_folder_of_part_files_streams_like_one_file(spark, tmp_path, name):
+    small = f"{data_root()}/sf0.001"
+    for table in ("text_lines", "key_updates"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    query = getattr(streams, name)
+    rows = query(spark, str(tmp_path)).count()
+    assert rows == query(spark, small).count() > 0
+
+
+def test_a_write_cut_short_is_replaced_on_replay(spark, tmp_path):
+    rows = spark.range(5)
+    path = write_batch(rows, str(tmp_path), 0)
+    (tmp_path / "batch_id=0" / "_SUCCESS").unlink()
+    write_batch(rows, str(tmp_path), 0)
+    assert spark.read.parquet(path).count() == 5
