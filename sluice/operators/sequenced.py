@@ -14,9 +14,8 @@ is walked inside bounded batch-id ranges and stitched across ranges by
 pointer doubling, one join per doubling step.
 
 Truncation verdicts, and replays that mix appends with cuts, likewise depend
-on every earlier event of the log.  Logs of ordinary length are scanned in
-order in pandas, many logs to a call; logs with more events than a limit are
-solved by a parallel fixed-point iteration over bucketed running extrema.
+on every earlier event of the log.  Events are scanned in order in pandas, many
+logs to a call and a bounded block of each log at a time.
 Only per-batch and per-cut summaries take part; records are filtered by joins.
 """
 
@@ -26,7 +25,7 @@ import uuid
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.running import range_bucket, range_buckets, running_total
@@ -47,6 +46,11 @@ def log_records(entries: DataFrame) -> DataFrame:
     return entries.select("log_id", "idx", "data").distinct()
 
 
+def requested_records(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records at the ``wanted`` indexes only: other payloads are dropped before copies are removed."""
+    return log_records(entries.join(wanted.select("log_id", "idx").distinct(), ["log_id", "idx"], "left_semi"))
+
+
 def bounds(records: DataFrame) -> DataFrame:
     """``log_id, first_idx, last_idx, records`` of every log that has records."""
     return records.groupBy("log_id").agg(
@@ -204,8 +208,9 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
         .unionByName(nodes.select("log_id", F.col("base").alias("key"), F.col("batch_id").alias("t"), F.lit(1).alias("kind"),
                                   F.lit(None).cast("long").alias("src"), F.col("batch_id").alias("cand")))
     )
-    later = Window.partitionBy("log_id", "key").orderBy("t", "kind").rowsBetween(1, Window.unboundedFollowing)
-    links = events.withColumn("next", F.first("cand", ignorenulls=True).over(later)).where(F.col("kind") == 0)
+    # From the latest event back, the last candidate seen is the first later one: the frame only grows.
+    later = Window.partitionBy("log_id", "key").orderBy(F.desc("t"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    links = events.withColumn("next", F.last("cand", ignorenulls=True).over(later)).where(F.col("kind") == 0)
     run = f"{scratch}/chain-{uuid.uuid4().hex[:8]}"
     links = materialize(links.select("log_id", "src", "next"), f"{run}/links")
     bucket, n_ranges = range_buckets(nodes.select("batch_id"), "batch_id", batches_per_range)
@@ -308,122 +313,75 @@ def appended_rows(batches: DataFrame, accepted: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- truncation and replay
 
-CUT_VERDICT_SCHEMA = "cut_id long, log_id string, side string, status string, first_after long, last_after long"
-_LOG_BUCKET = "_log_bucket"
-
+EVENTS_PER_BLOCK = 100_000
+REPLAY_SCHEMA = ("log_id string, kind string, side string, id long, ord long, status string, "
+                 "first_after long, last_after long")
 
-def log_buckets(df: DataFrame, rows_per_bucket: int = 200_000, rows: int | None = None):
-    """A hash bucket of ``log_id`` so that one pandas call scans many small logs.
-
-    The bucket count grows with the rows (counted unless ``rows`` is given),
-    so a bucket holds about ``rows_per_bucket`` rows plus at most one log's
-    own rows.
-    """
-    n = max(1, -(-(df.count() if rows is None else rows) // rows_per_bucket))
-    return F.pmod(F.xxhash64("log_id"), F.lit(n))
 
+def _cut_events(cuts: DataFrame, at: Column) -> DataFrame:
+    """Cuts as events that take effect in the order of ``at``."""
+    return cuts.select(
+        "log_id", F.lit("cut").alias("kind"), F.col("cut_id").alias("id"), at.alias("at"), F.lit(1).alias("rank"), "side",
+        (F.col("at_idx").isNotNull() & F.coalesce(F.col("side").isin("front", "back"), F.lit(False))).alias("usable"),
+        F.coalesce("at_idx", F.lit(0)).cast("long").alias("base"), F.lit(0).cast("long").alias("n_rows"))
 
-def _split_hot_logs(events: DataFrame, staged: DataFrame, scan_max: int):
-    """(logs with at most ``scan_max`` events, longer logs or None, event count of the first part or None).
 
-    When all events together are at most ``scan_max``, no log can be long and
-    one count decides.
-    """
-    total = events.count()
-    if total <= scan_max:
-        return staged, None, total
-    hot = events.groupBy("log_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > scan_max).select("log_id")
-    if hot.isEmpty():
-        return staged, None, total
-    small = staged.join(hot.select("log_id", F.lit(True).alias("_hot")), on="log_id", how="left").where(
-        F.col("_hot").isNull()).drop("_hot")
-    return small, staged.join(hot, on="log_id", how="left_semi"), None
-
-
-def _scan_cuts(pdf: pd.DataFrame) -> pd.DataFrame:
+def _scan_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Verdicts of some logs' consecutive events, from the bounds each log has before its first one."""
     out = []
-    for _, log in pdf.sort_values(["log_id", "cut_id"], kind="stable").groupby("log_id", sort=False):
-        first = int(log["first_idx"].iloc[0])
-        last = int(log["last_idx"].iloc[0])
-        has = last > 0
-        for cut_id, log_id, side, at in zip(log["cut_id"], log["log_id"], log["side"], log["at_idx"]):
-            ok = has and not pd.isna(at) and first <= int(at) <= last and side in ("front", "back")
-            if ok and side == "front":
-                first = int(at)
-            elif ok:
-                last = int(at)
-            out.append((int(cut_id), log_id, side, OK if ok else OUT_OF_RANGE, first, last))
-    return pd.DataFrame(out, columns=["cut_id", "log_id", "side", "status", "first_after", "last_after"])
-
+    for log_id, log in pdf.sort_values(["log_id", "ord"]).groupby("log_id", sort=False):
+        first, last = int(log["first_idx"].iloc[0]), int(log["last_idx"].iloc[0])
+        for kind, side, id_, ord_, usable, base, n_rows in zip(
+                *(log[c].tolist() for c in ("kind", "side", "id", "ord", "usable", "base", "n_rows"))):
+            if kind == "batch":
+                ok = usable and base == last
+                if ok:
+                    first, last = first or 1, base + n_rows
+            else:
+                ok = usable and last > 0 and first <= base <= last
+                if ok and side == "front":
+                    first = base
+                elif ok:
+                    last = base
+            status = OK if ok else OUT_OF_ORDER if kind == "batch" else OUT_OF_RANGE
+            out.append((log_id, kind, side, id_, ord_, status, first, last))
+    return pd.DataFrame(out, columns=["log_id", "kind", "side", "id", "ord", "status", "first_after", "last_after"])
 
-SCAN_MAX_CUTS = 100_000
 
+def _replay(events: DataFrame, record_bounds: DataFrame, scratch: str | None, per_block: int) -> DataFrame:
+    """Verdict of every event, and its log's bounds after it.
 
-def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame, scratch: str | None = None,
-                 scan_max: int = SCAN_MAX_CUTS) -> DataFrame:
-    """Verdict and bounds after every cut, cuts of a log applied in cut_id order.
-
-    Each verdict depends on all earlier cuts of its log.  Logs with at most
-    ``scan_max`` cuts are scanned in order inside pandas calls (many small logs
-    share a call, so every group is bounded).  Logs with more cuts are solved
-    in parallel by :func:`_cut_fixpoint`, which never gathers a log.  Only the
-    requests travel, never records.
+    A verdict depends on all earlier ones of its log.  Every log's events are
+    numbered and cut into blocks of ``per_block``.  All logs' first blocks are
+    scanned side by side, then all second blocks from the bounds the first ones
+    left, and so on: no task ever holds more than a block of a long log, and the
+    number of steps is the longest log's events over ``per_block``, whatever the
+    verdicts are.
     """
-    spark = cuts.sparkSession
+    spark = events.sparkSession
     ship_package(spark)
-    logs = cuts.select("log_id").distinct()
-    start = bounds_of(logs, record_bounds)
-    staged = cuts.select("cut_id", "log_id", "side", "at_idx").join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    small, big, n_small = _split_hot_logs(cuts, staged, scan_max)
-    scanned = (small.withColumn(_LOG_BUCKET, log_buckets(small, rows=n_small)).groupBy(_LOG_BUCKET)
-               .applyInPandas(_scan_cuts, CUT_VERDICT_SCHEMA))
-    if big is None:
-        return scanned
-    return scanned.unionByName(_cut_fixpoint(big, scratch or fresh_dir(spark, "cut_verdicts")))
-
-
-def _cut_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_000) -> DataFrame:
-    """Cut verdicts of long logs without gathering a log into one task.
-
-    Guess every cut's validity, then recompute each cut's bounds from the
-    cuts before it that the guess calls valid: the first index is the
-    greatest valid front cut so far (or the log's own first), the last the
-    smallest valid back cut (or its own last), both bucketed running extrema.
-    Repeat until no verdict changes.  After round k the first k cuts of every
-    log are final, so the loop ends, and it ends at the sequential answer.
-    """
-    bucket = range_bucket(staged.select("cut_id"), "cut_id", rows_per_bucket)
-    has = F.col("last_idx") > 0
-    usable = has & F.col("at_idx").isNotNull() & F.col("side").isin("front", "back")
-    cur = staged.withColumn("_b", bucket).withColumn(
-        "valid", usable & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx")))
-    run = f"{scratch}/fixpoint-{uuid.uuid4().hex[:8]}"
-    cur = materialize(cur, f"{run}/round0")
-    step = 0
+    run = f"{scratch or fresh_dir(spark, 'replay')}/scan-{uuid.uuid4().hex[:8]}"
+    numbered = running_total(events, ["log_id"], ["at", "rank", "id"], range_bucket(events, "at"), out="ord")
+    numbered = materialize(numbered.withColumn("ord", F.col("ord") - 1).withColumn(
+        "block", F.call_function("div", F.col("ord"), F.lit(per_block))), f"{run}/events")
+    sizes = {r["block"]: r["count"] for r in numbered.groupBy("block").count().collect()}
+    state = bounds_of(numbered.select("log_id").distinct(), record_bounds).select("log_id", "first_idx", "last_idx")
+    verdicts = [spark.createDataFrame([], REPLAY_SCHEMA)]
+    for block in sorted(sizes):
+        tasks = -(-sizes[block] // per_block)
+        staged = numbered.where(F.col("block") == block).join(state, "log_id")
+        scanned = staged.groupBy(F.pmod(F.xxhash64("log_id"), F.lit(tasks))).applyInPandas(_scan_block, REPLAY_SCHEMA)
+        verdicts.append(materialize(scanned, f"{run}/block{block}"))
+        state = verdicts[-1].groupBy("log_id").agg(F.max_by(F.struct("first_after", "last_after"), "ord").alias("b")).select(
+            "log_id", F.col("b.first_after").alias("first_idx"), F.col("b.last_after").alias("last_idx"))
+    return union_all(verdicts[1:] or verdicts)
 
-    def extrema(df: DataFrame, inclusive: bool) -> DataFrame:
-        front = F.when(F.col("valid") & (F.col("side") == "front"), F.col("at_idx"))
-        back = F.when(F.col("valid") & (F.col("side") == "back"), F.col("at_idx"))
-        df = running_total(df, ["log_id"], ["cut_id"], F.col("_b"), value=front, out="_f", how="max", inclusive=inclusive)
-        df = running_total(df, ["log_id"], ["cut_id"], F.col("_b"), value=back, out="_l", how="min", inclusive=inclusive)
-        return (df.withColumn("_f", F.greatest("first_idx", F.coalesce("_f", "first_idx")))
-                .withColumn("_l", F.least("last_idx", F.coalesce("_l", "last_idx"))))
 
-    while True:
-        ext = extrema(cur, inclusive=False)
-        again = usable & F.col("at_idx").between(F.col("_f"), F.col("_l"))
-        nxt = ext.select(*staged.columns, "_b", again.alias("valid"), (again != F.col("valid")).alias("_changed"))
-        step += 1
-        seen = Observation()
-        nxt.observe(seen, F.count(F.when(F.col("_changed"), F.lit(1))).alias("n")).drop("_changed").write.parquet(f"{run}/round{step}")
-        cur = cur.sparkSession.read.parquet(f"{run}/round{step}")
-        if seen.get["n"] == 0:
-            break
-    final = extrema(cur, inclusive=True)
-    return final.select(
-        "cut_id", "log_id", "side",
-        F.when(F.col("valid"), F.lit(OK)).otherwise(F.lit(OUT_OF_RANGE)).alias("status"),
-        F.col("_f").cast("long").alias("first_after"), F.col("_l").cast("long").alias("last_after"))
+def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame, scratch: str | None = None,
+                 per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
+    """Verdict and bounds after every cut, cuts of a log applied in cut_id order."""
+    verdicts = _replay(_cut_events(cuts, F.col("cut_id")), record_bounds, scratch, per_block)
+    return verdicts.select(F.col("id").alias("cut_id"), "log_id", "side", "status", "first_after", "last_after")
 
 
 def final_bounds(verdicts: DataFrame) -> DataFrame:
@@ -439,119 +397,50 @@ def keep_within(records: DataFrame, kept: DataFrame) -> DataFrame:
     return j.where(inside).select("log_id", "idx", "data")
 
 
-REPLAY_SCHEMA = "log_id string, kind string, id long, ord long, status string, first_after long, last_after long"
+def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame, record_bounds: DataFrame,
+                  scratch: str | None = None, per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
+    """Apply appends and cuts of each log together in time order (batches first on ties).
 
+    Returns one row per event with its order within the log, its verdict and
+    the bounds after it.  Only per-batch and per-cut summaries travel, never records.
+    """
+    batches = summaries.join(batch_times, "batch_id").select(
+        "log_id", F.lit("batch").alias("kind"), F.col("batch_id").alias("id"), F.unix_micros("submitted_at").alias("at"),
+        F.lit(0).alias("rank"), F.lit(None).cast("string").alias("side"),
+        F.coalesce("consistent", F.lit(False)).alias("usable"),
+        F.coalesce("base", F.lit(0)).cast("long").alias("base"), "n_rows")
+    events = batches.unionByName(_cut_events(cuts, F.unix_micros("requested_at")))
+    return _replay(events, record_bounds, scratch, per_block)
 
-def _replay_logs(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = []
-    ordered = pdf.sort_values(["log_id", "t", "kind_rank", "id"], kind="stable")
-    for _, log in ordered.groupby("log_id", sort=False):
-        first = int(log["first_idx"].iloc[0])
-        last = int(log["last_idx"].iloc[0])
-        for ord_, row in enumerate(log.itertuples(index=False)):
-            if row.kind == "batch":
-                ok = bool(row.consistent) and int(row.base) == last
-                if ok:
-                    if last == 0:
-                        first = int(row.base) + 1
-                    last = int(row.base) + int(row.n_rows)
-            else:
-                ok = last > 0 and not pd.isna(row.at_idx) and first <= int(row.at_idx) <= last and row.side in ("front", "back")
-                if ok and row.side == "front":
-                    first = int(row.at_idx)
-                elif ok:
-                    last = int(row.at_idx)
-            status = OK if ok else (OUT_OF_ORDER if row.kind == "batch" else OUT_OF_RANGE)
-            out.append((row.log_id, row.kind, int(row.id), ord_, status, first, last))
-    return pd.DataFrame(out, columns=["log_id", "kind", "id", "ord", "status", "first_after", "last_after"])
 
+class OutOfOrder(ValueError):
+    """A batch that does not continue its log."""
 
-SCAN_MAX_EVENTS = 100_000
 
+class OutOfRange(ValueError):
+    """A cut outside its log's bounds."""
 
-def replay_events(summaries: DataFrame, batch_times: DataFrame, cuts: DataFrame, record_bounds: DataFrame,
-                  scratch: str | None = None, scan_max: int = SCAN_MAX_EVENTS) -> DataFrame:
-    """Apply appends and cuts of each log together in time order (batches first on ties).
 
-    Returns one row per event with its order within the log, its verdict and
-    the bounds after it.  Logs with at most ``scan_max`` events are scanned in
-    order in pandas (many small logs share a call); longer logs are solved in
-    parallel by :func:`_replay_fixpoint`.  Only per-batch and per-cut summaries
-    travel, never records.
-    """
-    ship_package(cuts.sparkSession)
-    b = summaries.join(batch_times, "batch_id").select(
-        "log_id", F.lit("batch").alias("kind"), F.col("batch_id").alias("id"), F.col("submitted_at").alias("t"),
-        F.lit(0).alias("kind_rank"), "consistent", "base", "n_rows",
-        F.lit(None).cast("string").alias("side"), F.lit(None).cast("long").alias("at_idx"))
-    c = cuts.select(
-        "log_id", F.lit("cut").alias("kind"), F.col("cut_id").alias("id"), F.col("requested_at").alias("t"),
-        F.lit(1).alias("kind_rank"), F.lit(None).cast("boolean").alias("consistent"), F.lit(None).cast("long").alias("base"),
-        F.lit(None).cast("long").alias("n_rows"), "side", "at_idx")
-    events = b.unionByName(c)
-    start = bounds_of(events.select("log_id").distinct(), record_bounds)
-    staged = events.join(start.select("log_id", "first_idx", "last_idx"), "log_id")
-    small, big, n_small = _split_hot_logs(events, staged, scan_max)
-    scanned = (small.withColumn(_LOG_BUCKET, log_buckets(small, rows=n_small)).groupBy(_LOG_BUCKET)
-               .applyInPandas(_replay_logs, REPLAY_SCHEMA))
-    if big is None:
-        return scanned
-    return scanned.unionByName(_replay_fixpoint(big, scratch or fresh_dir(cuts.sparkSession, "replay")))
-
-
-def _replay_fixpoint(staged: DataFrame, scratch: str, rows_per_bucket: int = 200_000) -> DataFrame:
-    """Replay verdicts of very long logs without gathering a log into one task.
-
-    Given a guess of which events are valid, a log's last index before an
-    event is the new last index of the latest valid event that sets one (an
-    accepted batch's end, a valid back cut), else the log's own last; the
-    first index likewise (a valid front cut, or 1 after the first append to an
-    empty log).  Both are bucketed running "last value" columns.  Each round
-    re-checks every event against those bounds; after round k the first k
-    events of every log are final, so the loop ends at the sequential answer.
-    """
-    spark = staged.sparkSession
-    staged = staged.withColumn("_tm", F.unix_micros("t"))
-    bucket = range_bucket(staged.select("_tm"), "_tm", rows_per_bucket)
-    order = ["_tm", "kind_rank", "id"]
-    is_batch = F.col("kind") == "batch"
-    usable_cut = F.col("at_idx").isNotNull() & F.col("side").isin("front", "back")
-    cur = staged.withColumn("_b", bucket).withColumn(
-        "valid", F.when(is_batch, F.coalesce(F.col("consistent"), F.lit(False))).otherwise(
-            (F.col("last_idx") > 0) & usable_cut & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx"))))
-    run = f"{scratch}/replay-fixpoint-{uuid.uuid4().hex[:8]}"
-    cur = materialize(cur, f"{run}/round0")
-
-    def bounds_before(df: DataFrame, inclusive: bool) -> DataFrame:
-        new_last = (F.when(F.col("valid") & is_batch, F.col("base") + F.col("n_rows"))
-                    .when(F.col("valid") & (F.col("side") == "back"), F.col("at_idx")))
-        new_first = (F.when(F.col("valid") & is_batch & (F.col("base") == 0), F.lit(1))
-                     .when(F.col("valid") & (F.col("side") == "front"), F.col("at_idx")))
-        df = running_total(df, ["log_id"], order, F.col("_b"), value=new_last, out="_l", how="last", inclusive=inclusive)
-        df = running_total(df, ["log_id"], order, F.col("_b"), value=new_first, out="_f", how="last", inclusive=inclusive)
-        return (df.withColumn("_l", F.coalesce("_l", "last_idx"))
-                .withColumn("_f", F.coalesce("_f", "first_idx")))
+def until_refused(replayed: DataFrame) -> DataFrame:
+    """Per log: the events applied before the first refused one, the bounds then, and what was refused.
 
-    step = 0
-    while True:
-        ext = bounds_before(cur, inclusive=False)
-        again = F.when(is_batch, F.coalesce(F.col("consistent"), F.lit(False)) & (F.col("base") == F.col("_l"))).otherwise(
-            (F.col("_l") > 0) & usable_cut & F.col("at_idx").between(F.col("_f"), F.col("_l")))
-        nxt = ext.select(*[c for c in cur.columns if c != "valid"], again.alias("valid"),
-                         (again != F.col("valid")).alias("_changed"))
-        step += 1
-        seen = Observation()
-        nxt.observe(seen, F.count(F.when(F.col("_changed"), F.lit(1))).alias("n")).drop("_changed").write.parquet(f"{run}/round{step}")
-        cur = spark.read.parquet(f"{run}/round{step}")
-        if seen.get["n"] == 0:
-            break
-    final = bounds_before(cur, inclusive=True)
-    ordinal = running_total(final.withColumn("_one", F.lit(1)), ["log_id"], order, F.col("_b"), value=F.col("_one"),
-                            out="_ord", how="sum")
-    return ordinal.select(
-        "log_id", "kind", "id", (F.col("_ord") - 1).cast("long").alias("ord"),
-        F.when(F.col("valid"), F.lit(OK)).when(is_batch, F.lit(OUT_OF_ORDER)).otherwise(F.lit(OUT_OF_RANGE)).alias("status"),
-        F.col("_f").cast("long").alias("first_after"), F.col("_l").cast("long").alias("last_after"))
+    A refused event changes nothing, so the bounds after it are those at the stop.
+    """
+    refused = F.when(F.col("status") != OK, F.col("ord"))
+    event = F.struct("status", "kind", "id", "first_after", "last_after", "ord")
+    found = replayed.groupBy("log_id").agg(
+        F.min_by(event, refused).alias("stop"), F.max_by(event, F.col("ord")).alias("end"), F.count("*").alias("events"))
+    at = F.coalesce("stop", "end")
+    return found.select(
+        "log_id", F.coalesce("stop.ord", "events").alias("applied"), at["first_after"].alias("first_idx"),
+        at["last_after"].alias("last_idx"), F.col("stop.status").alias("error"), F.col("stop.kind").alias("event"),
+        F.col("stop.id").alias("event_id"))
+
+
+def refusal(report: Row) -> ValueError | None:
+    """The exception for one row of :func:`until_refused`, for callers that stop on errors."""
+    kinds = {OUT_OF_ORDER: OutOfOrder, OUT_OF_RANGE: OutOfRange}
+    return kinds[report.error](f"{report.log_id}: {report.event} {report.event_id} is refused") if report.error else None
 
 
 def replay_records(records: DataFrame, batches: DataFrame, replayed: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.log_records(_t(spark, tables_dir, "log_entries"))
 
 
+def _bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounds of every log with records; payloads stay unread."""
+    return ops.bounds(_t(spark, tables_dir, "log_entries").select("log_id", "idx").distinct())
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -26,15 +31,14 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def log_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last index of every log any log table names; 0 and 0 without records."""
     logs = ops.named_logs(*[_t(spark, tables_dir, n) for n in ("log_entries", "log_batches", "log_cuts", "log_lookups")])
-    index = _t(spark, tables_dir, "log_entries").select("log_id", "idx").distinct()  # payloads stay unread
-    return ops.bounds_of(logs, ops.bounds(index))
+    return ops.bounds_of(logs, _bounds(spark, tables_dir))
 
 
 def _append_run(spark: SparkSession, tables_dir: str, scratch: str):
     records = _records(spark, tables_dir)
     batches = _t(spark, tables_dir, "log_batches")
     summaries = ops.materialize(ops.batch_summaries(batches), f"{scratch}/summaries")
-    last = ops.bounds(records).select("log_id", "last_idx")
+    last = ops.materialize(_bounds(spark, tables_dir).select("log_id", "last_idx"), f"{scratch}/last")
     accepted = ops.accepted_batches(summaries, last, scratch)
     verdicts = ops.append_verdicts(summaries, accepted, last)
     return records, batches, accepted, verdicts
@@ -59,7 +63,7 @@ def _truncate_job(spark: SparkSession, tables_dir: str, side: str | None, out: s
     cuts = _t(spark, tables_dir, "log_cuts")
     if side:
         cuts = cuts.where(F.col("side") == side)
-    verdicts = _write(ops.cut_verdicts(cuts, ops.bounds(records)), f"{out}/report")
+    verdicts = _write(ops.cut_verdicts(cuts, _bounds(spark, tables_dir)), f"{out}/report")
     return _write(ops.keep_within(records, ops.final_bounds(verdicts)), f"{out}/log")
 
 
@@ -75,12 +79,13 @@ def log_back_truncate_job(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def log_cut_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every cut (both sides, in cut_id order per log) and the bounds after it."""
-    return ops.cut_verdicts(_t(spark, tables_dir, "log_cuts"), ops.bounds(_records(spark, tables_dir)))
+    return ops.cut_verdicts(_t(spark, tables_dir, "log_cuts"), _bounds(spark, tables_dir))
 
 
 def log_bulk_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every point read, flagging indexes that are not found."""
-    return ops.bulk_read(_t(spark, tables_dir, "log_lookups"), _records(spark, tables_dir))
+    lookups = _t(spark, tables_dir, "log_lookups")
+    return ops.bulk_read(lookups, ops.requested_records(_t(spark, tables_dir, "log_entries"), lookups))
 
 
 def log_read_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +103,8 @@ def log_context_read(spark: SparkSession, tables_dir: str, radius: int = 5) -> D
     lookups = _t(spark, tables_dir, "log_lookups")
     ranges = lookups.select(F.col("lookup_id").alias("range_id"), "log_id",
                             (F.col("idx") - radius).alias("from_idx"), (F.col("idx") + radius).alias("to_idx"))
-    rows, _ = ops.range_read(ranges, _records(spark, tables_dir))
+    near = ranges.where("from_idx IS NOT NULL").select("log_id", F.explode(F.sequence("from_idx", "to_idx")).alias("idx"))
+    rows, _ = ops.range_read(ranges, ops.requested_records(_t(spark, tables_dir, "log_entries"), near))
     return rows.select(F.col("range_id").alias("lookup_id"), "log_id", "idx", "data")
 
 
@@ -107,20 +113,25 @@ def log_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.gap_audit(_t(spark, tables_dir, "log_entries"))
 
 
-def log_op_replay(spark: SparkSession, tables_dir: str, scratch: str | None = None) -> DataFrame:
-    """Final records after replaying appends and cuts together in time order.
-
-    The per-event verdicts are written once under ``scratch`` and read by both
-    the record selection and the final bounds.
-    """
-    scratch = scratch or fresh_dir(spark, "log_op_replay")
-    records = _records(spark, tables_dir)
+def _replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = _t(spark, tables_dir, "log_batches")
-    summaries = ops.batch_summaries(batches)
     times = batches.groupBy("batch_id").agg(F.min("submitted_at").alias("submitted_at"))
-    replayed = _write(ops.replay_events(summaries, times, _t(spark, tables_dir, "log_cuts"), ops.bounds(records)),
-                      f"{scratch}/events")
-    return ops.replay_records(records, batches, replayed)
+    return ops.replay_events(ops.batch_summaries(batches), times, _t(spark, tables_dir, "log_cuts"), _bounds(spark, tables_dir))
+
+
+def log_op_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final records after replaying appends and cuts together in time order."""
+    return ops.replay_records(_records(spark, tables_dir), _t(spark, tables_dir, "log_batches"), _replayed(spark, tables_dir))
+
+
+def log_failfast_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay each log until its first refused append or cut, and name what stopped it."""
+    logs = ops.named_logs(*[_t(spark, tables_dir, n) for n in ("log_entries", "log_batches", "log_cuts")])
+    start = ops.bounds_of(logs, _bounds(spark, tables_dir)).select(
+        "log_id", F.col("first_idx").alias("first"), F.col("last_idx").alias("last"))
+    return start.join(ops.until_refused(_replayed(spark, tables_dir)), "log_id", "left").select(
+        "log_id", F.coalesce("applied", F.lit(0)).cast("long").alias("applied"), F.coalesce("first_idx", "first").alias("first_idx"),
+        F.coalesce("last_idx", "last").alias("last_idx"), "error", "event", "event_id")
 
 
 # ---------------------------------------------------------------- SQL statements of the same results
@@ -210,7 +221,7 @@ SELECT log_id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS records, min(idx) AS
 FROM d GROUP BY log_id
 """
 
-LOG_OP_REPLAY_SQL = f"""
+_REPLAY_SQL = f"""
 WITH RECURSIVE b AS (SELECT batch_id, min(log_id) AS log_id, count(*) AS n_rows, min(idx - batch_pos) AS base,
                             (min(log_id) = max(log_id) AND min(batch_pos) = 1 AND max(batch_pos) = count(*)
                              AND min(idx - batch_pos) = max(idx - batch_pos)) AS consistent, min(submitted_at) AS t
@@ -234,7 +245,10 @@ WITH RECURSIVE b AS (SELECT batch_id, min(log_id) AS log_id, count(*) AS n_rows,
               CASE WHEN en.kind = 'batch' AND en.consistent AND en.base = r.l THEN en.base + en.n_rows
                    WHEN en.kind = 'cut' AND en.side = 'back' AND coalesce(r.l > 0 AND en.at_idx BETWEEN r.f AND r.l, false) THEN en.at_idx
                    ELSE r.l END
-       FROM r JOIN en ON en.log_id = r.log_id AND en.rn = r.rn + 1),
+       FROM r JOIN en ON en.log_id = r.log_id AND en.rn = r.rn + 1)
+"""
+
+LOG_OP_REPLAY_SQL = f"""{_REPLAY_SQL},
      fin AS (SELECT log_id, arg_max(f, rn) AS f, arg_max(l, rn) AS l FROM r GROUP BY log_id),
      w AS (SELECT log_id, idx, data, -1 AS ord FROM ({_RECORDS_SQL})
            UNION ALL
@@ -244,6 +258,19 @@ SELECT latest.log_id, latest.idx, latest.data FROM latest LEFT JOIN fin USING (l
 WHERE fin.f IS NULL OR latest.idx BETWEEN fin.f AND fin.l
 """
 
+LOG_FAILFAST_REPLAY_SQL = f"""{_REPLAY_SQL},
+     stop AS (SELECT log_id, min(rn) AS rn FROM r WHERE NOT ok GROUP BY log_id),
+     fin AS (SELECT r.log_id, max(r.rn) AS rn FROM r LEFT JOIN stop USING (log_id) WHERE stop.rn IS NULL OR r.rn <= stop.rn
+             GROUP BY r.log_id),
+     ids AS (SELECT log_id FROM log_entries UNION SELECT log_id FROM log_batches UNION SELECT log_id FROM log_cuts)
+SELECT ids.log_id, coalesce(CASE WHEN r.ok IS false THEN r.rn - 1 ELSE r.rn END, 0)::BIGINT AS applied,
+       coalesce(r.f, b.first_idx, 0)::BIGINT AS first_idx, coalesce(r.l, b.last_idx, 0)::BIGINT AS last_idx,
+       CASE WHEN r.ok IS false THEN CASE r.kind WHEN 'batch' THEN 'out_of_order' ELSE 'out_of_range' END END AS error,
+       CASE WHEN r.ok IS false THEN r.kind END AS event, CASE WHEN r.ok IS false THEN r.id END AS event_id
+FROM ids LEFT JOIN fin USING (log_id) LEFT JOIN r ON r.log_id = fin.log_id AND r.rn = fin.rn
+LEFT JOIN ({_BOUNDS_SQL}) b ON b.log_id = ids.log_id
+"""
+
 LOG_CONTEXT_READ_SQL = f"""
 SELECT q.lookup_id, q.log_id, r.idx, r.data
 FROM log_lookups q JOIN ({_RECORDS_SQL}) r ON r.log_id = q.log_id AND r.idx BETWEEN q.idx - 5 AND q.idx + 5

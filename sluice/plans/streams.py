@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators import sequenced as seqops
+from sluice.operators.messages import INT_TOPIC, JSON_TOPIC, TEXT_TOPIC, of_topic
 from sluice.session import fresh_dir
 from sluice.sources import topics
 from sluice.sources.destinations import create_destination, destination_schema, read_destination
 from sluice.sources.tables import MESSAGES, read_stream_table, read_table
 from sluice.streaming import jobs
 from sluice.streaming.sinks import read_batches
+from sluice.streaming.state import totals_table
 
 DRAIN = {"availableNow": True}
 PULL_SIZE = 1000
@@ -37,14 +39,15 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stream_table(spark, tables_dir, "key_updates")
 
 
-def message_feed(spark: SparkSession, tables_dir: str, folder: str, pull_size: int | None = PULL_SIZE) -> DataFrame:
-    """Publish the message table to a topic folder and stream it back.
+def message_feed(spark: SparkSession, tables_dir: str, folder: str, topic: str | None = None) -> DataFrame:
+    """Publish the messages (of one topic, or all) to a topic folder and stream them back.
 
-    With ``pull_size`` every file holds at most that many messages and each
-    micro-batch takes one file, which caps the rows of a micro-batch.
+    Every file holds at most ``PULL_SIZE`` messages and each micro-batch takes one
+    file, which caps the rows of a micro-batch.
     """
-    topics.publish(read_table(spark, tables_dir, "messages"), folder, rows_per_file=pull_size)
-    return topics.stream_topic(spark, folder, MESSAGES, files_per_trigger=1 if pull_size else None)
+    messages = read_table(spark, tables_dir, "messages")
+    topics.publish(of_topic(messages, topic) if topic else messages, folder, rows_per_file=PULL_SIZE)
+    return topics.stream_topic(spark, folder, MESSAGES, files_per_trigger=1)
 
 
 # ---------------------------------------------------------------- text
@@ -79,7 +82,9 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str, work: str | None
 def routed_running_count_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Main-route tokens with per-word running counts; side routes are written beside them."""
     work = work or fresh_dir(spark, "routed_running_count_job")
-    _wait(jobs.routed_running_count(_lines(spark, tables_dir), f"{work}/out", f"{work}/checkpoint", trigger=DRAIN))
+    totals = totals_table(f"{work}/totals", "word")
+    totals.create(spark)
+    _wait(jobs.routed_running_count(_lines(spark, tables_dir), f"{work}/out", totals, f"{work}/checkpoint", trigger=DRAIN))
     return read_batches(spark, f"{work}/out/running", T.StructType([
         T.StructField("line_id", T.LongType()), T.StructField("pos", T.LongType()),
         T.StructField("word", T.StringType()), T.StructField("running", T.LongType())]))
@@ -88,9 +93,11 @@ def routed_running_count_job(spark: SparkSession, tables_dir: str, work: str | N
 # ---------------------------------------------------------------- keyed readings
 
 def running_value_sum_streaming(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Every reading with its key's running sum, emitted by the stateful stream."""
+    """Every reading with its key's running sum, emitted while readings stream in."""
     work = work or fresh_dir(spark, "running_value_sum_streaming")
-    _wait(jobs.running_value_sum(_readings(spark, tables_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    totals = totals_table(f"{work}/totals", "key")
+    totals.create(spark)
+    _wait(jobs.running_value_sum(_readings(spark, tables_dir), f"{work}/out", totals, f"{work}/checkpoint", DRAIN))
     return read_batches(spark, f"{work}/out", T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
         T.StructField("running_sum", T.DecimalType(38, 0))]))
@@ -121,7 +128,7 @@ def keyed_latest_value_job(spark: SparkSession, tables_dir: str, work: str | Non
 def int_topic_relay_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Integer messages relayed to an output topic in shortest form, pulled in capped batches."""
     work = work or fresh_dir(spark, "int_topic_relay_job")
-    feed = message_feed(spark, tables_dir, f"{work}/feed")
+    feed = message_feed(spark, tables_dir, f"{work}/feed", INT_TOPIC)
     _wait(jobs.int_relay(feed, f"{work}/out", f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
     return read_batches(spark, f"{work}/out", T.StructType([
         T.StructField("msg_id", T.LongType()), T.StructField("delivery_attempt", T.IntegerType()),
@@ -131,7 +138,7 @@ def int_topic_relay_job(spark: SparkSession, tables_dir: str, work: str | None =
 def text_topic_relay_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Text messages decoded and published again as UTF-8, pulled in capped batches."""
     work = work or fresh_dir(spark, "text_topic_relay_job")
-    feed = message_feed(spark, tables_dir, f"{work}/feed")
+    feed = message_feed(spark, tables_dir, f"{work}/feed", TEXT_TOPIC)
     _wait(jobs.text_relay(feed, f"{work}/out", f"{work}/checkpoint", DRAIN))
     return read_batches(spark, f"{work}/out", T.StructType([
         T.StructField("msg_id", T.LongType()), T.StructField("delivery_attempt", T.IntegerType()),
@@ -148,7 +155,7 @@ def int_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str |
     """Integer messages appended to the destination int_rows."""
     work = work or fresh_dir(spark, "int_messages_to_table_job")
     schema = _destination(spark, tables_dir, "int_rows", f"{work}/int_rows")
-    feed = message_feed(spark, tables_dir, f"{work}/feed", pull_size=None)
+    feed = read_stream_table(spark, tables_dir, "messages")
     _wait(jobs.ints_to_table(feed, f"{work}/int_rows", schema, f"{work}/quarantine", f"{work}/checkpoint", trigger=DRAIN))
     return read_destination(spark, f"{work}/int_rows", schema)
 
@@ -157,7 +164,7 @@ def int_messages_fan_out_job(spark: SparkSession, tables_dir: str, work: str | N
     """Integer messages read once, printed and appended to int_rows."""
     work = work or fresh_dir(spark, "int_messages_fan_out_job")
     schema = _destination(spark, tables_dir, "int_rows", f"{work}/int_rows")
-    feed = message_feed(spark, tables_dir, f"{work}/feed", pull_size=None)
+    feed = read_stream_table(spark, tables_dir, "messages")
     _wait(jobs.ints_to_table(feed, f"{work}/int_rows", schema, f"{work}/quarantine", f"{work}/checkpoint",
                              console=True, trigger=DRAIN))
     return read_destination(spark, f"{work}/int_rows", schema)
@@ -167,7 +174,7 @@ def text_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str |
     """Text messages appended to the destination text_rows."""
     work = work or fresh_dir(spark, "text_messages_to_table_job")
     schema = _destination(spark, tables_dir, "text_rows", f"{work}/text_rows")
-    feed = message_feed(spark, tables_dir, f"{work}/feed", pull_size=None)
+    feed = read_stream_table(spark, tables_dir, "messages")
     _wait(jobs.texts_to_table(feed, f"{work}/text_rows", schema, f"{work}/checkpoint", DRAIN))
     return read_destination(spark, f"{work}/text_rows", schema)
 
@@ -176,7 +183,7 @@ def json_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str |
     """JSON messages loaded field by field into record_rows, pulled 1,000 at a time."""
     work = work or fresh_dir(spark, "json_messages_to_table_job")
     schema = _destination(spark, tables_dir, "record_rows", f"{work}/record_rows")
-    feed = message_feed(spark, tables_dir, f"{work}/feed")
+    feed = message_feed(spark, tables_dir, f"{work}/feed", JSON_TOPIC)
     _wait(jobs.json_records_to_table(feed, f"{work}/record_rows", schema, f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
     return read_destination(spark, f"{work}/record_rows", schema)
 
@@ -185,7 +192,7 @@ def json_pair_messages_to_table_job(spark: SparkSession, tables_dir: str, work:
     """JSON messages loaded into the one-column pair_rows through (field, value) pairs."""
     work = work or fresh_dir(spark, "json_pair_messages_to_table_job")
     schema = _destination(spark, tables_dir, "pair_rows", f"{work}/pair_rows")
-    feed = message_feed(spark, tables_dir, f"{work}/feed", pull_size=None)
+    feed = read_stream_table(spark, tables_dir, "messages")
     _wait(jobs.json_pairs_to_table(feed, f"{work}/pair_rows", schema, f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
     return read_destination(spark, f"{work}/pair_rows", schema)
 

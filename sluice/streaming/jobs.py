@@ -12,21 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sluice.functions import codecs as cx
 from sluice.functions import text as tx
 from sluice.operators import messages as msg
 from sluice.operators import sequenced as seqops
 from sluice.operators import text as textops
-from sluice.session import ship_package
 from sluice.sources.destinations import conform
 from sluice.streaming.sinks import KeyedUpdateTable, print_rows, write_batch
-from sluice.streaming.state import BUCKET, STATE_SCHEMA, bucket_of, running_totals_fn
+from sluice.streaming.state import continue_totals
 
 CHECKPOINT_EVERY = {"processingTime": "10 seconds"}
 COMPACT_EVERY = 50  # micro-batches between snapshots of a key table
-STATE_BUCKETS = 256
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -89,64 +86,46 @@ def stamp_ingestion(lines: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _start(stamped, lambda b, i: write_batch(b, out, i), checkpoint, trigger)
 
 
-ROUTED_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("pos", T.LongType()), T.StructField("word", T.StringType()),
-    T.StructField("ingest_ts", T.TimestampType()), T.StructField("route", T.StringType()),
-    T.StructField("is_main", T.BooleanType()), T.StructField("running", T.LongType()),
-])
-
-
-def routed_running_count(lines: DataFrame, out: str, checkpoint: str, threshold: int = 5,
-                         trigger: dict | None = None, buckets: int = STATE_BUCKETS) -> StreamingQuery:
+def routed_running_count(lines: DataFrame, out: str, totals: KeyedUpdateTable, checkpoint: str, threshold: int = 5,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Route lower-cased raw tokens by length and count main-route words per row.
 
-    Side routes pass through the same keyed operator untouched (a word's route
-    is fixed by its length), so the source is read once.  Outputs:
-    ``running`` (main route with running counts), ``overFive`` and ``equalFive``.
+    Outputs: ``running`` (main route with running counts), ``overFive`` and
+    ``equalFive``.  ``totals`` keeps the counts between micro-batches.
     """
-    ship_package(lines.sparkSession)
     stamped = lines.withColumn("ingest_ts", F.current_timestamp())
     toks = (stamped.select("line_id", "ingest_ts", F.posexplode(tx.lower_raw_tokens("text")).alias("p0", "word"))
             .select("line_id", (F.col("p0") + 1).cast("long").alias("pos"), "word", "ingest_ts"))
-    routed = (toks.withColumn("route", tx.length_route("word", threshold)).withColumn("is_main", F.col("route") == "main")
-              .withColumn(BUCKET, bucket_of("word", buckets)))
-    counted = routed.groupBy(BUCKET).applyInPandasWithState(
-        running_totals_fn("word", ["line_id", "pos"], None, "running", ROUTED_SCHEMA.fieldNames(), passthrough="is_main"),
-        ROUTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    routed = toks.withColumn("route", tx.length_route("word", threshold))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        main = batch.where("is_main").select("line_id", "pos", "word", "running")
-        write_batch(main, f"{out}/running", batch_id)
+        main = batch.where("route = 'main'").select("line_id", "pos", "word")
+        counted = continue_totals(main, totals, batch_id, ["line_id", "pos"], "running")
+        path = write_batch(counted.withColumn("running", F.col("running").cast("long")), f"{out}/running", batch_id)
         for side in ("overFive", "equalFive"):
             write_batch(batch.where(F.col("route") == side).select("line_id", "pos", "word", "ingest_ts"), f"{out}/{side}", batch_id)
-        print_rows(main, f"running counts, batch {batch_id}")
+        _maybe_compact(totals, batch, batch_id)
+        print_rows(batch.sparkSession.read.parquet(path), f"running counts, batch {batch_id}")
         batch.unpersist()
 
-    return _start(counted, sink, checkpoint, trigger)
+    return _start(routed, sink, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- keyed readings
 
-RUNNING_SUM_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()), T.StructField("value", T.LongType()),
-    T.StructField("event_ms", T.LongType()), T.StructField("running_sum", T.DecimalType(38, 0)),
-])
-
-
-def running_value_sum(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                      buckets: int = STATE_BUCKETS) -> StreamingQuery:
-    """Emit every reading with its key's running sum; totals live in the state store."""
-    ship_package(rows.sparkSession)
-    summed = rows.withColumn(BUCKET, bucket_of("key", buckets)).groupBy(BUCKET).applyInPandasWithState(
-        running_totals_fn("key", ["seq"], "value", "running_sum", RUNNING_SUM_SCHEMA.fieldNames(), as_decimal=True),
-        RUNNING_SUM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
+def running_value_sum(rows: DataFrame, out: str, totals: KeyedUpdateTable, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Emit every reading with its key's running sum; ``totals`` keeps the sums between micro-batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        path = write_batch(batch.select("seq", "key", "running_sum"), out, batch_id)
+        batch.persist()
+        summed = continue_totals(batch.select("seq", "key", "value"), totals, batch_id, ["seq"], "running_sum", F.col("value"))
+        path = write_batch(summed.drop("value"), out, batch_id)
+        _maybe_compact(totals, batch, batch_id)
         print_rows(batch.sparkSession.read.parquet(path), f"running sums, batch {batch_id}")
+        batch.unpersist()
 
-    return _start(summed, sink, checkpoint, trigger)
+    return _start(rows, sink, checkpoint, trigger)
 
 
 LATEST_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()),

@@ -1,72 +1,43 @@
 """Per-key running totals on a stream, one output row per input row.
 
-Streaming aggregates emit once per key and micro-batch; these totals run
-under ``applyInPandasWithState`` instead and emit a row for every input row.
-
-Rows are grouped by a hash bucket of the key rather than by the key itself:
-one vectorized pandas call handles all keys of a bucket in a micro-batch, and
-the bucket's state holds the running total of each of its keys (as JSON text,
-so totals of any size survive).  Within a micro-batch a key's rows are ordered
-by the given columns; across micro-batches the stored totals continue the
-count, so rows must arrive in order across micro-batches.
+Within a micro-batch the totals are the batch operator's, which splits a hot key
+into ranges.  A key table holds every key's total after each micro-batch and gives
+the next one its start, so rows must arrive in order across micro-batches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-
-BUCKET = "_state_bucket"
-STATE_SCHEMA = "totals string"
-_INT64_SAFE = 2 ** 62
+from pyspark.sql import types as T
 
+from sluice.operators.running import range_bucket, running_total
+from sluice.streaming.sinks import KeyedUpdateTable
 
-def bucket_of(key: str, buckets: int) -> Column:
-    """Hash bucket a key's rows are grouped under."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+TOTAL = T.DecimalType(38, 0)
 
 
-def running_totals_fn(key: str, order: Sequence[str], value: str | None, out: str, out_columns: Sequence[str],
-                      passthrough: str | None = None, as_decimal: bool = False):
-    """Build a state function adding ``out`` = running sum of ``value`` per ``key``
-    (a running count when ``value`` is None).
+def totals_table(folder: str, key: str) -> KeyedUpdateTable:
+    """Per key, its total as of the latest micro-batch that changed it."""
+    return KeyedUpdateTable(folder, [key], ["total"], "as_of", T.StructType([
+        T.StructField(key, T.StringType()), T.StructField("as_of", T.LongType()), T.StructField("total", TOTAL)]))
 
-    Rows whose ``passthrough`` column is false leave the totals alone and get a
-    NULL ``out``; side outputs can travel through the same operator this way.
-    """
-    order = list(order)
-    out_columns = list(out_columns)
 
-    def fn(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat([b for b in batches if len(b)], ignore_index=True)
-        totals: dict[str, int] = json.loads(state.get[0]) if state.exists else {}
-        pdf = pdf.sort_values([key, *order], kind="stable").reset_index(drop=True)
-        counted = pdf[passthrough].to_numpy(dtype=bool) if passthrough else np.ones(len(pdf), dtype=bool)
-        result = pd.Series([None] * len(pdf), dtype=object)
-        sub = pdf[counted]
-        if len(sub):
-            if value is None:
-                step = pd.Series(np.ones(len(sub), dtype=np.int64), index=sub.index)
-            else:
-                step = pd.to_numeric(sub[value], errors="coerce").fillna(0)
-            if step.abs().max() * len(step) < _INT64_SAFE:
-                partial = step.astype(np.int64).groupby(sub[key], sort=False).cumsum()
-            else:
-                partial = step.astype(object).groupby(sub[key], sort=False).cumsum()
-            base = sub[key].map(lambda k: totals.get(k, 0))
-            run = [int(b) + int(p) for b, p in zip(base, partial)]
-            result.loc[sub.index] = [Decimal(r) for r in run] if as_decimal else run
-            for k, r in zip(sub[key], run):
-                totals[k] = r
-            state.update((json.dumps(totals),))
-        pdf[out] = result
-        yield pdf[out_columns]
+def continue_totals(rows: DataFrame, totals: KeyedUpdateTable, batch_id: int, order: Sequence[str], out: str,
+                    value: Column | None = None) -> DataFrame:
+    """Add ``out``: the key's running sum of ``value`` (a running count without one) over all micro-batches.
 
-    return fn
+    The new totals are written before the rows are returned.  A replayed micro-batch
+    starts from the totals before it, so it gives the same rows.
+    """
+    key = totals.keys[0]
+    step = F.lit(1) if value is None else value
+    before = totals.current(rows.sparkSession, before=batch_id).select(key, F.col("total").alias("_before"))
+    start = F.coalesce("_before", F.lit(0))
+    added = rows.groupBy(key).agg(F.coalesce(F.sum(step.cast(TOTAL)), F.lit(0)).alias("_added"))
+    totals.upsert(added.join(before, key, "left").select(
+        key, F.lit(batch_id).cast("long").alias("as_of"), (start + F.col("_added")).cast(TOTAL).alias("total")), batch_id)
+    inside = running_total(rows, [key], order, range_bucket(rows, order[0]), step, "_inside", TOTAL.simpleString())
+    return inside.join(before, key, "left").select(*rows.columns, (start + F.col("_inside")).cast(TOTAL).alias(out))

@@ -20,6 +20,7 @@ SQL_CHECKED = [
     ("log_bulk_read_job", plans.log_bulk_read_job, plans.LOG_BULK_READ_SQL),
     ("log_gap_audit", plans.log_gap_audit, plans.LOG_GAP_AUDIT_SQL),
     ("log_op_replay", plans.log_op_replay, plans.LOG_OP_REPLAY_SQL),
+    ("log_failfast_replay_job", plans.log_failfast_replay_job, plans.LOG_FAILFAST_REPLAY_SQL),
     ("log_context_read", plans.log_context_read, plans.LOG_CONTEXT_READ_SQL),
 ]
 
@@ -87,44 +88,31 @@ def test_cut_rules(spark):
     assert sorted(r.idx for r in kept.collect()) == [90]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_cut_fixpoint_equals_scan(spark, folder, tmp_path):
-    """Forcing every log onto the parallel fixed-point path gives the sequential verdicts."""
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    from sluice.sources.tables import read_table
-    records = ops.log_records(read_table(spark, d, "log_entries"))
-    cuts = read_table(spark, d, "log_cuts")
-    got = ops.cut_verdicts(cuts, ops.bounds(records), scratch=str(tmp_path), scan_max=0)
-    assert_same_rows(got, duck(d), plans.LOG_CUT_CHECK_SQL)
-
-
-def test_cut_fixpoint_dependency_chain(spark, tmp_path):
-    """Each cut's verdict flips the next one's: the loop must run to the end of the chain."""
-    records = spark.createDataFrame([("L", i, b"d") for i in range(1, 41)], "log_id string, idx long, data binary")
-    cuts, at = [], 1
-    for c in range(1, 16):
-        cuts.append((c, "L", "front" if c % 2 else "back", 40 - c if c % 2 == 0 else c))
-    cdf = spark.createDataFrame(cuts, "cut_id long, log_id string, side string, at_idx long")
-    scan = {r.cut_id: tuple(r[3:]) for r in ops.cut_verdicts(cdf, ops.bounds(records), scratch=str(tmp_path)).collect()}
-    fix = {r.cut_id: tuple(r[3:]) for r in ops.cut_verdicts(cdf, ops.bounds(records), scratch=str(tmp_path), scan_max=0).collect()}
-    assert scan == fix
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_replay_fixpoint_equals_scan(spark, folder, tmp_path):
-    """Forcing every log onto the parallel fixed-point replay gives the sequential result."""
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+def test_long_logs_are_scanned_in_blocks(spark, tmp_path):
+    """One refused batch before a thousand good ones, with cuts among them: as many steps as blocks."""
     from pyspark.sql import functions as F
-    from sluice.sources.tables import read_table
-    records = ops.log_records(read_table(spark, d, "log_entries"))
-    batches = read_table(spark, d, "log_batches")
-    summaries = ops.batch_summaries(batches)
-    times = batches.groupBy("batch_id").agg(F.min("submitted_at").alias("submitted_at"))
-    cuts = read_table(spark, d, "log_cuts")
-    scanned = ops.replay_events(summaries, times, cuts, ops.bounds(records), scratch=str(tmp_path))
-    forced = ops.replay_events(summaries, times, cuts, ops.bounds(records), scratch=str(tmp_path), scan_max=0)
-    assert rows_of_spark(forced) == rows_of_spark(scanned)
-    assert_same_rows(ops.replay_records(records, batches, forced), duck(d), plans.LOG_OP_REPLAY_SQL)
+    batches = spark.range(1001).select(
+        F.col("id").alias("batch_id"), F.lit("L").alias("log_id"), F.lit(1).alias("batch_pos"),
+        F.when(F.col("id") == 0, 7).otherwise(F.col("id")).alias("idx"), F.timestamp_seconds("id").alias("submitted_at"))
+    cuts = spark.createDataFrame([(1, "L", "front", 300, 400), (2, "L", "front", 299, 401), (3, "L", "back", None, 402)],
+                                 "cut_id long, log_id string, side string, at_idx long, t long").withColumn(
+        "requested_at", F.timestamp_seconds("t"))
+    empty = ops.bounds(spark.createDataFrame([], "log_id string, idx long"))
+    times = batches.select("batch_id", "submitted_at")
+    got = ops.replay_events(ops.batch_summaries(batches), times, cuts, empty, scratch=str(tmp_path), per_block=400).collect()
+    assert sorted((r.kind, r.id) for r in got if r.status != "ok") == [("batch", 0), ("cut", 2), ("cut", 3)]
+    assert [(r.first_after, r.last_after) for r in got if r.ord == 1003] == [(300, 1000)]
+    assert len(list(tmp_path.glob("scan-*/block*"))) == 3
+
+
+def test_refusals_as_exceptions(spark):
+    rows = [("A", "batch", 1, 0, "ok", 1, 4), ("A", "cut", 9, 1, "out_of_range", 1, 4), ("A", "batch", 2, 2, "ok", 1, 6),
+            ("B", "batch", 3, 0, "ok", 1, 1)]
+    replayed = spark.createDataFrame(rows, "log_id string, kind string, id long, ord long, status string, first_after long, last_after long")
+    report = {r.log_id: r for r in ops.until_refused(replayed).collect()}
+    assert tuple(report["A"])[1:] == (1, 1, 4, "out_of_range", "cut", 9)
+    assert tuple(report["B"])[1:] == (1, 1, 1, None, None, None)
+    assert isinstance(ops.refusal(report["A"]), ops.OutOfRange) and ops.refusal(report["B"]) is None
 
 
 def test_log_lifecycle(spark):

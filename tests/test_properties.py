@@ -131,7 +131,7 @@ def test_replay_matches_list_model(spark, tmp_path_factory, initial_last, plan):
     got = {(r.kind, r.id): r.status == "ok" for r in replayed.where(F.col("log_id") == "L").collect()}
     assert got == verdicts
     forced = ops.replay_events(summaries, times, cuts, ops.bounds(spark_recs),
-                               scratch=str(tmp_path_factory.mktemp("replay")), scan_max=0)
+                               scratch=str(tmp_path_factory.mktemp("replay")), per_block=4)
     assert sorted(map(tuple, forced.collect())) == sorted(map(tuple, replayed.collect()))
     final = {r.idx: bytes(r.data) for r in ops.replay_records(spark_recs, batches, replayed).where(F.col("log_id") == "L").collect()}
     assert final == recs

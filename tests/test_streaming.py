@@ -21,6 +21,7 @@ from sluice.sources.destinations import create_destination, destination_schema,
 from sluice.sources.tables import KEY_UPDATES, LOG_BATCHES, MESSAGES, TEXT_LINES, read_table
 from sluice.streaming import jobs
 from sluice.streaming.sinks import read_batches, write_batch
+from sluice.streaming.state import continue_totals, totals_table
 from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
 from tests.streamkit import release, stage_in_order
 
@@ -64,8 +65,10 @@ def test_routed_running_count_restart(spark, folder, tmp_path):
     lines = read_table(spark, sf001, "text_lines")
     staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
     out = str(tmp_path / "out")
+    totals = totals_table(str(tmp_path / "totals"), "word")
+    totals.create(spark)
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), TEXT_LINES,
-                      lambda s: jobs.routed_running_count(s, out, str(tmp_path / "ck"), trigger=DRAIN, buckets=16))
+                      lambda s: jobs.routed_running_count(s, out, totals, str(tmp_path / "ck"), trigger=DRAIN))
     got = read_batches(spark, f"{out}/running", T.StructType([
         T.StructField("line_id", T.LongType()), T.StructField("pos", T.LongType()),
         T.StructField("word", T.StringType()), T.StructField("running", T.LongType())]))
@@ -80,13 +83,24 @@ def test_running_value_sum_streaming_restart(spark, odd, tmp_path):
     rows = read_table(spark, odd, "key_updates")
     staged = stage_in_order(rows, "seq", str(tmp_path / "staged"), 4)
     out = str(tmp_path / "out")
+    totals = totals_table(str(tmp_path / "totals"), "key")
+    totals.create(spark)
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), KEY_UPDATES,
-                      lambda s: jobs.running_value_sum(s, out, str(tmp_path / "ck"), DRAIN, buckets=16))
+                      lambda s: jobs.running_value_sum(s, out, totals, str(tmp_path / "ck"), DRAIN))
     got = read_batches(spark, out, T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
                                                  T.StructField("running_sum", T.DecimalType(38, 0))]))
     assert rows_of_spark(got) == rows_of_duck(duck(odd), keyedplans.RUNNING_VALUE_SUM_PER_KEY_SQL)
 
 
+def test_running_sums_stay_exact_beyond_doubles(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", 2 ** 53 + 1, 0), (2, "a", None, 0), (3, "a", 2, 0)], KEY_UPDATES)
+    totals = totals_table(str(tmp_path / "totals"), "key")
+    totals.create(spark)
+    for batch_id, part in enumerate((rows.where("seq < 3"), rows.where("seq = 3"))):
+        got = continue_totals(part, totals, batch_id, ["seq"], "sum", F.col("value")).collect()
+    assert [int(r["sum"]) for r in got] == [2 ** 53 + 3]
+
+
 def test_keyed_latest_value_and_merge_restart(spark, odd, tmp_path):
     rows = read_table(spark, odd, "key_updates")
     staged = stage_in_order(rows, "seq", str(tmp_path / "staged"), 4)
@@ -251,11 +265,11 @@ def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path,
     calls = {"n": 0}
     real_print = jobs.print_rows
 
-    def failing_once(df, label, rows=20):
+    def failing_once(df, label):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("executor lost after the writes of this micro-batch (made up for the test)")
-        real_print(df, label, rows)
+        real_print(df, label)
 
     monkeypatch.setattr(jobs, "print_rows", failing_once)
     q = jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN)
