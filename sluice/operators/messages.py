@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import codecs as cx
+from sluice.operators.running import range_bucket, running_total
+from sluice.sources.destinations import conform
 
 INT_TOPIC = "meter-ints"
 TEXT_TOPIC = "note-texts"
@@ -42,7 +45,11 @@ def int_round_trip(messages: DataFrame) -> DataFrame:
 
 
 def parse_json_records(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``_json``: the parse of the payload against ``fields`` (see ``codecs.json_fields``)."""
+    """Add ``_json``: the parse of the payload against ``fields`` (see ``codecs.json_fields``).
+
+    Turns on the session's setting for repeated names inside a value, which are valid JSON.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return messages.withColumn("_json", cx.json_fields(F.col("payload").cast("string"), fields))
 
 
@@ -69,11 +76,60 @@ def json_records(messages: DataFrame, fields: Sequence[str], fallback: dict[str,
 
 def json_quarantine(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Messages that cannot be loaded: not_object (incl. empty/blank) or missing_field."""
-    parsed = parse_json_records(messages, fields)
+    return with_json_reason(messages, fields).where(F.col("reason").isNotNull())
+
+
+def with_json_reason(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``reason``: why a message cannot be loaded, NULL if it can."""
     st = F.col("_json.status")
     reason = (F.when(st.isin(cx.JSON_NOT_OBJECT, cx.JSON_BLANK), F.lit("not_object"))
               .when(st == cx.JSON_MISSING, F.lit("missing_field")))
-    return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_json")
+    return parse_json_records(messages, fields).withColumn("reason", reason).drop("_json")
+
+
+class UndecodableMessage(ValueError):
+    """The message that stopped a load in fail mode."""
+
+    def __init__(self, topic: str, msg_id: int, delivery_attempt: int, reason: str):
+        super().__init__(f"{topic}: message {msg_id}, attempt {delivery_attempt}: {reason}")
+        self.msg_id, self.delivery_attempt, self.reason = msg_id, delivery_attempt, reason
+
+
+def load_or_fail(messages: DataFrame, topic: str, schema: T.StructType, folder: str) -> None:
+    """Load a topic's messages into the new destination ``folder`` up to the first undecodable one.
+
+    Messages count in the order of ``received_at``, ``msg_id`` and ``delivery_attempt``.
+    Those before the undecodable one are written; then :class:`UndecodableMessage` is raised.
+    """
+    fields = schema.fieldNames()
+    rows = of_topic(messages, topic)
+    if topic == INT_TOPIC:
+        rows = decode_ints(rows).withColumn("reason", F.when(F.col("status") == "empty", F.lit("empty"))).withColumnRenamed(
+            "value", fields[0])
+    elif topic == TEXT_TOPIC:
+        rows = decode_texts(rows).withColumn("reason", F.lit(None).cast("string")).withColumnRenamed("text", fields[0])
+    else:
+        rows = json_records(with_json_reason(rows, fields), fields)
+    order = {"at": F.unix_micros("received_at"), "msg_id": F.col("msg_id"), "delivery_attempt": F.col("delivery_attempt")}
+    place = F.struct(*[c.alias(name) for name, c in order.items()])
+    stop = rows.where("reason IS NOT NULL").agg(F.min(F.struct(place.alias("place"), "reason")).alias("stop")).first()["stop"]
+    if stop:
+        end = F.struct(*[F.lit(v).cast("int" if name == "delivery_attempt" else "long").alias(name)
+                         for name, v in stop["place"].asDict().items()])
+        rows = rows.where(place < end)
+    conform(rows, schema).write.parquet(folder)
+    if stop:
+        raise UndecodableMessage(topic, stop["place"]["msg_id"], stop["place"]["delivery_attempt"], stop["reason"])
+
+
+def as_logs(messages: DataFrame, scratch: str) -> DataFrame:
+    """Each topic as a gap-free log that holds every message once, numbered by first arrival."""
+    once = dedup(messages).select(F.col("topic").alias("log_id"), "msg_id", F.col("payload").alias("data"),
+                                  F.unix_micros("first_received_at").alias("at"))
+    once.write.parquet(scratch)
+    once = messages.sparkSession.read.parquet(scratch)
+    return running_total(once, ["log_id"], ["at", "msg_id"], range_bucket(once, "at"), out="idx").select(
+        "log_id", "idx", "msg_id", "data")
 
 
 def json_pairs(messages: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -106,6 +106,22 @@ def word_document_frequency(lines: DataFrame) -> DataFrame:
     return per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("documents"), F.sum("count").cast("long").alias("count"))
 
 
+def document_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Each document's ``k`` words with the highest ``count * ln(documents / documents using the word)``.
+
+    Scores that agree to 9 decimals are ordered by word.  Words that every document
+    uses score 0 and are left out.
+    """
+    ensure_scratch_root(lines.sparkSession)
+    counts = word_counts_per_document(lines).checkpoint(eager=True)
+    documents = counts.select("doc_id").distinct().count()
+    use = counts.groupBy("word").agg(F.count("*").alias("used")).where(F.col("used") < documents)
+    scored = counts.join(use, "word").withColumn("score", F.col("count") * F.log(F.lit(float(documents)) / F.col("used")))
+    best = Window.partitionBy("doc_id").orderBy(F.round("score", 9).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= k).select(
+        "doc_id", "rank", "word", "count", "score")
+
+
 def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties by word; a per-partition top-k then a merge."""
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)

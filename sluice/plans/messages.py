@@ -66,6 +66,31 @@ def message_payload_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.payload_profile(_messages(spark, tables_dir))
 
 
+def message_failfast_load_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load each topic into its table until its first undecodable message, and report what stopped it."""
+    out = out_dir or fresh_dir(spark, "message_failfast_load_job")
+    columns, messages = read_table(spark, tables_dir, "target_columns"), _messages(spark, tables_dir)
+    report = []
+    for topic, table in ((ops.INT_TOPIC, "int_rows"), (ops.TEXT_TOPIC, "text_rows"), (ops.JSON_TOPIC, RECORD_TABLE)):
+        stop = (None, None, None)
+        try:
+            ops.load_or_fail(messages, topic, destination_schema(columns, table), f"{out}/{table}")
+        except ops.UndecodableMessage as error:
+            stop = (error.msg_id, error.delivery_attempt, error.reason)
+        loaded = spark.read.parquet(f"{out}/{table}").count()
+        if loaded or stop[2]:
+            report.append((topic, "failed" if stop[2] else "loaded", loaded, *stop))
+    return spark.createDataFrame(
+        report, "topic string, status string, loaded_rows long, msg_id long, delivery_attempt int, reason string")
+
+
+def messages_to_log_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The message feed stored as sequenced logs: one per topic, every message once."""
+    out = out_dir or fresh_dir(spark, "messages_to_log_job")
+    ops.as_logs(_messages(spark, tables_dir), f"{out}/_messages").write.parquet(f"{out}/log")
+    return spark.read.parquet(f"{out}/log")
+
+
 def json_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON messages that cannot be loaded into record_rows, with the reason."""
     fields = destination_fields(spark, tables_dir, RECORD_TABLE)
@@ -166,3 +191,10 @@ SELECT origin, msg_id, publish_time, value FROM r WHERE rn = 1
 PUBLISH_LINES_AS_MESSAGES_SQL = """
 SELECT line_id, encode(text) AS payload FROM text_lines WHERE text IS NOT NULL
 """
+
+MESSAGES_TO_LOG_SQL = """
+SELECT topic AS log_id, row_number() OVER (PARTITION BY topic ORDER BY first_at, msg_id)::BIGINT AS idx, msg_id, data
+FROM (SELECT msg_id, arg_min(topic, delivery_attempt) AS topic, arg_min(payload, delivery_attempt) AS data,
+             min(received_at) AS first_at
+      FROM messages GROUP BY msg_id)
+"""

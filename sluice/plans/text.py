@@ -114,6 +114,11 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_document_frequency(_lines(spark, tables_dir))
 
 
+def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each document apart from the others, with their scores."""
+    return ops.document_keywords(read_table(spark, tables_dir, "text_lines"))
+
+
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent words with ranks."""
     return ops.top_words(ops.word_counts(ops.lowercase_tokens(_lines(spark, tables_dir))), k)
@@ -258,3 +263,13 @@ SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, timezone('UTC', received_at)
        coalesce(max(us - first_later) FILTER (WHERE us - first_later > 0) / 1000000.0, 0.0)::DOUBLE AS max_late_s
 FROM l GROUP BY 1
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_PER_DOCUMENT_SQL}), n AS (SELECT count(DISTINCT doc_id) AS docs FROM c),
+     d AS (SELECT word, count(*) AS used FROM c GROUP BY word),
+     s AS (SELECT c.doc_id, c.word, c.count, c.count * ln(n.docs::DOUBLE / d.used) AS score FROM c JOIN d USING (word), n
+           WHERE d.used < n.docs)
+SELECT doc_id, rank, word, count, score
+FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, word)::BIGINT AS rank FROM s)
+WHERE rank <= 10
+"""

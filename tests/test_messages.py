@@ -9,9 +9,11 @@ from collections import Counter
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import codecs as cx
 from sluice.plans import messages as plans
+from sluice.sources.tables import read_table
 from tests import jsonref
 from tests.conftest import assert_same_rows, duck
 
@@ -19,6 +21,7 @@ SQL_CHECKED = [
     ("decode_int_messages", plans.decode_int_messages, plans.DECODE_INT_MESSAGES_SQL),
     ("int_codec_round_trip", plans.int_codec_round_trip, plans.INT_CODEC_ROUND_TRIP_SQL),
     ("message_payload_profile", plans.message_payload_profile, plans.MESSAGE_PAYLOAD_PROFILE_SQL),
+    ("messages_to_log_job", plans.messages_to_log_job, plans.MESSAGES_TO_LOG_SQL),
     ("dedup_messages", plans.dedup_messages, plans.DEDUP_MESSAGES_SQL),
     ("origin_latest_int", plans.origin_latest_int, plans.ORIGIN_LATEST_INT_SQL),
     ("publish_lines_as_messages", plans.publish_lines_as_messages, plans.PUBLISH_LINES_AS_MESSAGES_SQL),
@@ -170,3 +173,39 @@ def test_pairs_for_a_two_field_destination(spark):
                    4: (None, None, "error"), 5: (None, None, "error"), 6: (None, None, "error"), 7: (None, None, "error")}
     filled = {r.msg_id: (r.string, r.k) for r in ops.fill_from_pair(pairs.where("status = 'ok'"), ["string", "k"], keep=["msg_id"]).collect()}
     assert filled == {0: ("7", "7"), 1: ("null", "null"), 2: ("", ""), 3: ("[1]", "[1]")}
+
+
+def test_repeated_names_inside_a_value_load_whatever_the_session_says(spark):
+    from sluice.operators import messages as ops
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Made-up payloads for the test.
+    payloads = ['{"string":"a","k":{"x":1,"x":2}}', '[1,{"a":1,"a":2}]', '{"string":"a","k":1e400}']
+    df = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "msg_id long, payload binary")
+    got = {r.msg_id: (r.string, r.k, r.status) for r in ops.json_records(df, ["string", "k"]).collect()}
+    assert got == {0: ("a", "", "ok"), 1: (None, None, "rejected"), 2: ("a", "Infinity", "ok")}
+
+
+def test_fail_mode_stops_at_the_first_undecodable_message(spark, tmp_path):
+    from sluice.operators import messages as ops
+    from sluice.sources.destinations import read_destination
+    # Made-up payloads for the test; message 3 lacks a field, message 5 is no object.
+    payloads = {1: '{"string":"a","k":1}', 2: "{bad", 3: '{"string":"a"}', 4: '{"string":"b","k":2}', 5: "7"}
+    rows = [(ops.JSON_TOPIC, i, 1, p.encode(), i) for i, p in payloads.items()] + [(ops.TEXT_TOPIC, 6, 1, b"", 0)]
+    df = spark.createDataFrame(rows, "topic string, msg_id long, delivery_attempt int, payload binary, s long").withColumn(
+        "received_at", F.timestamp_seconds("s"))
+    schema = T.StructType([T.StructField("string", T.StringType()), T.StructField("k", T.StringType())])
+    with pytest.raises(ops.UndecodableMessage, match="message 3, attempt 1: missing_field"):
+        ops.load_or_fail(df, ops.JSON_TOPIC, schema, str(tmp_path / "records"))
+    assert sorted(map(tuple, read_destination(spark, str(tmp_path / "records"), schema).collect())) == [("a", "1"), ("test", None)]
+    ops.load_or_fail(df, ops.TEXT_TOPIC, T.StructType([T.StructField("text", T.StringType())]), str(tmp_path / "texts"))
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == 1
+
+
+def test_fail_mode_reports_every_topic(spark, sf001):
+    report = {r.topic: r for r in plans.message_failfast_load_job(spark, sf001).collect()}
+    totals = {r.topic: r["count"] for r in read_table(spark, sf001, "messages").groupBy("topic").count().collect()}
+    assert report["note-texts"].loaded_rows == totals["note-texts"] and report["note-texts"].status == "loaded"
+    first = (plans.decode_int_messages(spark, sf001).where("status = 'empty'")
+             .join(read_table(spark, sf001, "messages").select("msg_id", "delivery_attempt", "received_at"), ["msg_id", "delivery_attempt"])
+             .orderBy("received_at", "msg_id", "delivery_attempt").first())
+    assert report["meter-ints"].msg_id == (first.msg_id if first else None)

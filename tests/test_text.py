@@ -24,6 +24,7 @@ SQL_CHECKED = [
     ("word_document_frequency", plans.word_document_frequency, plans.WORD_DOCUMENT_FREQUENCY_SQL),
     ("word_count_per_source", plans.word_count_per_source, plans.WORD_COUNT_PER_SOURCE_SQL),
     ("arrival_lateness", plans.arrival_lateness, plans.ARRIVAL_LATENESS_SQL),
+    ("document_keywords", plans.document_keywords, plans.DOCUMENT_KEYWORDS_SQL),
     ("top_words", plans.top_words, plans.TOP_WORDS_SQL),
     ("tokens_per_line", plans.tokens_per_line, plans.TOKENS_PER_LINE_SQL),
 ]
