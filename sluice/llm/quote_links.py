@@ -71,14 +71,14 @@ def conversations(messages: DataFrame, id_col: str = "message_id", order_col: st
     says which message came first; it also orders the result within a conversation.
     """
     links = written(reply_links(messages, id_col, order_col, text_col), "reply-links")
-    # Follow links twice as far in every round; a message's link always leads to an earlier one.
-    chains, open_chains = links.select("id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")), True
-    while open_chains:
-        further = chains.alias("a").join(chains.alias("b"), F.expr("a.top = b.id"), "left").select(
-            "a.id", F.coalesce("b.top", "a.top").alias("top"), (F.col("a.depth") + F.coalesce("b.depth", F.lit(0))).alias("depth"),
-            F.col("b.id").isNotNull().alias("moved"))
-        chains = written(further, "reply-chains")
-        open_chains = not chains.where("moved").isEmpty()
+    # Follow open chains twice as far in every round; a message's link always leads to an earlier one.
+    answers = links.select(F.col("id").alias("top"), F.lit(True).alias("answers"))
+    chains = written(links.select("id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")).join(answers, "top", "left").select(
+        "id", "top", "depth", F.col("answers").isNotNull().alias("open")), "reply-chains")
+    while not chains.where("open").isEmpty():
+        further = chains.where("open").alias("a").join(chains.alias("b"), F.expr("a.top = b.id")).select(
+            "a.id", "b.top", (F.col("a.depth") + F.col("b.depth")).alias("depth"), "b.open")
+        chains = written(chains.where("NOT open").unionByName(further), "reply-chains")
     placed = links.join(chains, "id").select("id", "reply_to", "top", "depth")
     return (messages.alias("m").join(placed.alias("p"), F.col(f"m.{id_col}") == F.col("p.id"), "left")
             .select(F.coalesce("p.top", f"m.{id_col}").alias("conversation_id"), F.coalesce("p.depth", F.lit(0)).alias("depth"),
