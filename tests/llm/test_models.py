@@ -119,3 +119,24 @@ def test_spelling_prefers_words_like_the_known_ones(spark):
     model = {"filter": lm_scoring.build_filter(lm_scoring.gram_counts(known)), "words": 120, "symbols": 50 * 7 + 40 * 8 + 30 * 7}
     good, bad, short = lm_scoring.word_scores(model, pa.array(["canana", "nxqzvw", "banana"]))
     assert bad < good - 3 and good < short < 0
+
+
+def test_the_order_of_words_matters(spark):
+    rng = np.random.default_rng(3)
+    follows = {w: [f"w{i}" for i in rng.integers(0, 200, 3)] for w in (f"w{i}" for i in range(200))}
+
+    def walk():
+        text = ["w0"]
+        while len(text) < 80:
+            text.append(str(rng.choice(follows[text[-1]])))
+        return text
+
+    unseen = [walk() for _ in range(20)]
+    rows = [(i, " ".join(walk()), True) for i in range(300)]
+    rows += [(1000 + i, " ".join(t), False) for i, t in enumerate(unseen)]
+    rows += [(2000 + i, " ".join(rng.permutation(t)), False) for i, t in enumerate(unseen)]
+    out = {r.doc_id: r for r in lm_scoring.score_texts(
+        spark.createDataFrame(rows, "doc_id bigint, text string, training boolean"), "training").collect()}
+    for i in range(20):
+        assert out[1000 + i].base_score == pytest.approx(out[2000 + i].base_score)
+        assert out[1000 + i].score > out[2000 + i].score + 20 and out[1000 + i].score > out[1000 + i].base_score + 20
