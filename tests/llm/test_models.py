@@ -140,3 +140,15 @@ def test_the_order_of_words_matters(spark):
     for i in range(20):
         assert out[1000 + i].base_score == pytest.approx(out[2000 + i].base_score)
         assert out[1000 + i].score > out[2000 + i].score + 20 and out[1000 + i].score > out[1000 + i].base_score + 20
+
+
+def test_a_filter_in_several_groups_reads_the_same(spark, monkeypatch):
+    grams = np.arange(1, 20_001, dtype=np.int64) * 7_919
+    counts = spark.createDataFrame([(int(g), int(1 + g % 300)) for g in grams], "gram long, count long")
+    monkeypatch.setattr(lm_scoring, "PART_GRAMS", 1000)
+    monkeypatch.setattr(lm_scoring, "GROUP_BYTES", 100_000)
+    table = lm_scoring.build_filter(counts)
+    assert len(table["groups"]) > 3
+    read = lm_scoring.read_counts(table, grams.view(np.uint64))
+    assert (np.abs(np.log2(read / (1 + grams % 300))) <= 1).mean() > 0.98
+    assert (lm_scoring.read_counts(table, (grams + 3).view(np.uint64)) == 0).mean() > 0.97
