@@ -1,11 +1,13 @@
 """Rebuild conversations from messages that quote each other.
 
 Mail and forum replies repeat what they answer behind ``>`` marks, nested once
-per earlier reply.  Every quoted line is hashed without marks, case and spacing and
-joined to the latest earlier message that wrote this line itself.  Lines of the
-shallowest quote level come from the message that was answered; where several
-messages match, the one that wrote most of the quoted characters is taken.  Following
-these links to their end gives each message its conversation and depth.
+per earlier reply.  All that a message quotes at one level is hashed without marks,
+case and spacing and joined to the latest earlier message whose own text is just that.
+So is every single line, which finds the originals of shortened quotes.  Quotes of the
+shallowest level come from the message that was answered; a message that wrote the whole
+passage goes before those that wrote lines of it, and among these the one that wrote
+most of the quoted characters is taken.  Following these links to their end gives each
+message its conversation and depth.
 
 Lines that very many messages contain do not gather in one task: a line's
 occurrences are cut into ranges of the sending order.
@@ -46,21 +48,25 @@ def own_text(text: Column) -> Column:
 
 def reply_links(messages: DataFrame, id_col: str, order_col: str, text_col: str) -> DataFrame:
     """``id`` and ``reply_to`` of every message that quotes an earlier one."""
+    parts = F.filter(F.transform(quoted_lines(F.col(text_col)), lambda s: F.struct(
+        s["level"].alias("level"), F.lower(F.trim(F.regexp_replace(s["line"], r"\s+", " "))).alias("line"),
+        F.lit(0).alias("whole"))), lambda s: s["line"] != "")
+    passages = F.transform(F.array_distinct(F.col("parts.level")), lambda level: F.struct(
+        level.alias("level"), F.array_join(F.transform(F.filter("parts", lambda s: s["level"] == level), lambda s: s["line"]), "\n").alias("line"),
+        F.lit(1).alias("whole")))
     lines = (messages.where(F.col(id_col).isNotNull() & F.col(order_col).isNotNull())
-             .select(F.col(id_col).alias("id"), F.col(order_col).cast("long").alias("sent"),
-                     F.explode(quoted_lines(F.col(text_col))).alias("part"))
-             .select("id", "sent", "part.level", F.lower(F.trim(F.regexp_replace("part.line", r"\s+", " "))).alias("line"))
-             .where("line <> ''")
-             .select("id", "sent", "level", F.xxhash64("line").alias("passage"), F.char_length("line").alias("length"),
+             .select(F.col(id_col).alias("id"), F.col(order_col).cast("long").alias("sent"), parts.alias("parts"))
+             .select("id", "sent", F.explode(F.concat("parts", passages)).alias("part")).select("id", "sent", "part.*")
+             .select("id", "sent", "level", "whole", F.xxhash64("line", "whole").alias("passage"), F.char_length("line").alias("length"),
                      (F.col("level") == 0).cast("int").alias("own")))
     lines = written(lines, "message-lines")
     # A quote sorts before the lines its own message wrote, so it only sees earlier messages.
     traced = running_total(lines, ["passage"], ["sent", "own"], range_bucket(lines, "sent"),
                            F.when(F.col("own") == 1, F.col("id")), "source", how="last", inclusive=False)
-    by_source = traced.where("own = 0 AND source IS NOT NULL AND source <> id").groupBy("id", "level", "source").agg(
+    by_source = traced.where("own = 0 AND source IS NOT NULL AND source <> id").groupBy("id", "level", "whole", "source").agg(
         F.sum("length").alias("length"))
     return by_source.groupBy("id").agg(
-        F.max_by("source", F.struct(-F.col("level"), F.col("length"), F.col("source"))).alias("reply_to"))
+        F.max_by("source", F.struct(-F.col("level"), F.col("whole"), F.col("length"), F.col("source"))).alias("reply_to"))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", order_col: str = "sent",
