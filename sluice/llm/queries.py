@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, exact_dedup, language_id, lm_scoring, mixing, near_dedup, secret_scan, toxicity, warc
+from sluice.llm import decontamination, exact_dedup, language_id, lm_scoring, mixing, near_dedup, secret_scan, token_alignment, toxicity, warc
 from sluice.llm.shared import fold
 
 
@@ -78,3 +80,15 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").withColumn("fitted", fold("doc_id", 5) != 1)
     return lm_scoring.score_texts(docs, "fitted").select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_agreement(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document, and how usual their links are.
+
+    ``tokenizer_dir`` holds the two vocabularies; without it, the environment variable ``TOKENIZER_DIR`` names it.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    scored = token_alignment.with_agreement(aligned.withColumn("groups", digest))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
