@@ -99,8 +99,9 @@ def _running_last(df: DataFrame, keys: list[str], order: Sequence[str], bucket:
     upto = Window.currentRow if inclusive else -1
     inside = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     local = staged.withColumn(_LOCAL, F.last(_VALUE, ignorenulls=True).over(inside))
-    totals = (staged.where(F.col(_VALUE).isNotNull()).groupBy(*keys, _BUCKET)
-              .agg(F.max_by(_VALUE, F.struct(*order)).alias("_run_total")))
+    # Every bucket needs an offset, also one without values: max_by passes over rows whose order is NULL.
+    at = F.when(F.col(_VALUE).isNotNull(), F.struct(*order))
+    totals = staged.groupBy(*keys, _BUCKET).agg(F.max_by(_VALUE, at).alias("_run_total"))
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _BUCKET, F.last("_run_total", ignorenulls=True).over(earlier).alias(_OFFSET))
     joined = local.join(offsets, on=[*keys, _BUCKET], how="left")
