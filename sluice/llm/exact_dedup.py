@@ -13,33 +13,20 @@ smaller than any other.  Rows with equal id and equal text are one document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.shared import written
+from sluice.llm.shared import bitmap_of, bitmap_slot, with_bit, without_rows, written
 
 PREFIX_CHARS = 200
-BITMAP_BITS = 1 << 26
-_BITMAP_ROW_BITS = 32_768  # of one bitmap value of Spark's bitmap functions
 
 
 def _shared_beginnings(keys: DataFrame) -> DataFrame:
     """A bitmap (``word``, ``bits``) of the slots of lengths and beginnings that several rows share."""
     lengths = keys.groupBy("size").agg(F.count("*").alias("n")).where("n > 1").select("size")
     slots = (keys.join(lengths, "size").groupBy("size", "beginning").agg(F.count("*").alias("n")).where("n > 1")
-             .select(_slot().alias("slot")))
-    return slots.groupBy(F.bitmap_bucket_number("slot").alias("word")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-
-
-def _slot() -> Column:
-    return F.pmod(F.xxhash64("size", "beginning"), F.lit(BITMAP_BITS - 1)) + 1
-
-
-def _bit_is_set() -> Column:
-    place = F.bitmap_bit_position("slot")
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(byte.bitwiseAND(F.lit(1) * F.pow(F.lit(2), place % 8).cast("int")) != 0, F.lit(False))
+             .select(bitmap_slot("size", "beginning").alias("slot")))
+    return bitmap_of(slots)
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -53,12 +40,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("body"), F.octet_length(text).alias("size"),
                        F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("beginning"))
-    bitmap = _shared_beginnings(rows.select("size", "beginning"))  # at most 2048 rows of 4 KB
+    bitmap = _shared_beginnings(rows.select("size", "beginning"))
     digest = F.sha2("body", 256)
     prints = written(
-        rows.withColumn("slot", _slot()).withColumn("word", F.bitmap_bucket_number("slot"))
-        .join(F.broadcast(bitmap), "word", "left")
-        .withColumn("shared", _bit_is_set())
+        with_bit(rows.withColumn("slot", bitmap_slot("size", "beginning")), bitmap, "shared")
         .select("id", "shared", (digest if digest_all else F.when(F.col("shared"), digest)).alias("digest")),
         "text-digests")
     groups = prints.where("shared").groupBy("digest").agg(
@@ -73,13 +58,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each distinct text: the one with the largest id."""
     copies = written(
-        duplicate_groups(docs, id_col, text_col).where("group_size > 1")
-        .groupBy(F.col(id_col).alias("_id"), F.col("digest").alias("_digest"))
-        .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows")), "text-copies")
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
-    repeated = copies.where("_kept AND _rows > 1")
-    rest = docs.join(copies.where("NOT _kept OR _rows > 1"), same, "left_anti")
+        duplicate_groups(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text").where("group_size > 1")
+        .groupBy("id", "digest").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "text-copies")
+    keys = {"id": F.col(id_col), "digest": F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)}
+    rest = without_rows(docs, keys, copies.where("NOT kept OR n > 1").select("id", "digest"))
+    repeated = copies.where("kept AND n > 1").alias("c")
     if repeated.isEmpty():
         return rest
-    return rest.unionByName(docs.join(repeated, same).dropDuplicates(["_id", "_digest"]).select(*docs.columns))
+    # Rows that share the id and the text: one of them stays.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *[key.alias(name) for name, key in keys.items()]).alias("r")
+    one = rows.join(repeated, F.expr("r.id <=> c.id AND r.digest = c.digest")).select("row", "r.id", "r.digest").dropDuplicates(["id", "digest"])
+    return rest.unionByName(one.select("row.*"))

@@ -9,8 +9,8 @@ A document is as toxic as its most toxic passage of ``WINDOW`` words.  Otherwise
 few words would vanish in the average of a long text.  Training works the same
 way: in every round a document stands for its currently most toxic passage.
 
-The model is fitted on at most ``FIT_ROWS`` labelled documents of each class with
-texts of at most ``FIT_CHARS`` characters.  All documents are scored over their
+The model is fitted on at most ``FIT_ROWS`` labelled documents of each class, short or
+long.  All documents are scored over their
 whole text.  A text without words (NULL, empty, punctuation) scores 0.  If the
 labels know only one class, every text with words gets that class.
 """
@@ -29,7 +29,6 @@ from sluice.llm.wordhash import text_blocks
 from sluice.session import ship_package
 
 FIT_ROWS = 800
-FIT_CHARS = 4000
 WINDOW = 16
 STEP = 8
 BUCKETS = 1 << 18
@@ -147,12 +146,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict:
 
 def fit_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> dict:
-    """Fit on a bounded sample of the documents that ``labels`` marks 0 or 1."""
+    """Fit on a bounded sample of the documents that ``labels`` marks 0 or 1.
+
+    The sample is drawn from ids and labels alone, and only its own texts are read.
+    """
     marks = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
         F.max(label_col).cast("int").alias("toxic"))
-    rows = (docs.where(F.char_length(text_col) <= FIT_CHARS).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(marks, "id"))
-    sample = labelled_sample(rows, "toxic", "id", FIT_ROWS).orderBy("id", "text").toPandas()
+    drawn = labelled_sample(docs.select(F.col(id_col).alias("id")).join(marks, "id"), "toxic", "id", FIT_ROWS)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "id")
+    sample = texts.groupBy("id", "toxic").agg(F.min("text").alias("text")).orderBy("id").toPandas()
     return fit(pa.array(sample["text"], pa.string()), sample["toxic"].to_numpy(dtype=np.int64))
 
 
