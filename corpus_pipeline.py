@@ -6,17 +6,27 @@ as Parquet and read again as the next stage's ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
-from sluice.llm.shared import written
+from sluice.llm.shared import without_rows, written
+
+
+def _number() -> Column:
+    """A document's number in a stage: rows that share an id, or have none, are told apart by their texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return docs.select(_number().alias("number"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that a model fitted on ``labels`` does not find toxic."""
     model = toxicity.fit_labelled(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return toxicity.score_documents(docs, model, out="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return toxicity.score_documents(rows, model).where("score < 0.5").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,16 +35,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates."""
+    groups = near_dedup.near_duplicates(_numbered(docs), "number")
+    return _without(docs, groups.where("number <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    found = written(leaks.select(F.col("doc_id").alias("leaked")).distinct(), "leaking-documents")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["leaked"]), "left_anti")
+    return _without(docs, decontamination.contained_items(_numbered(docs), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), "number"))
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    return without_rows(docs, {"number": _number()}, written(found.select("number").distinct(), "dropped-documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
