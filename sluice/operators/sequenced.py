@@ -13,8 +13,8 @@ and the accepted batches are exactly the path from the log's head.  That path
 is walked inside bounded batch-id ranges and stitched across ranges by
 pointer doubling, one join per doubling step.
 
-Truncation verdicts, and replays that mix appends with cuts, likewise depend
-on every earlier event of the log.  Events are scanned in order in pandas, many
+Cuts of one side are judged by running extremes.  Verdicts of cuts of both sides, and replays
+that mix appends with cuts, depend on every earlier event of the log.  Events are scanned in order in pandas, many
 logs to a call and a bounded block of each log at a time.
 Only per-batch and per-cut summaries take part; records are filtered by joins.
 """
@@ -139,14 +139,48 @@ def read_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
     found = range_read(inside, records)[0].select(
         "range_id", "log_id", "idx", F.col("idx").alias("end_idx"), F.lit(True).alias("found"), "data")
     before = running_total(index, ["log_id"], ["idx"], range_bucket(index, "idx"), F.col("idx"), "before", how="max", inclusive=False)
-    gaps = (before.where("idx > before + 1").selectExpr("log_id", "before + 1 AS low", "idx - 1 AS high")
-            .unionByName(ends.selectExpr("log_id", "CAST(NULL AS BIGINT) AS low", "first_idx - 1 AS high"))
-            .unionByName(ends.selectExpr("log_id", "last_idx + 1 AS low", "CAST(NULL AS BIGINT) AS high")))
-    # greatest and least pass over NULL: an open side of a gap, or a log without records.
-    absent = asked.join(gaps, "log_id", "left").select(
-        "range_id", "log_id", F.greatest("from_idx", "low").alias("idx"), F.least("to_idx", "high").alias("end_idx"),
-        F.lit(False).alias("found"), F.lit(None).cast("binary").alias("data")).where("idx <= end_idx")
-    return found.unionByName(absent)
+    gaps = materialize(before.where("idx > before + 1").selectExpr("log_id", "before + 1 AS low", "idx - 1 AS high"),
+                       fresh_dir(records.sparkSession, "log-gaps"))
+    met = overlaps(inside, gaps).selectExpr("range_id", "log_id", "greatest(from_idx, low) AS idx", "least(to_idx, high) AS end_idx")
+    # What is asked for before the first record and after the last; without records it is all before.
+    outside = asked.select("range_id", "log_id", F.explode(F.array(
+        F.struct(F.col("from_idx").alias("idx"), F.least("to_idx", F.col("first_idx") - 1).alias("end_idx")),
+        F.struct(F.greatest("from_idx", F.col("last_idx") + 1).alias("idx"), F.when(F.col("last_idx").isNotNull(), F.col("to_idx")).alias("end_idx")),
+    )).alias("part")).select("range_id", "log_id", "part.*").where("idx <= end_idx")
+    return found.unionByName(met.unionByName(outside).select(
+        "*", F.lit(False).alias("found"), F.lit(None).cast("binary").alias("data")))
+
+
+def overlaps(ranges: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Every range (``range_id, log_id, from_idx, to_idx``) with every gap (``log_id, low, high``) that it overlaps.
+
+    Two intervals overlap if one begins inside the other.  An interval is cut into aligned
+    blocks of 1, 2, 4, ... indexes, two of each width at most, and a beginning lies in one block
+    of each width.  So they meet in a join of equal blocks, and no range is compared with gaps elsewhere
+    in its log.
+    """
+    widest = ranges.selectExpr("to_idx - from_idx + 1 AS n").unionByName(gaps.selectExpr("high - low + 1 AS n")).agg(F.max("n")).first()[0]
+    levels = F.sequence(F.lit(0), F.lit((widest or 1).bit_length()))
+    halved = lambda n, times: F.call_function("shiftright", n, times)
+
+    def blocks(low: str, high: str) -> Column:
+        """The fewest aligned blocks that cover an interval."""
+        def of_width(k: Column) -> Column:
+            a = -halved(-F.expr(low), k)  # rounded up
+            b = halved(F.expr(high) + 1, k)
+            return F.filter(F.array(F.when((a < b) & (a % 2 == 1), a), F.when((a < b) & (b % 2 == 1), b - 1)), lambda n: n.isNotNull())
+        return F.flatten(F.transform(levels, lambda k: F.transform(
+            F.get(F.transform(F.array(k), of_width), 0), lambda n: F.struct(k.alias("level"), n.alias("block")))))
+
+    def around(at: str) -> Column:
+        return F.transform(levels, lambda k: F.struct(k.alias("level"), halved(F.col(at), k).alias("block")))
+
+    def meet(intervals: DataFrame, low: str, high: str, points: DataFrame, at: str) -> DataFrame:
+        cut = intervals.select("*", F.explode(blocks(low, high)).alias("b")).select("*", "b.level", "b.block").drop("b")
+        begun = points.select("*", F.explode(around(at)).alias("b")).select("*", "b.level", "b.block").drop("b")
+        return cut.join(begun, ["log_id", "level", "block"]).select("range_id", "log_id", "from_idx", "to_idx", "low", "high")
+
+    return meet(ranges, "from_idx", "to_idx", gaps, "low").unionByName(meet(gaps.where("high > low"), "low + 1", "high", ranges, "from_idx"))
 
 
 # ---------------------------------------------------------------- appends
@@ -217,43 +251,51 @@ def accepted_batches(summaries: DataFrame, last_by_log: DataFrame, scratch: str,
     staged = (nodes.select("batch_id", "log_id", bucket.alias("range"))
               .join(links.where(F.col("src").isNotNull()).select(F.col("src").alias("batch_id"), "next"), "batch_id", "left"))
     heads = links.where(F.col("src").isNull() & F.col("next").isNotNull()).select(F.col("next").alias("m"))
+    return nodes_on_paths(staged.withColumnRenamed("batch_id", "node"), heads, n_ranges, run).select(F.col("node").alias("batch_id"))
+
+
+def nodes_on_paths(nodes: DataFrame, heads: DataFrame, n_ranges: int, run: str) -> DataFrame:
+    """The ``node`` of every node on the paths from ``heads`` (``m``) along ``next``.
+
+    ``nodes`` holds ``node``, ``next`` (a larger node, or NULL at the end of a path) and ``range``,
+    one of ``n_ranges`` of bounded size that never decreases along a path.  No path leads to the head of another.
+    """
     if n_ranges == 1:
         entries = heads  # one range: every path starts and ends inside it
     else:
-        staged = materialize(staged, f"{run}/staged")  # read twice below
-        exits = materialize(staged.groupBy("range").applyInPandas(_range_exits, "batch_id long, exit long"),
-                              f"{run}/exits")
-        jump = exits.where(F.col("exit").isNotNull()).select(F.col("batch_id").alias("x"), F.col("exit").alias("y"))
+        nodes = materialize(nodes, f"{run}/staged")  # read twice below
+        exits = materialize(nodes.groupBy("range").applyInPandas(_range_exits, "node long, exit long"), f"{run}/exits")
+        jump = exits.where(F.col("exit").isNotNull()).select(F.col("node").alias("x"), F.col("exit").alias("y"))
         entries = _path_nodes(heads, jump, run)
-    flagged = staged.join(entries.select(F.col("m").alias("batch_id"), F.lit(True).alias("entry")), "batch_id", "left")
-    return materialize(flagged.groupBy("range").applyInPandas(_range_path, "batch_id long"), f"{run}/accepted")
+    flagged = nodes.join(entries.select(F.col("m").alias("node"), F.lit(True).alias("entry")), "node", "left")
+    return materialize(flagged.groupBy("range").applyInPandas(_range_path, "node long"), f"{run}/accepted")
 
 
 def _range_exits(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each batch of one range: the first batch outside the range on its path, or none."""
-    pdf = pdf.sort_values("batch_id", ascending=False)
-    inside = set(pdf["batch_id"].tolist())
+    """For each node of one range: the first node outside the range on its path, or none."""
+    pdf = pdf.sort_values("node", ascending=False)
+    inside = set(pdf["node"].tolist())
     exit_of: dict[int, int | None] = {}
-    for bid, nxt in zip(pdf["batch_id"].tolist(), pdf["next"].tolist()):
+    for bid, nxt in zip(pdf["node"].tolist(), pdf["next"].tolist()):
         if nxt is None or pd.isna(nxt):
             exit_of[bid] = None
         else:
             nxt = int(nxt)
             exit_of[bid] = exit_of[nxt] if nxt in inside else nxt
-    return pd.DataFrame({"batch_id": list(exit_of), "exit": pd.array(list(exit_of.values()), dtype="Int64")})
+    return pd.DataFrame({"node": list(exit_of), "exit": pd.array(list(exit_of.values()), dtype="Int64")})
 
 
 def _range_path(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Batches of one range on the paths from the range's entry batches (one per log at most)."""
-    nxt = {int(b): (None if n is None or pd.isna(n) else int(n)) for b, n in zip(pdf["batch_id"], pdf["next"])}
-    entries = pdf.loc[pdf["entry"].fillna(False).astype(bool), "batch_id"].tolist()
+    """Nodes of one range on the paths from the range's entry nodes."""
+    nxt = {int(b): (None if n is None or pd.isna(n) else int(n)) for b, n in zip(pdf["node"], pdf["next"])}
+    entries = pdf.loc[pdf["entry"].fillna(False).astype(bool), "node"].tolist()
     out = []
     for cur in entries:
         cur = int(cur)
         while cur is not None and cur in nxt:
             out.append(cur)
             cur = nxt[cur]
-    return pd.DataFrame({"batch_id": pd.array(out, dtype="Int64")})
+    return pd.DataFrame({"node": pd.array(out, dtype="Int64")})
 
 
 def _path_nodes(starts: DataFrame, jump: DataFrame, run: str) -> DataFrame:
@@ -384,6 +426,26 @@ def cut_verdicts(cuts: DataFrame, record_bounds: DataFrame, scratch: str | None
     return verdicts.select(F.col("id").alias("cut_id"), "log_id", "side", "status", "first_after", "last_after")
 
 
+def one_sided_verdicts(cuts: DataFrame, record_bounds: DataFrame, side: str, rows_per_bucket: int = 200_000) -> DataFrame:
+    """The verdicts of :func:`cut_verdicts` for cuts of one side only, without walking a log's cuts in turn.
+
+    Front cuts only ever raise a log's first index.  So one is valid exactly if it lies within the log's
+    records and no such cut before it was higher, and the highest so far is the first index left.  Back cuts
+    mirror this.  A running maximum or minimum finds both, and splits a log with very many cuts.
+    """
+    logs = bounds_of(cuts.select("log_id").distinct(), record_bounds).select("log_id", "first_idx", "last_idx")
+    rows = cuts.select("cut_id", "log_id", "side", F.col("at_idx").cast("long").alias("at_idx")).join(logs, "log_id")
+    within = F.when((F.col("last_idx") > 0) & F.col("at_idx").between(F.col("first_idx"), F.col("last_idx")), F.col("at_idx"))
+    ran = running_total(rows.withColumn("within", within), ["log_id"], ["cut_id"], range_bucket(cuts, "cut_id", rows_per_bucket),
+                        F.col("within"), "reached", how="max" if side == "front" else "min")
+    valid = F.coalesce(F.col("within") == F.col("reached"), F.lit(False))
+    after = {"first_idx": F.col("first_idx"), "last_idx": F.col("last_idx")}
+    moved = "first_idx" if side == "front" else "last_idx"
+    after[moved] = F.coalesce("reached", moved)
+    return ran.select("cut_id", "log_id", "side", F.when(valid, F.lit(OK)).otherwise(F.lit(OUT_OF_RANGE)).alias("status"),
+                      after["first_idx"].alias("first_after"), after["last_idx"].alias("last_after"))
+
+
 def final_bounds(verdicts: DataFrame) -> DataFrame:
     """Bounds of each log after its last cut."""
     last = verdicts.groupBy("log_id").agg(F.max_by(F.struct("first_after", "last_after"), "cut_id").alias("_b"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -208,3 +209,32 @@ def test_ranges_are_covered_by_records_and_absent_runs(spark):
             at = i + 1
     got = [(*r[:5], r.data and bytes(r.data)) for r in ops.read_ranges(ranges, ops.log_records(records)).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_overlaps_match_all_pairs(spark):
+    made = random.Random(4)
+    spans = lambda n: [(i, made.choice("ab"), low, low + made.choice([0, 0, 1, 3, 50, 700])) for i, low in enumerate(made.choices(range(1, 2000), k=n))]
+    ranges, gaps = spans(60), spans(80)
+    got = ops.overlaps(spark.createDataFrame(ranges, "range_id long, log_id string, from_idx long, to_idx long"),
+                       spark.createDataFrame([g[1:] for g in gaps], "log_id string, low long, high long")).collect()
+    want = [(r, log, a, b, low, high) for r, log, a, b in ranges for _, other, low, high in gaps if log == other and low <= b and a <= high]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_many_ranges_meet_only_their_own_gaps(spark):
+    # One log with 10,000 gaps and 10,000 ranges that cover two gaps each: 20,000 of 100 million pairs.
+    ranges = spark.range(10_000).selectExpr("id AS range_id", "'hot' AS log_id", "id * 10 + 5 AS from_idx", "id * 10 + 22 AS to_idx")
+    gaps = spark.range(1, 10_003).selectExpr("'hot' AS log_id", "id * 10 AS low", "id * 10 + 2 AS high")
+    found = ops.overlaps(ranges, gaps)
+    assert found.count() == 20_000 and "NestedLoop" not in found._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("side", ["front", "back"])
+def test_one_sided_verdicts_match_the_scan(spark, side):
+    made = random.Random(9)
+    # Made-up cuts: most of them of one log; some outside the bounds, without an index, or of an unknown log.
+    cuts = spark.createDataFrame([(i, made.choice(["hot", "hot", "hot", "b", "gone"]), side, made.choice([None, 0, *range(1, 130)])) for i in range(300)],
+                                 "cut_id long, log_id string, side string, at_idx long")
+    bounds = spark.createDataFrame([("hot", 10, 110, 101), ("b", 1, 100, 100)], "log_id string, first_idx long, last_idx long, records long")
+    scanned = ops.cut_verdicts(cuts, bounds)
+    assert sorted(map(tuple, ops.one_sided_verdicts(cuts, bounds, side, rows_per_bucket=20).collect())) == sorted(map(tuple, scanned.collect()))
