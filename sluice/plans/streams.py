@@ -19,7 +19,7 @@ from sluice.sources.destinations import create_destination, destination_schema,
 from sluice.sources.tables import MESSAGES, read_stream_table, read_table
 from sluice.streaming import jobs
 from sluice.streaming.sinks import read_batches
-from sluice.streaming.state import totals_table
+from sluice.streaming.state import start_from, state_table
 
 DRAIN = {"availableNow": True}
 PULL_SIZE = 1000
@@ -55,20 +55,15 @@ def message_feed(spark: SparkSession, tables_dir: str, folder: str, topic: str |
 def word_count_streaming(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Word counts kept current while lines stream in; the final table equals the batch count."""
     work = work or fresh_dir(spark, "word_count_streaming")
-    table = jobs.KeyedUpdateTable(f"{work}/counts", ["word"], [], "count",
-                                  T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]))
-    table.create(spark)
-    _wait(jobs.word_count(_lines(spark, tables_dir), table, f"{work}/checkpoint", DRAIN))
-    return table.current(spark)
+    _wait(jobs.word_count(_lines(spark, tables_dir), f"{work}/checkpoint", DRAIN))
+    return state_table(spark, f"{work}/checkpoint", jobs.WORD_COUNTS)
 
 
 def hourly_word_count_streaming(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Word counts per hour of arrival, kept current while lines stream in (late lines included)."""
     work = work or fresh_dir(spark, "hourly_word_count_streaming")
-    table = jobs.hourly_table(f"{work}/counts")
-    table.create(spark)
-    _wait(jobs.hourly_word_count(_lines(spark, tables_dir), table, f"{work}/checkpoint", trigger=DRAIN))
-    return table.current(spark)
+    _wait(jobs.hourly_word_count(_lines(spark, tables_dir), f"{work}/checkpoint", DRAIN))
+    return state_table(spark, f"{work}/checkpoint", jobs.HOURLY_COUNTS)
 
 
 def stamp_ingestion_time(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -82,9 +77,7 @@ def stamp_ingestion_time(spark: SparkSession, tables_dir: str, work: str | None
 def routed_running_count_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Main-route tokens with per-word running counts; side routes are written beside them."""
     work = work or fresh_dir(spark, "routed_running_count_job")
-    totals = totals_table(f"{work}/totals", "word")
-    totals.create(spark)
-    _wait(jobs.routed_running_count(_lines(spark, tables_dir), f"{work}/out", totals, f"{work}/checkpoint", trigger=DRAIN))
+    _wait(jobs.routed_running_count(_lines(spark, tables_dir), f"{work}/out", f"{work}/totals", f"{work}/checkpoint", trigger=DRAIN))
     return read_batches(spark, f"{work}/out/running", T.StructType([
         T.StructField("line_id", T.LongType()), T.StructField("pos", T.LongType()),
         T.StructField("word", T.StringType()), T.StructField("running", T.LongType())]))
@@ -95,29 +88,25 @@ def routed_running_count_job(spark: SparkSession, tables_dir: str, work: str | N
 def running_value_sum_streaming(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Every reading with its key's running sum, emitted while readings stream in."""
     work = work or fresh_dir(spark, "running_value_sum_streaming")
-    totals = totals_table(f"{work}/totals", "key")
-    totals.create(spark)
-    _wait(jobs.running_value_sum(_readings(spark, tables_dir), f"{work}/out", totals, f"{work}/checkpoint", DRAIN))
+    _wait(jobs.running_value_sum(_readings(spark, tables_dir), f"{work}/out", f"{work}/totals", f"{work}/checkpoint", DRAIN))
     return read_batches(spark, f"{work}/out", T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
         T.StructField("running_sum", T.DecimalType(38, 0))]))
 
 
 def latest_value_merge_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """The key-value table after upserting every micro-batch's latest values."""
+    """The latest value of every key after all readings have streamed in."""
     work = work or fresh_dir(spark, "latest_value_merge_job")
-    table = jobs.latest_table(f"{work}/latest")
-    table.create(spark)
-    _wait(jobs.latest_value_merge(_readings(spark, tables_dir), table, f"{work}/checkpoint", DRAIN))
-    return table.current(spark)
+    _wait(jobs.latest_value(_readings(spark, tables_dir), f"{work}/checkpoint", DRAIN))
+    return state_table(spark, f"{work}/checkpoint", jobs.LATEST_VALUES).select("key", "seq", "value")
 
 
 def keyed_latest_value_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Readings passed through unchanged; the latest value per key is kept in ``<work>/latest``."""
+    """Readings passed through unchanged; the latest value per key is kept in the state under ``<work>/latest``."""
     work = work or fresh_dir(spark, "keyed_latest_value_job")
-    table = jobs.latest_table(f"{work}/latest")
-    table.create(spark)
-    _wait(jobs.keyed_latest_value(_readings(spark, tables_dir), f"{work}/out", table, f"{work}/checkpoint", DRAIN))
+    latest = jobs.latest_value(_readings(spark, tables_dir), f"{work}/latest", DRAIN)
+    _wait(jobs.pass_readings(_readings(spark, tables_dir), f"{work}/out", f"{work}/checkpoint", DRAIN))
+    _wait(latest)
     return read_batches(spark, f"{work}/out", T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
         T.StructField("value", T.LongType()), T.StructField("event_ms", T.LongType())]))
@@ -218,9 +207,8 @@ def log_append_streaming(spark: SparkSession, tables_dir: str, work: str | None
     work = work or fresh_dir(spark, "log_append_streaming")
     records = seqops.log_records(read_table(spark, tables_dir, "log_entries"))
     records.write.parquet(f"{work}/log/batch_id=-1")
-    bounds = jobs.bounds_table(f"{work}/bounds")
-    bounds.create(spark, spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log/batch_id=-1")
-                  .groupBy("log_id").agg(F.max("idx").alias("last_idx")))
+    start_from(spark.read.schema(LOG_SCHEMA).parquet(f"{work}/log/batch_id=-1")
+               .groupBy("log_id").agg(F.max("idx").alias("last_idx")), f"{work}/bounds")
     stream = read_stream_table(spark, tables_dir, "log_batches")
-    _wait(jobs.log_append(stream, f"{work}/log", f"{work}/report", bounds, f"{work}/scratch", f"{work}/checkpoint", DRAIN))
+    _wait(jobs.log_append(stream, f"{work}/log", f"{work}/report", f"{work}/bounds", f"{work}/scratch", f"{work}/checkpoint", DRAIN))
     return read_batches(spark, f"{work}/log", LOG_SCHEMA)

@@ -19,11 +19,10 @@ from sluice.operators import messages as msg
 from sluice.operators import sequenced as seqops
 from sluice.operators import text as textops
 from sluice.sources.destinations import conform
-from sluice.streaming.sinks import KeyedUpdateTable, print_rows, write_batch
-from sluice.streaming.state import continue_totals
+from sluice.streaming.sinks import print_rows, write_batch
+from sluice.streaming.state import carried, carry, continue_totals
 
 CHECKPOINT_EVERY = {"processingTime": "10 seconds"}
-COMPACT_EVERY = 50  # micro-batches between snapshots of a key table
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
@@ -31,53 +30,30 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None, mode: str =
     return writer.trigger(**(trigger or CHECKPOINT_EVERY)).start()
 
 
-# ---------------------------------------------------------------- text
-
-def word_count(lines: DataFrame, table: KeyedUpdateTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Word counts kept current as lines arrive; each micro-batch upserts the words it changed.
-
-    The streaming aggregate keeps totals in the state store (update mode), and a
-    word's newest total is its largest, so ``table`` orders rows by count.
-    """
-    counts = textops.word_counts(textops.lowercase_tokens(lines))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-        _maybe_compact(table, batch, batch_id)
-
-    return _start(counts, sink, checkpoint, trigger, mode="update")
-
+def _keep(aggregate: DataFrame, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Keep an aggregate current in Spark's state store, where ``state.state_table`` reads it."""
+    writer = aggregate.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or CHECKPOINT_EVERY)).start()
 
-def _maybe_compact(table: KeyedUpdateTable, batch: DataFrame, batch_id: int, every: int = COMPACT_EVERY) -> None:
-    if batch_id % every == every - 1:
-        table.compact(batch.sparkSession, batch_id)
 
+# ---------------------------------------------------------------- text
 
-HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
-                              T.StructField("count", T.LongType())])
+WORD_COUNTS = ("word", "count")
+HOURLY_COUNTS = ("window_start", "word", "count")
 
 
-def hourly_table(folder: str) -> KeyedUpdateTable:
-    """Counts per (hour, word); a count only grows, so the largest is the newest."""
-    return KeyedUpdateTable(folder, ["window_start", "word"], [], "count", HOURLY_SCHEMA)
+def word_count(lines: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Word counts kept current as lines arrive; the state table has the columns ``WORD_COUNTS``."""
+    return _keep(textops.word_counts(textops.lowercase_tokens(lines)), checkpoint, trigger)
 
 
-def hourly_word_count(lines: DataFrame, table: KeyedUpdateTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Word counts per UTC hour of arrival, kept current as lines stream in.
+def hourly_word_count(lines: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Word counts per UTC hour of arrival, kept current as lines stream in (``HOURLY_COUNTS``).
 
-    A tumbling one-hour window on ``received_at`` without a watermark: a line counts
-    in its own hour however late it arrives.  Each micro-batch upserts the (hour,
-    word) counts it changed.
+    Hours have no watermark: a line counts in its own hour however late it arrives.
     """
-    toks = (lines.select(F.window("received_at", "1 hour").alias("w"), F.explode(tx.lower_words("text")).alias("word")))
-    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("w.start").alias("window_start"), "word", "count")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-        _maybe_compact(table, batch, batch_id)
-
-    return _start(counts, sink, checkpoint, trigger, mode="update")
+    toks = lines.select(F.window("received_at", "1 hour")["start"].alias("window_start"), F.explode(tx.lower_words("text")).alias("word"))
+    return _keep(toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count")), checkpoint, trigger)
 
 
 def stamp_ingestion(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -86,12 +62,12 @@ def stamp_ingestion(lines: DataFrame, out: str, checkpoint: str, trigger: dict |
     return _start(stamped, lambda b, i: write_batch(b, out, i), checkpoint, trigger)
 
 
-def routed_running_count(lines: DataFrame, out: str, totals: KeyedUpdateTable, checkpoint: str, threshold: int = 5,
+def routed_running_count(lines: DataFrame, out: str, totals: str, checkpoint: str, threshold: int = 5,
                          trigger: dict | None = None) -> StreamingQuery:
     """Route lower-cased raw tokens by length and count main-route words per row.
 
     Outputs: ``running`` (main route with running counts), ``overFive`` and
-    ``equalFive``.  ``totals`` keeps the counts between micro-batches.
+    ``equalFive``.  The folder ``totals`` keeps the counts between micro-batches.
     """
     stamped = lines.withColumn("ingest_ts", F.current_timestamp())
     toks = (stamped.select("line_id", "ingest_ts", F.posexplode(tx.lower_raw_tokens("text")).alias("p0", "word"))
@@ -101,11 +77,10 @@ def routed_running_count(lines: DataFrame, out: str, totals: KeyedUpdateTable, c
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         main = batch.where("route = 'main'").select("line_id", "pos", "word")
-        counted = continue_totals(main, totals, batch_id, ["line_id", "pos"], "running")
+        counted = continue_totals(main, "word", totals, batch_id, ["line_id", "pos"], "running")
         path = write_batch(counted.withColumn("running", F.col("running").cast("long")), f"{out}/running", batch_id)
         for side in ("overFive", "equalFive"):
             write_batch(batch.where(F.col("route") == side).select("line_id", "pos", "word", "ingest_ts"), f"{out}/{side}", batch_id)
-        _maybe_compact(totals, batch, batch_id)
         print_rows(batch.sparkSession.read.parquet(path), f"running counts, batch {batch_id}")
         batch.unpersist()
 
@@ -114,53 +89,32 @@ def routed_running_count(lines: DataFrame, out: str, totals: KeyedUpdateTable, c
 
 # ---------------------------------------------------------------- keyed readings
 
-def running_value_sum(rows: DataFrame, out: str, totals: KeyedUpdateTable, checkpoint: str,
+def running_value_sum(rows: DataFrame, out: str, totals: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Emit every reading with its key's running sum; ``totals`` keeps the sums between micro-batches."""
+    """Emit every reading with its key's running sum; the folder ``totals`` keeps the sums between micro-batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        summed = continue_totals(batch.select("seq", "key", "value"), totals, batch_id, ["seq"], "running_sum", F.col("value"))
+        summed = continue_totals(batch.select("seq", "key", "value"), "key", totals, batch_id, ["seq"], "running_sum", F.col("value"))
         path = write_batch(summed.drop("value"), out, batch_id)
-        _maybe_compact(totals, batch, batch_id)
         print_rows(batch.sparkSession.read.parquet(path), f"running sums, batch {batch_id}")
         batch.unpersist()
 
     return _start(rows, sink, checkpoint, trigger)
 
 
-LATEST_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()),
-                              T.StructField("value", T.LongType())])
-
-
-def latest_table(folder: str) -> KeyedUpdateTable:
-    """Per key, the value of the row with the greatest seq."""
-    return KeyedUpdateTable(folder, ["key"], ["value"], "seq", LATEST_SCHEMA)
-
-
-def _batch_latest(batch: DataFrame) -> DataFrame:
-    latest = batch.groupBy("key").agg(F.max_by(F.struct("seq", "value"), "seq").alias("_l"))
-    return latest.select("key", "_l.seq", "_l.value")
-
+LATEST_VALUES = ("key", "value", "seq")
 
-def latest_value_merge(rows: DataFrame, table: KeyedUpdateTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert each micro-batch's latest value per key; an older seq never wins."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_batch_latest(batch), batch_id)
-        _maybe_compact(table, batch, batch_id)
 
-    return _start(rows, sink, checkpoint, trigger)
+def latest_value(rows: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The value with the greatest seq per key, kept current as readings arrive (``LATEST_VALUES``)."""
+    return _keep(rows.groupBy("key").agg(F.max_by("value", "seq").alias("value")), checkpoint, trigger)
 
 
-def keyed_latest_value(rows: DataFrame, out: str, table: KeyedUpdateTable, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Pass every reading through unchanged and keep the latest value per key in ``table``."""
+def pass_readings(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write and print every reading unchanged."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         path = write_batch(batch.select("seq", "key", "value", "event_ms"), out, batch_id)
-        table.upsert(_batch_latest(batch), batch_id)
-        _maybe_compact(table, batch, batch_id)
         print_rows(batch.sparkSession.read.parquet(path), f"readings, batch {batch_id}")
-        batch.unpersist()
 
     return _start(rows, sink, checkpoint, trigger)
 
@@ -280,18 +234,12 @@ def throttled_ingest(messages: DataFrame, out: str, sizes: str, checkpoint: str,
 BOUNDS_SCHEMA = T.StructType([T.StructField("log_id", T.StringType()), T.StructField("last_idx", T.LongType())])
 
 
-def bounds_table(folder: str) -> KeyedUpdateTable:
-    """Last index per log; a log's last index only grows under appends."""
-    return KeyedUpdateTable(folder, ["log_id"], [], "last_idx", BOUNDS_SCHEMA)
-
-
-def log_append(batches: DataFrame, log_dir: str, report_dir: str, bounds: KeyedUpdateTable, scratch: str,
+def log_append(batches: DataFrame, log_dir: str, report_dir: str, bounds: str, scratch: str,
                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append whole accepted batches as they arrive, exactly once across restarts.
 
     Within a micro-batch, batches of a log are applied in batch_id order,
-    starting from the bounds left by earlier micro-batches (read as of before
-    this one, so a replay sees the same start).
+    starting from the last indexes that the micro-batch before left in the folder ``bounds``.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -299,13 +247,12 @@ def log_append(batches: DataFrame, log_dir: str, report_dir: str, bounds: KeyedU
         batch.write.parquet(f"{work}/rows")
         rows = spark.read.parquet(f"{work}/rows")
         summaries = seqops.materialize(seqops.batch_summaries(rows), f"{work}/summaries")
-        last = bounds.current(spark, before=batch_id)
+        last = carried(spark, bounds, batch_id, BOUNDS_SCHEMA)
         accepted = seqops.accepted_batches(summaries, last, work)
         verdicts = seqops.append_verdicts(summaries, accepted, last)
         write_batch(verdicts, report_dir, batch_id)
         write_batch(seqops.appended_rows(rows, accepted), log_dir, batch_id)
-        moved = spark.read.parquet(f"{report_dir}/batch_id={batch_id}").groupBy("log_id").agg(F.max("last_after").alias("last_idx"))
-        bounds.upsert(moved, batch_id)
-        _maybe_compact(bounds, batch, batch_id)
+        moved = spark.read.parquet(f"{report_dir}/batch_id={batch_id}").select("log_id", F.col("last_after").alias("last_idx"))
+        carry(last.unionByName(moved).groupBy("log_id").agg(F.max("last_idx").alias("last_idx")), bounds, batch_id)
 
     return _start(batches, sink, checkpoint, trigger)

@@ -1,16 +1,13 @@
-"""Exactly-once micro-batch sinks and a merge-on-read keyed table."""
+"""Exactly-once micro-batch sinks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
-SNAPSHOT = "upto"
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -51,69 +48,3 @@ def print_rows(df: DataFrame, label: str) -> None:
             print(label, row[0], flush=False)
 
     df.select(F.to_json(F.struct(*df.columns))).foreachPartition(show)
-
-
-class KeyedUpdateTable:
-    """A key-value table kept as an append-only log of upserts.
-
-    Each micro-batch appends its rows (one per key it touched) under its own
-    ``batch_id`` folder.  The current table holds, per key, the row with the
-    greatest ``order`` column (for example ``seq``, or a count that only
-    grows), so an older row never wins over a newer one, and a replayed
-    micro-batch finds its folder already written.  Reading is one partial
-    aggregate over the newest snapshot and the updates after it;
-    :meth:`compact` writes such a snapshot, so reads stop growing with the
-    number of micro-batches.
-    """
-
-    def __init__(self, folder: str, keys: Sequence[str], values: Sequence[str], order: str, schema: T.StructType):
-        self.folder = folder
-        self.keys = list(keys)
-        self.values = list(values)
-        self.order = order
-        self.schema = schema
-
-    @property
-    def snapshots(self) -> str:
-        return f"{self.folder}_snapshots"
-
-    def _with(self, column: str) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField(column, T.LongType())])
-
-    def create(self, spark: SparkSession, initial: DataFrame | None = None) -> None:
-        """Create the table, optionally holding ``initial`` rows."""
-        rows = initial if initial is not None else spark.createDataFrame([], self.schema)
-        write_batch(rows.select(*self.schema.fieldNames()), self.folder, -1)
-        spark.createDataFrame([], self._with(SNAPSHOT)).write.mode("append").partitionBy(SNAPSHOT).parquet(self.snapshots)
-
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the table as of micro-batch ``upto`` (inclusive) as a snapshot.
-
-        A replay finds the snapshot already written and keeps it; older
-        snapshots and updates stay where they are.
-        """
-        view = self._view(spark, snapshots_before=upto, updates_before=upto + 1)
-        write_once(view, f"{self.snapshots}/{SNAPSHOT}={upto}")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows.select(*self.schema.fieldNames()), self.folder, batch_id)
-
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as of now, or as of just before micro-batch ``before``."""
-        return self._view(spark, before, before)
-
-    def _view(self, spark: SparkSession, snapshots_before: int | None, updates_before: int | None) -> DataFrame:
-        snaps = spark.read.schema(self._with(SNAPSHOT)).parquet(self.snapshots)
-        log = spark.read.schema(self._with(BATCH)).parquet(self.folder)
-        if snapshots_before is not None:
-            snaps = snaps.where(F.col(SNAPSHOT) < snapshots_before)
-        if updates_before is not None:
-            log = log.where(F.col(BATCH) < updates_before)
-        newest = snaps.agg(F.max(SNAPSHOT)).first()[0]
-        if newest is not None:
-            base = snaps.where(F.col(SNAPSHOT) == newest).select(*self.schema.fieldNames())
-            log = base.unionByName(log.where(F.col(BATCH) > newest).select(*self.schema.fieldNames()))
-        # Fixed-width max / max_by keep this a map-side-combining hash aggregate.
-        # Rows tying on the order column are copies of one update.
-        aggs = [F.max(self.order).alias(self.order)] + [F.max_by(v, self.order).alias(v) for v in self.values]
-        return log.groupBy(*self.keys).agg(*aggs).select(*self.schema.fieldNames())

@@ -21,7 +21,7 @@ from sluice.sources.destinations import create_destination, destination_schema,
 from sluice.sources.tables import KEY_UPDATES, LOG_BATCHES, MESSAGES, TEXT_LINES, read_table
 from sluice.streaming import jobs
 from sluice.streaming.sinks import read_batches, write_batch
-from sluice.streaming.state import continue_totals, totals_table
+from sluice.streaming.state import continue_totals, start_from, state_table
 from tests.conftest import data_root, duck, rows_of_duck, rows_of_spark
 from tests.streamkit import release, stage_in_order
 
@@ -50,13 +50,10 @@ def test_word_count_streaming_restart(spark, folder, tmp_path):
     sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lines = read_table(spark, sf001, "text_lines")
     staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
-    table = jobs.KeyedUpdateTable(str(tmp_path / "counts"), ["word"], [], "count",
-                                  T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())]))
-    table.create(spark)
     batches = _run_in_two_parts(spark, staged, str(tmp_path / "feed"), TEXT_LINES,
-                                lambda s: jobs.word_count(s, table, str(tmp_path / "ck"), DRAIN))
+                                lambda s: jobs.word_count(s, str(tmp_path / "ck"), DRAIN))
     assert batches >= 4
-    assert rows_of_spark(table.current(spark)) == rows_of_spark(textplans.word_count_job(spark, sf001))
+    assert rows_of_spark(state_table(spark, str(tmp_path / "ck"), jobs.WORD_COUNTS)) == rows_of_spark(textplans.word_count_job(spark, sf001))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -65,8 +62,7 @@ def test_routed_running_count_restart(spark, folder, tmp_path):
     lines = read_table(spark, sf001, "text_lines")
     staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
     out = str(tmp_path / "out")
-    totals = totals_table(str(tmp_path / "totals"), "word")
-    totals.create(spark)
+    totals = str(tmp_path / "totals")
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), TEXT_LINES,
                       lambda s: jobs.routed_running_count(s, out, totals, str(tmp_path / "ck"), trigger=DRAIN))
     got = read_batches(spark, f"{out}/running", T.StructType([
@@ -83,8 +79,7 @@ def test_running_value_sum_streaming_restart(spark, odd, tmp_path):
     rows = read_table(spark, odd, "key_updates")
     staged = stage_in_order(rows, "seq", str(tmp_path / "staged"), 4)
     out = str(tmp_path / "out")
-    totals = totals_table(str(tmp_path / "totals"), "key")
-    totals.create(spark)
+    totals = str(tmp_path / "totals")
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), KEY_UPDATES,
                       lambda s: jobs.running_value_sum(s, out, totals, str(tmp_path / "ck"), DRAIN))
     got = read_batches(spark, out, T.StructType([T.StructField("seq", T.LongType()), T.StructField("key", T.StringType()),
@@ -94,30 +89,26 @@ def test_running_value_sum_streaming_restart(spark, odd, tmp_path):
 
 def test_running_sums_stay_exact_beyond_doubles(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a", 2 ** 53 + 1, 0), (2, "a", None, 0), (3, "a", 2, 0)], KEY_UPDATES)
-    totals = totals_table(str(tmp_path / "totals"), "key")
-    totals.create(spark)
+    totals = str(tmp_path / "totals")
     for batch_id, part in enumerate((rows.where("seq < 3"), rows.where("seq = 3"))):
-        got = continue_totals(part, totals, batch_id, ["seq"], "sum", F.col("value")).collect()
+        got = continue_totals(part, "key", totals, batch_id, ["seq"], "sum", F.col("value")).collect()
     assert [int(r["sum"]) for r in got] == [2 ** 53 + 3]
 
 
-def test_keyed_latest_value_and_merge_restart(spark, odd, tmp_path):
+def _latest(spark, checkpoint):
+    return state_table(spark, str(checkpoint), jobs.LATEST_VALUES).select("key", "seq", "value")
+
+
+def test_latest_values_and_passed_readings_restart(spark, odd, tmp_path):
     rows = read_table(spark, odd, "key_updates")
     staged = stage_in_order(rows, "seq", str(tmp_path / "staged"), 4)
-    table = jobs.latest_table(str(tmp_path / "latest"))
-    table.create(spark)
     out = str(tmp_path / "out")
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), KEY_UPDATES,
-                      lambda s: jobs.keyed_latest_value(s, out, table, str(tmp_path / "ck"), DRAIN))
-    want_state = rows_of_duck(duck(odd), keyedplans.LATEST_VALUE_PER_KEY_SQL)
-    assert rows_of_spark(table.current(spark)) == want_state
-    passed = read_batches(spark, out, KEY_UPDATES)
-    assert rows_of_spark(passed) == rows_of_spark(rows)
-    merged = jobs.latest_table(str(tmp_path / "merged"))
-    merged.create(spark)
-    release(staged, str(tmp_path / "feed2"), len(staged))
-    jobs.latest_value_merge(_feed(spark, KEY_UPDATES, str(tmp_path / "feed2")), merged, str(tmp_path / "ck2"), DRAIN).awaitTermination()
-    assert rows_of_spark(merged.current(spark)) == want_state
+                      lambda s: jobs.pass_readings(s, out, str(tmp_path / "ck"), DRAIN))
+    assert rows_of_spark(read_batches(spark, out, KEY_UPDATES)) == rows_of_spark(rows)
+    _run_in_two_parts(spark, staged, str(tmp_path / "feed2"), KEY_UPDATES,
+                      lambda s: jobs.latest_value(s, str(tmp_path / "ck2"), DRAIN))
+    assert rows_of_spark(_latest(spark, tmp_path / "ck2")) == rows_of_duck(duck(odd), keyedplans.LATEST_VALUE_PER_KEY_SQL)
 
 
 def test_log_append_streaming_restart(spark, sf001, tmp_path):
@@ -127,8 +118,8 @@ def test_log_append_streaming_restart(spark, sf001, tmp_path):
     from sluice.operators import sequenced as seqops
     records = seqops.log_records(read_table(spark, sf001, "log_entries"))
     records.write.parquet(f"{work}/log/batch_id=-1")
-    bounds = jobs.bounds_table(f"{work}/bounds")
-    bounds.create(spark, records.groupBy("log_id").agg(F.max("idx").alias("last_idx")))
+    bounds = f"{work}/bounds"
+    start_from(records.groupBy("log_id").agg(F.max("idx").alias("last_idx")), bounds)
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), LOG_BATCHES,
                       lambda s: jobs.log_append(s, f"{work}/log", f"{work}/report", bounds, f"{work}/scratch",
                                                 str(tmp_path / "ck"), DRAIN))
@@ -195,22 +186,16 @@ def test_stamp_ingestion_time(spark, sf001):
         assert start - dt.timedelta(seconds=1) <= ts <= end + dt.timedelta(seconds=1)
 
 
-def test_key_table_snapshots_keep_the_view(spark, tmp_path):
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()),
-                           T.StructField("value", T.LongType())])
-    table = jobs.latest_table(str(tmp_path / "t"))
-    table.create(spark)
-    updates = [[("a", 1, 10), ("b", 2, 20)], [("a", 3, None)], [("c", 4, 40), ("b", 1, 99)], [("a", 5, 50)]]
-    views = []
-    for i, rows in enumerate(updates):
-        table.upsert(spark.createDataFrame(rows, schema), i)
-        views.append(rows_of_spark(table.current(spark)))
-    table.compact(spark, 1)
-    table.compact(spark, 1)  # a replayed compaction rewrites the same snapshot
-    table.compact(spark, 2)
-    for i in range(len(updates)):
-        assert rows_of_spark(table.current(spark, before=i + 1)) == views[i]
-    assert rows_of_spark(table.current(spark)) == Counter({("a", 5, 50): 1, ("b", 2, 20): 1, ("c", 4, 40): 1})
+def test_a_micro_batch_run_again_continues_from_the_same_totals(spark, tmp_path):
+    totals = str(tmp_path / "totals")
+    parts = [[(1, "a", 10), (2, "c", 5)], [(3, "a", 1), (4, "b", None)], [(5, "a", 2), (6, "b", 7)]]
+    sums = []
+    for batch_id, rows in enumerate(parts):
+        part = spark.createDataFrame(rows, "seq long, key string, value long")
+        for _ in range(2):
+            got = continue_totals(part, "key", totals, batch_id, ["seq"], "sum", F.col("value")).orderBy("seq").collect()
+        sums += [int(r["sum"]) for r in got]
+    assert sums == [10, 5, 11, 0, 13, 7]
 
 
 def test_replayed_micro_batch_is_written_once(spark, tmp_path):
@@ -232,26 +217,17 @@ def test_hourly_word_count_streaming_restart(spark, folder, tmp_path):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     lines = read_table(spark, d, "text_lines")
     staged = stage_in_order(lines, "line_id", str(tmp_path / "staged"), 4)
-    table = jobs.hourly_table(str(tmp_path / "counts"))
-    table.create(spark)
     _run_in_two_parts(spark, staged, str(tmp_path / "feed"), TEXT_LINES,
-                      lambda s: jobs.hourly_word_count(s, table, str(tmp_path / "ck"), trigger=DRAIN))
-    assert rows_of_spark(table.current(spark)) == rows_of_duck(duck(d), textplans.HOURLY_WORD_COUNT_SQL)
+                      lambda s: jobs.hourly_word_count(s, str(tmp_path / "ck"), DRAIN))
+    assert rows_of_spark(state_table(spark, str(tmp_path / "ck"), jobs.HOURLY_COUNTS)) == rows_of_duck(duck(d), textplans.HOURLY_WORD_COUNT_SQL)
 
 
-def test_latest_value_state_survives_a_restart(spark, tmp_path):
-    rows = [(1, "a", 30, 0), (2, "b", 20, 0), (3, "a", 10, 0)]
-    df = spark.createDataFrame(rows, KEY_UPDATES)
+def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a", 30, 0), (2, "b", 20, 0), (3, "a", 10, 0)], KEY_UPDATES)
     staged = stage_in_order(df, "seq", str(tmp_path / "staged"), 3)
-    table = jobs.latest_table(str(tmp_path / "latest"))
-    table.create(spark)
-    out = str(tmp_path / "out")
-    release(staged, str(tmp_path / "feed"), 2)
-    jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN).awaitTermination()
-    release(staged, str(tmp_path / "feed"), 3)
-    jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN).awaitTermination()
-    assert sorted((r.key, r.value) for r in table.current(spark).collect()) == [("a", 10), ("b", 20)]
-    assert sorted(tuple(r) for r in read_batches(spark, out, KEY_UPDATES).collect()) == rows
+    release(staged[::-1], str(tmp_path / "feed"), 3)  # the newest reading comes first
+    jobs.latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), str(tmp_path / "ck"), DRAIN).awaitTermination()
+    assert sorted(map(tuple, _latest(spark, tmp_path / "ck").collect())) == [("a", 3, 10), ("b", 2, 20)]
 
 
 def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path, monkeypatch):
@@ -259,8 +235,6 @@ def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path,
     rows = read_table(spark, odd, "key_updates")
     staged = stage_in_order(rows, "seq", str(tmp_path / "staged"), 3)
     release(staged, str(tmp_path / "feed"), 3)
-    table = jobs.latest_table(str(tmp_path / "latest"))
-    table.create(spark)
     out = str(tmp_path / "out")
     calls = {"n": 0}
     real_print = jobs.print_rows
@@ -272,23 +246,13 @@ def test_failure_after_writes_then_restart_repeats_nothing(spark, odd, tmp_path,
         real_print(df, label)
 
     monkeypatch.setattr(jobs, "print_rows", failing_once)
-    q = jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN)
+    q = jobs.pass_readings(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, str(tmp_path / "ck"), DRAIN)
     with pytest.raises(Exception):
         q.awaitTermination()
-    q = jobs.keyed_latest_value(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, table, str(tmp_path / "ck"), DRAIN)
+    q = jobs.pass_readings(_feed(spark, KEY_UPDATES, str(tmp_path / "feed")), out, str(tmp_path / "ck"), DRAIN)
     q.awaitTermination()
     assert calls["n"] >= 3
     assert rows_of_spark(read_batches(spark, out, KEY_UPDATES)) == rows_of_spark(rows)
-    assert rows_of_spark(table.current(spark)) == rows_of_duck(duck(odd), keyedplans.LATEST_VALUE_PER_KEY_SQL)
-
-
-def test_creating_an_existing_key_table_keeps_it(spark, tmp_path):
-    table = jobs.latest_table(str(tmp_path / "latest"))
-    table.create(spark)
-    table.upsert(spark.createDataFrame([("a", 1, 5)], jobs.LATEST_SCHEMA), 0)
-    table.compact(spark, 0)
-    table.create(spark)  # a restarted job creates its table again
-    assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 1, 5)]
 
 
 def test_publish_then_ingest_round_trips(spark, odd, tmp_path):
