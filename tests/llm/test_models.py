@@ -152,3 +152,11 @@ def test_a_filter_in_several_groups_reads_the_same(spark, monkeypatch):
     read = lm_scoring.read_counts(table, grams.view(np.uint64))
     assert (np.abs(np.log2(read / (1 + grams % 300))) <= 1).mean() > 0.98
     assert (lm_scoring.read_counts(table, (grams + 3).view(np.uint64)) == 0).mean() > 0.97
+
+
+def test_junk_scores_far_below_rare_words(spark):
+    known = ["ba" + "na" * k + "da" * j for k in range(1, 12) for j in range(6)]
+    rows = [(i, " ".join(known[i % 40:] + known[:i % 40]), True) for i in range(60)] + [(100, "banadana", False), (101, "xq7%" * 75, False)]
+    out = {r.doc_id: r.score for r in lm_scoring.score_texts(
+        spark.createDataFrame(rows, "doc_id bigint, text string, training boolean"), "training").collect()}
+    assert out[101] < out[100] - 100
