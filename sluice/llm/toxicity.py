@@ -102,17 +102,23 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict:
     if len(set(toxic.tolist())) < 2:
         sure = 30.0 if len(toxic) and toxic[0] else -30.0
         return {"table": np.zeros(BUCKETS, np.float32), "bias": sure}
-    bags, owner = [], []  # n-grams of every window, and the document it belongs to
+    parts, sizes, owner = [], [], []  # n-grams of every window block by block, their numbers, and the document of each window
     for start, data, offsets in text_blocks(texts):
         grams, starts, first = _grams(data, offsets)
         begin, end, row = _windows(first)
         edges = np.append(starts - 1, len(data) + len(offsets))
-        bounds = [(at, bucket, np.searchsorted(at, edges[begin]), np.searchsorted(at, edges[end])) for at, bucket in grams]
-        bags += [np.concatenate([b[lo[i]: hi[i]] for _, b, lo, hi in bounds]) for i in range(len(row))]
+        bounds = [(bucket, np.searchsorted(at, edges[begin]), np.searchsorted(at, edges[end])) for at, bucket in grams]
+        bags = [b[lo[i]: hi[i]] for i in range(len(row)) for b, lo, hi in bounds]
+        parts.append(np.concatenate(bags) if bags else np.zeros(0, np.uint32))
+        sizes.append(sum(hi - lo for _, lo, hi in bounds))
         owner.append(row + start)
-    owner = np.concatenate(owner)
-    sizes = np.array([len(b) for b in bags])
-    items, heads = np.concatenate(bags), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    owner, sizes = np.concatenate(owner), np.concatenate(sizes)
+    items, ends = np.empty(sizes.sum(), np.uint32), np.cumsum(sizes)
+    heads, filled = ends - sizes, 0
+    while parts:  # one by one, as all of them twice would take the most memory here
+        part = parts.pop(0)
+        items[filled: filled + len(part)] = part
+        filled += len(part)
     docs, first_window = np.unique(owner, return_index=True)
     target = toxic[docs].astype(np.float64)
     weight = np.where(target == 1, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1)) * len(docs)
@@ -123,10 +129,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict:
     seen, seen_layer, seen_bias = np.full(BUCKETS, 1e-8), np.full((DIMENSIONS, 2), 1e-8), np.full(2, 1e-8)
     for step in range(ROUNDS):
         if step % 8 == 0:
-            logits = np.add.reduceat((embed @ (layer[:, 1] - layer[:, 0])).astype(np.float32)[items], heads) / sizes
+            adds = (embed @ (layer[:, 1] - layer[:, 0])).astype(np.float32)
+            logits = np.concatenate([
+                np.add.reduceat(adds[items[heads[i]: ends[min(i + 5000, len(ends)) - 1]]], heads[i: i + 5000] - heads[i])
+                for i in range(0, len(heads), 5000)]) / sizes
             order = np.lexsort((-logits if step else rng.random(len(owner)), owner))
             chosen = order[first_window]
-            picked = np.concatenate([bags[i] for i in chosen])
+            picked = np.concatenate([items[heads[i]: ends[i]] for i in chosen])
             bag = np.repeat(np.arange(len(chosen)), sizes[chosen])
             used, inverse = np.unique(picked, return_inverse=True)
         mean = np.stack([np.bincount(bag, embed[picked, d], len(chosen)) for d in range(DIMENSIONS)], 1) / sizes[chosen, None]
