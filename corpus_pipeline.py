@@ -25,8 +25,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that a model fitted on ``labels`` does not find toxic."""
     model = toxicity.fit_labelled(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return toxicity.score_documents(rows, model).where("score < 0.5").select("row.*")
+    score = "toxicity"
+    while score in map(str.lower, docs.columns):
+        score += "_"
+    return toxicity.score_documents(docs, model, out=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.codecs import decode_utf8
+from sluice.functions.text import lower_words
 from sluice.operators import text as ops
+from sluice.operators.folds import folded
 from sluice.session import fresh_dir
 from sluice.sources.tables import read_table
 from sluice.streaming.sinks import print_rows
@@ -51,6 +55,24 @@ def raw_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return counts
 
 
+def earliest_and_latest(a: Column, b: Column) -> Column:
+    """Joins two spans of uses into one that covers both."""
+    return F.struct(F.least(a["first"], b["first"]).alias("first"), F.greatest(a["last"], b["last"]).alias("last"))
+
+
+def word_first_last_use_job(spark: SparkSession, tables_dir: str,
+                            reduce: Callable[[Column, Column], Column] = earliest_and_latest) -> DataFrame:
+    """When and in which line every word was first and last used.
+
+    Each use is a span of its own, and ``reduce`` joins the spans of a word two at a time.
+    """
+    use = F.struct(F.col("received_at").alias("at"), F.col("line_id").alias("line"))
+    uses = _lines(spark, tables_dir).select("line_id", "received_at", F.posexplode(lower_words("text")).alias("pos", "word"))
+    spans = folded(uses, "word", F.struct(use.alias("first"), use.alias("last")), reduce, F.struct("line_id", "pos"))
+    return spans.select("word", F.col("value.first.at").alias("first_at"), F.col("value.first.line").alias("first_line"),
+                        F.col("value.last.at").alias("last_at"), F.col("value.last.line").alias("last_line"))
+
+
 def token_increment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lower-case token paired with 2: each (word, 1) incremented once, ungrouped."""
     rows = ops.increment_count(ops.lowercase_tokens(_lines(spark, tables_dir)))
@@ -273,3 +295,10 @@ SELECT doc_id, rank, word, count, score
 FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, word)::BIGINT AS rank FROM s)
 WHERE rank <= 10
 """
+
+WORD_FIRST_LAST_USE_SQL = f"""
+WITH uses AS (SELECT t.word, l.received_at, l.line_id FROM ({LOWERCASE_TOKENS_SQL}) t JOIN text_lines l USING (line_id))
+SELECT word, min((received_at, line_id))[1] AS first_at, min((received_at, line_id))[2] AS first_line,
+       max((received_at, line_id))[1] AS last_at, max((received_at, line_id))[2] AS last_line
+FROM uses GROUP BY word
+"""

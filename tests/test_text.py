@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import text as ops
+from sluice.operators.folds import folded
 from sluice.plans import text as plans
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -27,6 +28,7 @@ SQL_CHECKED = [
     ("document_keywords", plans.document_keywords, plans.DOCUMENT_KEYWORDS_SQL),
     ("top_words", plans.top_words, plans.TOP_WORDS_SQL),
     ("tokens_per_line", plans.tokens_per_line, plans.TOKENS_PER_LINE_SQL),
+    ("word_first_last_use_job", plans.word_first_last_use_job, plans.WORD_FIRST_LAST_USE_SQL),
 ]
 
 
@@ -170,3 +172,12 @@ def test_routes_and_running_counts_of_small_lines(spark):
     final = {r.word: r.m for r in running.groupBy("word").agg(F.max("running").alias("m")).collect()}
     assert final == dict(Counter(by_route["main"]))
 
+
+@pytest.mark.parametrize("rows_per_fold", [2, 7, 1000])
+def test_any_reduce_function_folds_a_hot_key(spark, rows_per_fold):
+    rows = spark.range(500).selectExpr("id", "IF(id % 3 = 0, 'hot', CAST(id % 50 AS STRING)) AS word")
+    summed = folded(rows, "word", F.col("id"), lambda a, b: a + b, F.col("id"), rows_per_fold)
+    assert rows_of_spark(summed) == rows_of_spark(rows.groupBy("word").agg(F.sum("id")))
+    longest = folded(rows, "word", F.col("id").cast("string"), lambda a, b: F.greatest(a, b), F.col("id"), rows_per_fold)
+    assert rows_of_spark(longest) == rows_of_spark(rows.groupBy("word").agg(F.max(F.col("id").cast("string"))))
+    assert folded(rows.limit(0), "word", F.col("id"), lambda a, b: a + b, F.col("id")).count() == 0
