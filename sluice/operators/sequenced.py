@@ -46,9 +46,29 @@ def log_records(entries: DataFrame) -> DataFrame:
     return entries.select("log_id", "idx", "data").distinct()
 
 
+def write_log(records: DataFrame, folder: str) -> DataFrame:
+    """Write a log table so that reads skip what they don't ask for, and read it back.
+
+    Every file holds one stretch of ``(log_id, idx)`` in order.  Filters on these columns leave out whole
+    files and row groups, and a log with most of the records is spread over many files.
+    """
+    place = ["log_id", "idx"]
+    records.repartitionByRange(*place).sortWithinPartitions(*place).write.mode("errorifexists").parquet(folder)
+    return records.sparkSession.read.parquet(folder)
+
+
 def requested_records(entries: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The records at the ``wanted`` indexes only: other payloads are dropped before copies are removed."""
-    return log_records(entries.join(wanted.select("log_id", "idx").distinct(), ["log_id", "idx"], "left_semi"))
+    """The records at the ``wanted`` indexes only: other payloads are dropped before copies are removed.
+
+    The lowest and highest log and index asked for are filters of the scan, so of a table that
+    :func:`write_log` wrote only the files around them are read.
+    """
+    keys = wanted.select("log_id", "idx").distinct()
+    ends = keys.agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in keys.columns]).first()
+    near = entries
+    for c in keys.columns:
+        near = near.where(F.col(c).between(F.lit(ends[f"min_{c}"]), F.lit(ends[f"max_{c}"])))
+    return log_records(near.join(keys, keys.columns, "left_semi"))
 
 
 def bounds(records: DataFrame) -> DataFrame:

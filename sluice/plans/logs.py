@@ -55,13 +55,13 @@ def log_batch_append_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or fresh_dir(spark, "log_batch_append_job")
     records, batches, accepted, verdicts = _append_run(spark, tables_dir, f"{out}/_work")
     _write(verdicts, f"{out}/report")
-    return _write(records.unionByName(ops.appended_rows(batches, accepted)), f"{out}/log")
+    return ops.write_log(records.unionByName(ops.appended_rows(batches, accepted)), f"{out}/log")
 
 
 def _truncate_job(spark: SparkSession, tables_dir: str, side: str, out: str) -> DataFrame:
     cuts = _t(spark, tables_dir, "log_cuts").where(F.col("side") == side)
     verdicts = _write(ops.one_sided_verdicts(cuts, _bounds(spark, tables_dir), side), f"{out}/report")
-    return _write(ops.keep_within(_records(spark, tables_dir), ops.final_bounds(verdicts)), f"{out}/log")
+    return ops.write_log(ops.keep_within(_records(spark, tables_dir), ops.final_bounds(verdicts)), f"{out}/log")
 
 
 def log_front_truncate_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

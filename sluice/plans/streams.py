@@ -3,10 +3,15 @@ stream, the job drains it (``availableNow``), and the runner returns what the
 job's sink holds.  Message feeds that must arrive in bounded pulls are first
 published to a topic folder with at most ``PULL_SIZE`` messages per file and
 read one file per micro-batch.
+
+Jobs that load a destination append to the catalog table ``table``; without one they make
+a new table with the columns that ``target_columns`` declares.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,56 +139,57 @@ def text_topic_relay_job(spark: SparkSession, tables_dir: str, work: str | None
         T.StructField("text", T.StringType()), T.StructField("payload", T.BinaryType())]))
 
 
-def _destination(spark: SparkSession, tables_dir: str, table: str, path: str) -> T.StructType:
-    schema = destination_schema(read_table(spark, tables_dir, "target_columns"), table)
-    create_destination(spark, path, schema)
-    return schema
+def _new_destination(spark: SparkSession, tables_dir: str, name: str, work: str) -> str:
+    """A new catalog table with the declared columns of the destination ``name``."""
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    create_destination(spark, table, destination_schema(read_table(spark, tables_dir, "target_columns"), name), f"{work}/{name}")
+    return table
 
 
-def int_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def int_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None, table: str | None = None) -> DataFrame:
     """Integer messages appended to the destination int_rows."""
     work = work or fresh_dir(spark, "int_messages_to_table_job")
-    schema = _destination(spark, tables_dir, "int_rows", f"{work}/int_rows")
+    table = table or _new_destination(spark, tables_dir, "int_rows", work)
     feed = read_stream_table(spark, tables_dir, "messages")
-    _wait(jobs.ints_to_table(feed, f"{work}/int_rows", schema, f"{work}/quarantine", f"{work}/checkpoint", trigger=DRAIN))
-    return read_destination(spark, f"{work}/int_rows", schema)
+    _wait(jobs.ints_to_table(feed, table, f"{work}/quarantine", f"{work}/checkpoint", trigger=DRAIN))
+    return read_destination(spark, table)
 
 
-def int_messages_fan_out_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def int_messages_fan_out_job(spark: SparkSession, tables_dir: str, work: str | None = None, table: str | None = None) -> DataFrame:
     """Integer messages read once, printed and appended to int_rows."""
     work = work or fresh_dir(spark, "int_messages_fan_out_job")
-    schema = _destination(spark, tables_dir, "int_rows", f"{work}/int_rows")
+    table = table or _new_destination(spark, tables_dir, "int_rows", work)
     feed = read_stream_table(spark, tables_dir, "messages")
-    _wait(jobs.ints_to_table(feed, f"{work}/int_rows", schema, f"{work}/quarantine", f"{work}/checkpoint",
+    _wait(jobs.ints_to_table(feed, table, f"{work}/quarantine", f"{work}/checkpoint",
                              console=True, trigger=DRAIN))
-    return read_destination(spark, f"{work}/int_rows", schema)
+    return read_destination(spark, table)
 
 
-def text_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def text_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None, table: str | None = None) -> DataFrame:
     """Text messages appended to the destination text_rows."""
     work = work or fresh_dir(spark, "text_messages_to_table_job")
-    schema = _destination(spark, tables_dir, "text_rows", f"{work}/text_rows")
+    table = table or _new_destination(spark, tables_dir, "text_rows", work)
     feed = read_stream_table(spark, tables_dir, "messages")
-    _wait(jobs.texts_to_table(feed, f"{work}/text_rows", schema, f"{work}/checkpoint", DRAIN))
-    return read_destination(spark, f"{work}/text_rows", schema)
+    _wait(jobs.texts_to_table(feed, table, f"{work}/checkpoint", DRAIN))
+    return read_destination(spark, table)
 
 
-def json_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def json_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None, table: str | None = None) -> DataFrame:
     """JSON messages loaded field by field into record_rows, pulled 1,000 at a time."""
     work = work or fresh_dir(spark, "json_messages_to_table_job")
-    schema = _destination(spark, tables_dir, "record_rows", f"{work}/record_rows")
+    table = table or _new_destination(spark, tables_dir, "record_rows", work)
     feed = message_feed(spark, tables_dir, f"{work}/feed", JSON_TOPIC)
-    _wait(jobs.json_records_to_table(feed, f"{work}/record_rows", schema, f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
-    return read_destination(spark, f"{work}/record_rows", schema)
+    _wait(jobs.json_records_to_table(feed, table, f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
+    return read_destination(spark, table)
 
 
-def json_pair_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+def json_pair_messages_to_table_job(spark: SparkSession, tables_dir: str, work: str | None = None, table: str | None = None) -> DataFrame:
     """JSON messages loaded into the one-column pair_rows through (field, value) pairs."""
     work = work or fresh_dir(spark, "json_pair_messages_to_table_job")
-    schema = _destination(spark, tables_dir, "pair_rows", f"{work}/pair_rows")
+    table = table or _new_destination(spark, tables_dir, "pair_rows", work)
     feed = read_stream_table(spark, tables_dir, "messages")
-    _wait(jobs.json_pairs_to_table(feed, f"{work}/pair_rows", schema, f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
-    return read_destination(spark, f"{work}/pair_rows", schema)
+    _wait(jobs.json_pairs_to_table(feed, table, f"{work}/quarantine", f"{work}/checkpoint", DRAIN))
+    return read_destination(spark, table)
 
 
 def throttled_message_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ def word_first_last_use_job(spark: SparkSession, tables_dir: str,
 
 def token_increment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lower-case token paired with 2: each (word, 1) incremented once, ungrouped."""
-    rows = ops.increment_count(ops.lowercase_tokens(_lines(spark, tables_dir)))
+    rows = _write_and_read(ops.increment_count(ops.lowercase_tokens(_lines(spark, tables_dir))), fresh_dir(spark, "token_increment_job"))
     print_rows(rows, "incremented")
     return rows
 

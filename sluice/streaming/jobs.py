@@ -6,6 +6,7 @@ trigger (the checkpoint interval the jobs are specified with) and callers pass
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from sluice.functions import text as tx
 from sluice.operators import messages as msg
 from sluice.operators import sequenced as seqops
 from sluice.operators import text as textops
-from sluice.sources.destinations import conform
+from sluice.sources.destinations import append_load, conform, table_schema
 from sluice.streaming.sinks import print_rows, write_batch
 from sluice.streaming.state import carried, carry, continue_totals
 
@@ -36,6 +37,11 @@ def _keep(aggregate: DataFrame, checkpoint: str, trigger: dict | None) -> Stream
     return writer.trigger(**(trigger or CHECKPOINT_EVERY)).start()
 
 
+def _load_id(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of the query that keeps its progress in ``checkpoint``, the same after a restart."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 # ---------------------------------------------------------------- text
 
 WORD_COUNTS = ("word", "count")
@@ -150,67 +156,71 @@ def text_relay(messages: DataFrame, out_topic: str, checkpoint: str, trigger: di
     return _start(decoded, sink, checkpoint, trigger)
 
 
-def ints_to_table(messages: DataFrame, dest: str, dest_schema: T.StructType, quarantine: str, checkpoint: str,
+def ints_to_table(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
                   console: bool = False, trigger: dict | None = None) -> StreamingQuery:
-    """Append decoded integers to a destination table governed by ``dest_schema``.
+    """Append decoded integers to the first column of the catalog table ``table``.
 
     With ``console`` the same micro-batch also feeds a console sink: the batch
     is persisted once and both sinks read it, so the source is read once.
     """
     decoded = msg.decode_ints(msg.of_topic(messages, msg.INT_TOPIC))
-    value_col = dest_schema.fieldNames()[0]
+    schema = table_schema(messages.sparkSession, table)
+    value_col = schema.fieldNames()[0]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        good = conform(batch.where(F.col("status") == "ok").select(F.col("value").alias(value_col)), dest_schema)
+        good = conform(batch.where(F.col("status") == "ok").select(F.col("value").alias(value_col)), schema)
         if console:
             print_rows(good, f"decoded integers, batch {batch_id}")
-        write_batch(good, dest, batch_id)
+        append_load(good, table, schema, _load_id(checkpoint, batch_id))
         write_batch(batch.where(F.col("status") == "empty").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
         batch.unpersist()
 
     return _start(decoded, sink, checkpoint, trigger)
 
 
-def texts_to_table(messages: DataFrame, dest: str, dest_schema: T.StructType, checkpoint: str,
+def texts_to_table(messages: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Append decoded texts to a destination table governed by ``dest_schema``."""
-    text_col = dest_schema.fieldNames()[0]
+    """Append decoded texts to the first column of the catalog table ``table``."""
+    schema = table_schema(messages.sparkSession, table)
+    text_col = schema.fieldNames()[0]
     decoded = msg.decode_texts(msg.of_topic(messages, msg.TEXT_TOPIC)).select(F.col("text").alias(text_col))
-    return _start(decoded, lambda b, i: write_batch(conform(b, dest_schema), dest, i), checkpoint, trigger)
+    return _start(decoded, lambda b, i: append_load(b, table, schema, _load_id(checkpoint, i)), checkpoint, trigger)
 
 
-def json_records_to_table(messages: DataFrame, dest: str, dest_schema: T.StructType, quarantine: str, checkpoint: str,
+def json_records_to_table(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Fill destination rows field by field from JSON; unloadable messages go to quarantine."""
-    fields = dest_schema.fieldNames()
+    schema = table_schema(messages.sparkSession, table)
+    fields = schema.fieldNames()
     parsed = msg.json_records(msg.of_topic(messages, msg.JSON_TOPIC).select("msg_id", "delivery_attempt", "payload"), fields)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows = conform(batch.where(F.col("status").isin("ok", "fallback")), dest_schema)
+        rows = conform(batch.where(F.col("status").isin("ok", "fallback")), schema)
         print_rows(rows, f"records, batch {batch_id}")
-        write_batch(rows, dest, batch_id)
+        append_load(rows, table, schema, _load_id(checkpoint, batch_id))
         write_batch(batch.where(F.col("status") == "rejected").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
         batch.unpersist()
 
     return _start(parsed, sink, checkpoint, trigger)
 
 
-def json_pairs_to_table(messages: DataFrame, dest: str, dest_schema: T.StructType, quarantine: str, checkpoint: str,
+def json_pairs_to_table(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Turn each JSON message into a (field, value) pair of the last destination field
     and fill every destination column with the value."""
-    fields = dest_schema.fieldNames()
+    schema = table_schema(messages.sparkSession, table)
+    fields = schema.fieldNames()
     pairs = msg.json_pairs(msg.of_topic(messages, msg.JSON_TOPIC).select("msg_id", "delivery_attempt", "payload"), fields)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         ok = batch.where(F.col("status") == "ok")
         print_rows(ok.select("msg_id", "field", "value"), f"pairs, batch {batch_id}")
-        rows = conform(msg.fill_from_pair(ok, fields), dest_schema)
+        rows = conform(msg.fill_from_pair(ok, fields), schema)
         print_rows(rows, f"rows, batch {batch_id}")
-        write_batch(rows, dest, batch_id)
+        append_load(rows, table, schema, _load_id(checkpoint, batch_id))
         write_batch(batch.where(F.col("status") == "error").select("msg_id", "delivery_attempt", "payload"), quarantine, batch_id)
         batch.unpersist()
 

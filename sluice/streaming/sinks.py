@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.session import fresh_dir
+
 BATCH = "batch_id"
+SHOWN = 20
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -42,9 +45,10 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 
 def print_rows(df: DataFrame, label: str) -> None:
-    """Print every row as JSON where it is processed: the output is in the executors' logs."""
-    def show(rows) -> None:
-        for row in rows:
-            print(label, row[0], flush=False)
-
-    df.select(F.to_json(F.struct(*df.columns))).foreachPartition(show)
+    """Print every row as a line of JSON to text files in the shared scratch area, and the first lines here."""
+    spark = df.sparkSession
+    folder = fresh_dir(spark, "printed")
+    df.select(F.to_json(F.struct(*df.columns))).write.text(folder)
+    for (line,) in spark.read.text(folder).head(SHOWN):
+        print(label, line)
+    print(f"{label}: all rows are in {folder}")

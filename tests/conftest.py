@@ -25,7 +25,7 @@ def spark():
     session = build_session(
         "local[4]", "sluice-tests",
         **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
-           "spark.checkpoint.dir": scratch, "spark.driver.memory": "4g"},
+           "spark.checkpoint.dir": scratch, "spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -187,7 +187,6 @@ def test_repeated_names_inside_a_value_load_whatever_the_session_says(spark):
 
 def test_fail_mode_stops_at_the_first_undecodable_message(spark, tmp_path):
     from sluice.operators import messages as ops
-    from sluice.sources.destinations import read_destination
     # Made-up payloads for the test; message 3 lacks a field, message 5 is no object.
     payloads = {1: '{"string":"a","k":1}', 2: "{bad", 3: '{"string":"a"}', 4: '{"string":"b","k":2}', 5: "7"}
     rows = [(ops.JSON_TOPIC, i, 1, p.encode(), i) for i, p in payloads.items()] + [(ops.TEXT_TOPIC, 6, 1, b"", 0)]
@@ -196,7 +195,7 @@ def test_fail_mode_stops_at_the_first_undecodable_message(spark, tmp_path):
     schema = T.StructType([T.StructField("string", T.StringType()), T.StructField("k", T.StringType())])
     with pytest.raises(ops.UndecodableMessage, match="message 3, attempt 1: missing_field"):
         ops.load_or_fail(df, ops.JSON_TOPIC, schema, str(tmp_path / "records"))
-    assert sorted(map(tuple, read_destination(spark, str(tmp_path / "records"), schema).collect())) == [("a", "1"), ("test", None)]
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "records")).collect())) == [("a", "1"), ("test", None)]
     ops.load_or_fail(df, ops.TEXT_TOPIC, T.StructType([T.StructField("text", T.StringType())]), str(tmp_path / "texts"))
     assert spark.read.parquet(str(tmp_path / "texts")).count() == 1
 
