@@ -23,12 +23,15 @@ spans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.shared import written
 
 SCOPE = 400
+RUN = 128
 KINDS = ("assign", "access", "hex", "opaque", "endpoint")
 BASE_KINDS = KINDS[:3]
 # A weak kind, and the kinds of which one must be near it.
@@ -45,6 +48,11 @@ PATTERNS = {
 _SPANS = "array<struct<start:int,end:int,kind:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Array of ``(start, end, kind)``, from the lengths of the matches and of the text between them."""
     pattern = PATTERNS[kind]
@@ -58,7 +66,10 @@ def _spans(text: Column, kind: str) -> Column:
     pieces = F.arrays_zip(
         F.transform(found, F.char_length).alias("length"), counts.alias("counts"),
         F.slice(F.transform(F.split(text, pattern, -1), F.char_length), 1, F.size(found)).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    # Each step of a fold copies what it has gathered, so matches are taken in runs, each from its own start.
+    def in_runs(found: Column) -> Column:
+        first = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(RUN))
+        return _once(found, lambda f: F.transform(first, lambda i: F.slice(f, i, F.lit(RUN))))
 
     def step(state: Column, piece: Column) -> Column:
         first = state["at"] + piece["gap"]
@@ -67,8 +78,14 @@ def _spans(text: Column, kind: str) -> Column:
         return F.struct(last.alias("at"), F.when(piece["counts"], F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda state: state["spans"])).otherwise(
-        F.array().cast(_SPANS))
+    def placed(runs: Column, lengths: Column) -> Column:
+        total = lambda n: F.aggregate(F.slice(lengths, 1, n), F.lit(0), lambda a, b: a + b)
+        return F.flatten(F.transform(runs, lambda run, i: F.aggregate(
+            run, F.struct(total(i).alias("at"), F.array().cast(_SPANS).alias("spans")), step, lambda state: state["spans"])))
+
+    length = lambda run: F.aggregate(run, F.lit(0), lambda at, piece: at + piece["gap"] + piece["length"])
+    spans = _once(in_runs(pieces), lambda runs: _once(F.transform(runs, length), lambda lengths: placed(runs, lengths)))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
 def in_order(spans: Column) -> Column:
