@@ -160,3 +160,34 @@ def test_junk_scores_far_below_rare_words(spark):
     out = {r.doc_id: r.score for r in lm_scoring.score_texts(
         spark.createDataFrame(rows, "doc_id bigint, text string, training boolean"), "training").collect()}
     assert out[101] < out[100] - 100
+
+
+def test_weights_are_fitted_on_all_training_tokens(spark, monkeypatch):
+    """Scores follow from exact counts of all training texts, also when these fill several spans."""
+    monkeypatch.setattr(lm_scoring, "SPAN_BYTES", 20_000)
+    rng = np.random.default_rng(5)
+    texts = ["the cat sat on the mat"] * 1500 + [" ".join(f"w{i}" for i in rng.integers(0, 40, 6)) for _ in range(1500)]
+    own = [tokens(text) for text in texts]
+    counts = Counter(tuple(([None] + t)[max(0, i - k): i + 1]) for t in own for i in range(1, len(t) + 1) for k in range(3) if k <= i)
+    counts[(None,)] = len(texts)
+    rounded = lambda gram: float(lm_scoring._COUNTS[lm_scoring._levels(np.array([counts[gram]]))[0]])
+
+    def columns(text):
+        padded = [None] + text
+        for i in range(1, len(padded)):
+            grams = [tuple(padded[i - k: i + 1]) if k <= i else () for k in range(3)]
+            yield [rounded(g) if g else 0 for g in grams] + [0] + [rounded(g[:-1]) if g else 0 for g in grams[1:]]
+
+    total, distinct = sum(map(len, own)), len({w for t in own for w in t})
+    alone = lambda count: (count + 0.5) / (total + 0.5 * (distinct + 1))
+    found = np.array([c for text in own for c in columns(text)]).T
+    less = np.maximum(found - 1, 0)
+    weights = lm_scoring.fit_weights(less, alone(less[0]), np.ones(found.shape[1]))
+    chance = (1 - (distinct - 0.5) / (total + distinct)) * alone(found[0])
+    for k in (1, 2):
+        weight = weights[k][lm_scoring._levels(found[3 + k])]
+        chance = weight * np.minimum(found[k] / np.maximum(found[3 + k], 1), 1) + (1 - weight) * chance
+    want = np.bincount(np.repeat(np.arange(len(own)), [len(t) for t in own]), np.log10(chance))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").selectExpr("*", "true AS training")
+    got = np.array([r.score for r in lm_scoring.score_texts(docs, "training").orderBy("doc_id").collect()])
+    assert np.median(np.abs(got - want)) < 1e-6 and np.abs(got - want).mean() < 0.01
