@@ -7,11 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.llm import near_dedup, queries
 from sluice.llm.components import components
 from sluice.llm.superminhash import signatures
+from sluice.session import BATCH_BYTES
 
 
 def shingles(text, size):
@@ -83,3 +86,14 @@ def test_signatures_estimate_similarity():
             s = signatures([a, b, np.zeros(0, np.uint64)], 240)
             errors.append((s[0] == s[1]).mean() - len(np.intersect1d(a, b)) / len(np.union1d(a, b)))
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.04
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    near_dedup.near_duplicates(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"))
+    long = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    assert long.mapInArrow(size, "bytes long").agg(F.max("bytes")).first()[0] <= BATCH_BYTES + 10_000
