@@ -1,100 +1,96 @@
 """Fingerprints of documents whose likeness is the weighted Jaccard similarity of their words.
 
-A text is the bag of its words, each weighted by how often it occurs.  Consistent
-weighted sampling draws ``SAMPLES`` words from the bag.  For draw ``k`` a word has two
-gamma variates ``r`` and ``c`` and a shift ``b`` that depend on the word and ``k`` alone.
-They round the word's weight ``w`` down to a step of a random grid and turn it into a time::
-
-    step = floor(ln w / r + b)        time = c * exp(-r * (step - b + 1))
-
-The word with the earliest time is drawn.  Two bags draw the same word at the same step with
-probability ``sum(min(w, v)) / sum(max(w, v))``, so the share of equal draws estimates this
-similarity with a standard error of at most ``0.5 / sqrt(SAMPLES)``.
-
-A fingerprint has ``MARK`` hexadecimal digits for each draw, hashed from the drawn time.  Texts
+A text is the bag of its words, each weighted by how often it occurs.  Consistent weighted
+sampling draws ``SAMPLES`` times from the bag: a word of weight ``w`` stands for the units
+``(word, 1)`` to ``(word, w)``, and every draw takes the unit that comes first in an order of its
+own.  Two bags draw the same unit with probability ``sum(min(w, v)) / sum(max(w, v))``, so the
+share of equal draws estimates this similarity with a standard error of about
+``0.5 / sqrt(SAMPLES)`` at most.
+
+One hash of a unit names a draw and the unit's place in the order of that draw.  A draw that no
+unit of the text names orders all units by a hash for this draw alone.  Those places come after
+all named ones, so texts of any length agree on the order.  A text of some hundred words thus
+needs little more than one hash for each word, whatever the number of draws.
+
+A fingerprint has ``MARK`` hexadecimal digits for each draw, from the hash of the drawn unit.  Texts
 with equal word counts have equal fingerprints.  A text without words (NULL, empty, white space)
 has ``NO_WORDS``, which is like itself and unlike every other.
 
 Words are runs of characters other than space and ``\\x09-\\x0D``, with ``A-Z`` in lower case.
-Rows are independent: nothing is shuffled, and a task holds half a megabyte of text at a time, or one longer text.
+Rows are independent: nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.wordhash import mix, text_blocks, words
-from sluice.session import ship_package
-
-SAMPLES = 64
-BLOCK_BYTES = 500_000
+DRAW_BITS = 6
+SAMPLES = 1 << DRAW_BITS
 MARK = 4
 NO_WORDS = "-" * (SAMPLES * MARK)
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def word_weights(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(word, weight, row)`` for the distinct words of every row of a block, in order of the rows."""
-    found = words(data, offsets)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(found.rows))
-    order = np.lexsort((found.hashes, row))
-    word, row = found.hashes[order], row[order]
-    first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (row[1:] != row[:-1]))[: len(word)])
-    return word[first], np.diff(np.append(first, len(word))), row[first]
-
-
-def _part(bits: np.ndarray, shift: int, width: int) -> np.ndarray:
-    """``width`` of the bits as a number, a half added so that it is never 0."""
-    return ((bits >> np.uint64(shift)) & np.uint64((1 << width) - 1)).view(np.int64) + 0.5
-
-
-def draw_times(word: np.ndarray, log_weight: np.ndarray, k: int) -> np.ndarray:
-    """The logarithm of every word's time in draw ``k``."""
-    first = mix(word + np.uint64((k + 1) * int(_STEP) % 2 ** 64))
-    second = mix(first ^ _STEP)
-    r = -np.log(_part(first, 0, 21) * _part(first, 21, 21) * 2.0 ** -42)
-    c = -np.log(_part(second, 0, 32) * _part(second, 32, 32) * 2.0 ** -64)
-    b = _part(first, 42, 22) * 2.0 ** -22
-    return np.log(c) - r * (np.floor(log_weight / r + b) - b + 1)
-
-
-def fingerprint_block(data: np.ndarray, offsets: np.ndarray) -> list[str]:
-    """The fingerprint of every row of a block."""
-    word, weight, row = word_weights(data, offsets)
-    found = [NO_WORDS] * (len(offsets) - 1)
-    if not len(word):
-        return found
-    # Equal words of equal weight have equal times, whatever text they are in.
-    pairs = mix(word) ^ weight.astype(np.uint64) * _STEP
-    _, one, each = np.unique(pairs, return_index=True, return_inverse=True)
-    distinct, log_weight = word[one], np.log(weight[one])
-    rows, starts = np.unique(row, return_index=True)
-    marks = np.empty((len(rows), SAMPLES), ">u2")
-    for k in range(SAMPLES):
-        # Rounded, as logarithms may differ in their last bit between processors.
-        earliest = np.minimum.reduceat(draw_times(distinct, log_weight, k)[each], starts)
-        marks[:, k] = mix(np.rint(earliest * 2.0 ** 32).astype(np.int64).view(np.uint64)) >> np.uint64(64 - 4 * MARK)
-    digits = marks.tobytes().hex()
-    for i, r in enumerate(rows.tolist()):
-        found[r] = digits[i * len(NO_WORDS): (i + 1) * len(NO_WORDS)]
-    return found
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def with_fingerprints(docs: DataFrame, text_col: str = "text", out: str = "fingerprint") -> DataFrame:
-    """``docs`` with the fingerprint ``out`` of every whole text."""
-    ship_package(docs.sparkSession)
 
-    @F.pandas_udf("string")
-    def fingerprint(texts):
-        import pandas as pd
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        return pd.Series([f for _, data, offsets in text_blocks(column, BLOCK_BYTES) for f in fingerprint_block(data, offsets)], dtype=object)
+def _changes(i: Column, of: Callable[[Column], Column]) -> Column:
+    """Whether ``of`` differs between position ``i`` and the one before; the first position has none before."""
+    return ~of(i - 1).eqNullSafe(of(i))
+
+
+def word_hashes(text: Column) -> Column:
+    """The sorted hashes of all words, repeated ones too."""
+    plain = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + "\t\n\v\f\r", ascii_lowercase + " " * 5)
+    hashes = F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))
+    return F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit(""))))  # nothing stands between two spaces
+
+
+def _units(words: Column) -> Column:
+    """The sorted hashes of all units, from sorted hashes of at least one word."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: _changes(i, lambda at: F.get(words, at)))
+
+    def of(starts: Column) -> Column:
+        def run(start: Column, k: Column) -> Column:
+            last = F.coalesce(F.get(starts, k + 1), F.size(words)) - 1
+            several = F.transform(F.sequence(start, last), lambda i: F.xxhash64(F.get(words, i), i - start))
+            return F.when(last == start, F.array(F.xxhash64(F.get(words, start), F.lit(0)))).otherwise(several)
+        return F.flatten(F.transform(starts, run))
 
-    return docs.withColumn(out, fingerprint(F.col(text_col)))
+    return F.sort_array(_bound(starts, of))
+
+
+def _drawn(units: Column) -> Column:
+    """The hash that each draw takes, in order of the draws, from the sorted hashes of the units."""
+    draw = lambda unit: F.shiftright(unit, 64 - DRAW_BITS).cast("int")  # from -SAMPLES / 2, as hashes have a sign
+    leading = F.filter(units, lambda _, i: _changes(i, lambda at: draw(F.get(units, at))))
+
+    def first_of_all(k: Column) -> Column:
+        first = F.array_min(F.transform(units, lambda unit: F.xxhash64(unit, k)))
+        return F.shiftleft(k.cast("long"), 64 - DRAW_BITS).bitwiseOR(F.shiftrightunsigned(first, DRAW_BITS))
+
+    def completed(leading: Column) -> Column:
+        draws = F.sequence(F.lit(-SAMPLES // 2), F.lit(SAMPLES // 2 - 1))
+        others = F.transform(F.array_except(draws, F.transform(leading, draw)), first_of_all)
+        return F.when(F.size(leading) == SAMPLES, leading).otherwise(F.sort_array(F.concat(leading, others)))
+
+    return _bound(leading, completed)
+
+
+def _marks(drawn: Column) -> Column:
+    """The last ``MARK`` digits of every hash: what the order of the units leaves open."""
+    return F.lower(F.array_join(F.transform(drawn, lambda unit: F.right(F.lpad(F.hex(unit), 16, "0"), F.lit(MARK))), ""))
+
+
+def with_fingerprints(docs: DataFrame, text_col: str = "text", out: str = "fingerprint") -> DataFrame:
+    """``docs`` with the fingerprint ``out`` of every whole text."""
+    return docs.withColumn(out, _bound(word_hashes(F.col(text_col)), lambda words: F.when(
+        F.size(words) > 0, _marks(_bound(_units(words), _drawn))).otherwise(F.lit(NO_WORDS))))
 
 
 def likeness(a: Column, b: Column) -> Column:
